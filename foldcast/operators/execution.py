@@ -1,0 +1,102 @@
+"""Size checks and reuse: what may leave the cluster, be broadcast, be cached or run at once."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import NamedTuple, TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from foldcast.sources.storage import shared_folder
+
+Result = TypeVar("Result")
+
+MAX_CONCURRENT_JOBS = 8
+
+MIN_TRAINING_PARTITION_ROWS = 50_000
+MAX_TRAINING_PARTITION_ROWS = 1_000_000
+
+
+class TooManyRowsError(RuntimeError):
+    """A table that has to be small is not. It is refused rather than cut short."""
+
+
+class GroupSizes(NamedTuple):
+    """The number of groups in a table, the rows of the largest, and the rows of all."""
+
+    groups: int
+    largest: int
+    rows: int
+
+
+def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
+    """Measure the groups of ``rows``, so that joins and medians can choose a safe plan."""
+    sizes = rows.groupBy(*keys).count().selectExpr("count(*)", "max(count)", "sum(count)").first()
+    return GroupSizes(*(size or 0 for size in sizes))
+
+
+def _check_size(found: int, limit: int, what: str) -> None:
+    if found > limit:
+        raise TooManyRowsError(f"expected at most {limit} {what}")
+
+
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a table that may hold at most ``limit`` rows, and raise if it holds more."""
+    found = rows.limit(limit + 1).collect()
+    _check_size(len(found), limit, what)
+    return found
+
+
+def pin(rows: DataFrame, limit: int, what: str) -> DataFrame:
+    """Compute a table of at most ``limit`` rows once, as a constant that is safe to broadcast."""
+    table = rows.limit(limit + 1).toArrow()
+    _check_size(table.num_rows, limit, what)
+    return rows.sparkSession.createDataFrame(table, rows.schema)
+
+
+def cut_lineage(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` in the shared folder, so that they are never computed again."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Give a scan one partition per core ahead of costly work on each row.
+
+    A small input may be a single Parquet row group, which only one task can read. An input with
+    more partitions than the cluster has cores is left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in executor memory and disk for the duration of a block."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in futures]
+
+
+def training_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Return how many partitions an iterative fit of ``n_rows`` should run on.
+
+    A fit runs hundreds of short jobs. Partitions that are too small spend their time being
+    scheduled, and ones that are too large make a lost executor costly.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    worthwhile = math.ceil(n_rows / MIN_TRAINING_PARTITION_ROWS)
+    return max(min(worthwhile, cores), math.ceil(n_rows / MAX_TRAINING_PARTITION_ROWS), 1)

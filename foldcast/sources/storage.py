@@ -1,0 +1,78 @@
+"""Folders on whatever file system the cluster uses, reached through Hadoop's client."""
+
+from __future__ import annotations
+
+import posixpath
+import tempfile
+import uuid
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def child(folder: str, *names: str) -> str:
+    """Return a path below ``folder``, which may be a URI."""
+    return posixpath.join(folder, *names)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` and its parents if they are absent."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Tell whether a write to ``folder`` ran to its end."""
+    file_system, marker = _locate(spark, child(folder, SUCCESS_MARKER))
+    return file_system.exists(marker)
+
+
+def replacing_writer(rows: DataFrame) -> DataFrameWriter:
+    """Return a writer that replaces an earlier result and marks the new one when complete."""
+    return rows.write.mode("overwrite").options(
+        partitionOverwriteMode="static",
+        **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
+    )
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset. It then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="foldcast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Return an unused path in the shared folder, for results that have no other place."""
+    return child(shared_folder(spark), "foldcast", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder for intermediate tables, which is removed when the application ends."""
+    folder = new_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder

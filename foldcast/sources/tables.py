@@ -1,0 +1,75 @@
+"""Parquet tables, with the checks that every input goes through."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from foldcast.functions.expressions import quoted
+from foldcast.sources.storage import child, replacing_writer, scratch_folder
+
+
+class InputError(ValueError):
+    """The input of a job is not what the job needs."""
+
+
+def nan_to_null(rows: DataFrame) -> DataFrame:
+    """Make null the only spelling of a gap. Spark would sort and add NaN like a number."""
+    return rows.selectExpr(
+        *(
+            f"nanvl({quoted(name)}, NULL) AS {quoted(name)}"
+            if sql_type in ("double", "float")
+            else quoted(name)
+            for name, sql_type in rows.dtypes
+        )
+    )
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, a file or a folder of files, with NaN as null."""
+    return nan_to_null(spark.read.parquet(child(folder, f"{name}.parquet")))
+
+
+def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
+    """Raise :class:`InputError` unless ``rows`` has all the named columns."""
+    present = set(rows.columns)
+    absent = [name for name in names if name not in present]
+    if absent:
+        raise InputError(f"{what} lack the columns {', '.join(absent)}")
+
+
+def require_same_features(training: Sequence[str], scoring: Sequence[str]) -> None:
+    """Raise :class:`InputError` unless both lists hold the same names in the same order."""
+    if list(training) != list(scoring):
+        differing = sorted(set(training) ^ set(scoring))
+        detail = ", ".join(differing) if differing else "their order"
+        raise InputError(f"training and scoring features differ in {detail}")
+
+
+def with_origin(train: DataFrame, score: DataFrame) -> DataFrame:
+    """Stack training and scoring rows, told apart by ``origin``. Absent columns are null."""
+    return train.selectExpr("'train' AS origin", "*").unionByName(
+        score.selectExpr("'score' AS origin", "*"), allowMissingColumns=True
+    )
+
+
+def write_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as Parquet in place of an earlier table, and return the stored table."""
+    replacing_writer(rows).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    return write_table(rows, child(scratch_folder(rows.sparkSession, purpose), "rows"))
+
+
+def local_table(spark: SparkSession, records: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """Return fitted parameters or metrics as a table that needs no Python worker to read."""
+    fields = StructType.fromDDL(schema)
+    records = list(records)
+    columns = {name: [record[i] for record in records] for i, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
