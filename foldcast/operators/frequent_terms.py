@@ -22,13 +22,13 @@ from foldcast.sources.tables import materialize
 # A term survives if it makes up at least one in RESOLUTION occurrences. At most RESOLUTION counters
 # of each hash can reach that share, which bounds what is broadcast.
 RESOLUTION = 1_000_000
-_COUNTERS_PER_HASH = 4 * RESOLUTION
 _HASHES = 2
 
 
 def _counter(hash_no: int) -> Column:
-    position = f"pmod(xxhash64({hash_no}, term), {_COUNTERS_PER_HASH})"
-    return F.expr(f"{position} + {hash_no * _COUNTERS_PER_HASH}")
+    """With four times as many counters as can be heavy, the tail alone rarely makes one so."""
+    width = 4 * RESOLUTION
+    return F.expr(f"pmod(xxhash64({hash_no}, term), {width}) + {hash_no * width}")
 
 
 def frequent_terms(documents: DataFrame, rules: TermRules) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.functions import csv_text
-from foldcast.functions.expressions import array_literal, let, quoted
+from foldcast.functions.expressions import array_literal, quoted
 from foldcast.functions.months import is_month
 from foldcast.sources.schemas import DATASETS, ID, Dataset, ddl
 from foldcast.sources.stored_tables import AppendTable
@@ -80,24 +80,24 @@ def check_records(uploads: DataFrame) -> DataFrame:
         positions = F.transform(declared, lambda name: F.array_position(header, name).cast("int"))
         return F.struct(F.size(header).alias("width"), positions.alias("positions"))
 
-    layout = let(csv_text.header_names("body"), locate_columns)
-    records = _records(uploads.select("file_id", "dataset", layout.alias("layout"), "body"))
+    layout = F.inline(F.transform(F.array(csv_text.header_names("body")), locate_columns))
+    records = _records(uploads.select("file_id", "dataset", layout, "body"))
     values = F.transform(
-        "layout.positions", lambda position: csv_text.null_if_missing(F.get("fields", position - 1))
+        "positions", lambda position: csv_text.null_if_missing(F.get("fields", position - 1))
     )
 
     def with_verdict(found: Column) -> Column:
         first_bad = F.array_position(F.zip_with(found, _per_dataset(_value_kinds), _fits), False)
         return F.struct(found.alias("values"), first_bad.cast("int").alias("bad_position"))
 
-    outcome = f"""CASE WHEN size(fields) <> layout.width THEN '{BAD_SHAPE}'
+    outcome = f"""CASE WHEN size(fields) <> width THEN '{BAD_SHAPE}'
                        WHEN bad_position > 0 THEN '{BAD_VALUE}'
                        ELSE '{ACCEPTED}' END"""
     return (
         records.where("record_no > 0")
         .select("*", F.inline(F.transform(F.array(values), with_verdict)))
         .withColumn("outcome", F.expr(outcome))
-        .drop("layout", "fields")
+        .drop("width", "positions", "fields")
     )
 
 

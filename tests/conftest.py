@@ -12,6 +12,12 @@ from pyspark.sql import SparkSession
 from foldcast.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
+# The tests run thousands of tiny jobs, for which a fast start matters more than peak speed.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m"
+    " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -19,7 +25,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m",
+        "spark.driver.extraJavaOptions": JVM_OPTIONS,
     }
     session = build_session("foldcast-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -68,3 +74,14 @@ def cluster_sized_plans(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("foldcast.operators.lookup.HOT_KEYS", 3)
     monkeypatch.setattr("foldcast.operators.medians.MAX_GROUP_VALUES", 8)
     monkeypatch.setattr("foldcast.operators.early_stopping.BLOCK_BITS", 4)
+
+
+@pytest.fixture
+def no_automatic_tuning(spark: SparkSession) -> Iterator[None]:
+    """Stop Spark from broadcasting or merging small partitions, which it cannot do at scale."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

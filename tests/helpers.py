@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import contextlib
+import csv
+import io
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -70,3 +75,35 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     expected = run_sql(sql, folder)
     assert actual.columns == expected.column_names
     assert_rows(actual, rows_of(expected))
+
+
+def read_csv_folder(folder: Path, delimiter: str = ",") -> list[dict[str, str]]:
+    """Read the part files of a CSV result without Spark."""
+    return [
+        row
+        for part in sorted(folder.glob("part-*"))
+        for row in csv.DictReader(part.read_text().splitlines(), delimiter=delimiter)
+    ]
+
+
+def read_report(output_dir: Path, name: str) -> list[dict]:
+    """Read a job's JSON report without Spark."""
+    parts = sorted((output_dir / "reports" / name).glob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    """Fetch a result for checks that are easier to state locally."""
+    return rows.toArrow().to_pandas()
+
+
+def rank_correlation(first: pd.Series, second: pd.Series) -> float:
+    """Return Spearman's correlation."""
+    return first.rank().corr(second.rank())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """Return the plan that Spark would run."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
