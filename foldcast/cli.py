@@ -31,6 +31,7 @@ from foldcast.streaming.uploads import UploadStream
 logger = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], None]
 
 _PLAIN_STREAMS = {
     "market-level": flat_streams.MarketLevelStream,
@@ -83,7 +84,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     dataset = DATASETS[args.dataset]
     table = UploadTable(spark, args.output, dataset)
     table.load_new(uploads_from_files(spark, args.files, dataset))
-    logger.info("%d rows stored, %d quarantined", table.accepted().count(), table.quarantine().count())
+    n_stored, n_rejected = table.accepted().count(), table.quarantine().count()
+    logger.info("The table holds %d rows and its quarantine %d", n_stored, n_rejected)
 
 
 def _open_stream(spark: SparkSession, args: Arguments) -> StreamJob:
@@ -121,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="foldcast")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[[SparkSession, Arguments], None]) -> argparse.ArgumentParser:
+    def command(name: str, run: Command) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.add_argument("--output", required=True, help="the folder for all results")
         subparser.set_defaults(run=run)

@@ -22,8 +22,8 @@ def to_cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ())
     A string column fills ``text`` and any other ``number``, so a gap has both null.
     """
     strings = set(string_columns(rows, columns))
-    texts = ", ".join(quoted(name) if name in strings else "NULL" for name in columns)
-    numbers = ", ".join("NULL" if name in strings else f"double({quoted(name)})" for name in columns)
+    texts = ", ".join(quoted(c) if c in strings else "NULL" for c in columns)
+    numbers = ", ".join("NULL" if c in strings else f"double({quoted(c)})" for c in columns)
     cells = F.arrays_zip(
         array_literal(columns, "string").alias("column_name"),
         F.expr(f"cast(array({texts}) AS array<string>)").alias("text"),

@@ -39,7 +39,8 @@ def frequent_terms(documents: DataFrame, rules: TermRules) -> DataFrame:
     """
     terms = rules.analyzer(DOCUMENT)
     counters = F.array(*(_counter(hash_no) for hash_no in range(_HASHES)))
-    hits = documents.select(F.explode(terms).alias("term")).select(F.explode(counters).alias("counter"))
+    occurrences = documents.select(F.explode(terms).alias("term"))
+    hits = occurrences.select(F.explode(counters).alias("counter"))
     sketch = materialize(hits.groupBy("counter").count(), "term-sketch")
 
     n_occurrences = (sketch.agg(F.sum("count")).first()[0] or 0) // _HASHES

@@ -21,10 +21,12 @@ from foldcast.operators.lookup import lookup
 # The most distinct values that one task holds for one group.
 MAX_GROUP_VALUES = 250_000
 
-# The first histogram has no bracket to go by. Its bins are logarithmic: about 90,000 of them
-# cover all doubles. Every later one divides the bracket evenly.
-_BINS_PER_LOG_UNIT = 64
-_BINS_PER_BRACKET = 4096
+# The first histogram of a group is logarithmic, so that no outlier can stretch it; all doubles
+# together fall into fewer than 400,000 bins. Every later one divides the bracket evenly.
+_LOGARITHMIC_BIN = "floor(signum(_value) * log1p(abs(_value)) * 256)"
+_EVEN_BIN = """CASE WHEN _value = _low THEN -1
+                    WHEN _value = _high THEN 4097
+                    ELSE floor((_value - _low) / (_high - _low) * 4096) END"""
 
 
 def exact_median_by(
@@ -45,15 +47,30 @@ def exact_median_by(
         largest_group: An upper bound on the rows of any group; the table's row count will do.
     """
     keys = list(keys)
-    if keys:
-        rows = rows.dropna(subset=keys)
-    number = F.col(value).cast("double")
+    values = rows.dropna(subset=keys) if keys else rows
+    values = values.withColumns({"_value": F.col(value).cast("double"), "_copies": F.lit(1)})
     if largest_group > MAX_GROUP_VALUES:
-        values = rows.select(*keys, number.alias("_value")).where("_value IS NOT NULL")
-        brackets, n_brackets = _narrow_brackets(values, keys)
-        rows = lookup(rows, brackets, keys, n_brackets)
-        number = clamp(number, F.col("_low"), F.col("_high"))
-    return rows.groupBy(*keys).agg(F.median(number).alias(name), *other_aggregates)
+        values = _clamp_to_middle(values, keys)
+    return values.groupBy(*keys).agg(F.median("_value").alias(name), *other_aggregates)
+
+
+def exact_median_of_repeats(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, *, largest_group: int
+) -> DataFrame:
+    """Like :func:`exact_median_by`, for a few groups whose values repeat, such as years or counts.
+
+    Equal values are counted first. The rows are thus read only once, and any narrowing works on
+    the counts. A group without values gets no row.
+    """
+    keys = list(keys)
+    values = (
+        rows.dropna(subset=[*keys, value])
+        .groupBy(*keys, F.col(value).cast("double").alias("_value"))
+        .agg(F.count("*").alias("_copies"))
+    )
+    if largest_group > MAX_GROUP_VALUES:
+        values = _clamp_to_middle(cut_lineage(values), keys)
+    return values.groupBy(*keys).agg(F.expr("percentile(_value, 0.5, _copies)").alias(name))
 
 
 def approximate_median(value: Column | str, rank_error: float) -> Column:
@@ -64,48 +81,48 @@ def approximate_median(value: Column | str, rank_error: float) -> Column:
     return F.percentile_approx(value, 0.5, math.ceil(2 / rank_error))
 
 
-def _narrow_brackets(values: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
-    """Return ``_low`` and ``_high`` for each oversized group, and the number of such groups."""
-    binned = values.withColumn(
-        "_bin", F.expr(f"floor(signum(_value) * log1p(abs(_value)) * {_BINS_PER_LOG_UNIT})")
-    )
-    bin_in_bracket = F.expr(
-        f"""CASE WHEN _value = _low THEN -1
-                 WHEN _value = _high THEN {_BINS_PER_BRACKET + 1}
-                 ELSE floor((_value - _low) / (_high - _low) * {_BINS_PER_BRACKET}) END"""
+def _clamp_to_middle(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Clamp ``_value`` in each oversized group to a bracket that has few rows inside."""
+    brackets = (
+        values.groupBy(*keys)
+        .agg(F.min("_value"), F.max("_value"), F.count("_value"))
+        .toDF(*keys, "_low", "_high", "_inside")
+        .where(f"_inside > {MAX_GROUP_VALUES}")
     )
+    next_bin = _LOGARITHMIC_BIN
     while True:
-        brackets = cut_lineage(_middle_bins(binned, keys))
+        brackets = cut_lineage(brackets)
         n_brackets, most_inside = brackets.selectExpr("count(*)", "max(_inside)").first()
-        brackets = brackets.drop("_inside")
-        if (most_inside or 0) <= MAX_GROUP_VALUES:
-            return brackets, n_brackets
-        binned = (
-            lookup(values, brackets, keys, n_brackets)
-            .where("_low IS NOT NULL")
-            .withColumn("_value", clamp(F.col("_value"), F.col("_low"), F.col("_high")))
-            .withColumn("_bin", bin_in_bracket)
+        if n_brackets == 0:
+            return values
+        clamped = lookup(values, brackets.drop("_inside"), keys, n_brackets).withColumn(
+            "_value", clamp(F.col("_value"), F.col("_low"), F.col("_high"))
         )
+        if most_inside <= MAX_GROUP_VALUES:
+            return clamped
+        oversized = clamped.dropna(subset=["_low", "_value"])
+        brackets = _middle_bins(oversized.withColumn("_bin", F.expr(next_bin)), keys)
+        next_bin = _EVEN_BIN
 
 
 def _middle_bins(binned: DataFrame, keys: list[str]) -> DataFrame:
-    """Bracket the middle of each oversized group by the one or two bins that hold it.
+    """Bracket the middle of each group by the one or two bins that hold it.
 
     With two bins, the middle values are the last of the first bin and the first of the second,
     and nothing lies between them.
     """
-    histogram = binned.groupBy(*keys, "_bin").agg(
-        F.expr("count(*) AS _n"), F.expr("min(_value) AS _first"), F.expr("max(_value) AS _last")
+    histogram = (
+        binned.groupBy(*keys, "_bin")
+        .agg(F.count("*"), F.sum("_copies"), F.min("_value"), F.max("_value"))
+        .toDF(*keys, "_bin", "_rows", "_n", "_first", "_last")
     )
     group = Window.partitionBy(*keys)
     ranked = histogram.withColumns(
         {"_upto": F.sum("_n").over(group.orderBy("_bin")), "_total": F.sum("_n").over(group)}
     )
-    middle = ranked.where(
-        f"_total > {MAX_GROUP_VALUES} AND 2 * _upto >= _total AND 2 * (_upto - _n) <= _total"
-    )
+    middle = ranked.where("2 * _upto >= _total AND 2 * (_upto - _n) <= _total")
     return middle.groupBy(*keys).agg(
         F.expr("least(max(_first), min(_last)) AS _low"),
         F.expr("greatest(max(_first), min(_last)) AS _high"),
-        F.expr("if(max(_first) < min(_last), max(_n), 0) AS _inside"),
+        F.expr("if(max(_first) < min(_last), max(_rows), 0) AS _inside"),
     )

@@ -34,7 +34,7 @@ def histogram(rows: DataFrame, value: Column, bins: int) -> DataFrame:
         low, high = low - 0.5, high + 0.5
     edges = [low + (high - low) / bins * i for i in range(bins)] + [high]
 
-    # Rounding can put a value next to an edge one bin off, so the reported edges have the last word.
+    # Floating point can put a value beside an edge one bin off, so the reported edges decide.
     number, edge = F.col("value"), array_literal(edges, "double")
     guess = _equal_width_bin(number, low, high, bins)
     exact = (

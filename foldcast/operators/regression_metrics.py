@@ -37,7 +37,7 @@ def mae_by_model(
 
 
 def mae_report(rows: DataFrame, label: str, predictions: Mapping[str, str]) -> DataFrame:
-    """Return each model's error per ``scope``: a fold's number, or ``'all'`` for the pooled rows."""
+    """Return each model's error per ``scope``: a fold's number, or ``'all'`` for pooled rows."""
     # A row without a fold and without weight keeps the pooled scope of an empty input.
     nothing = mae_by_model(rows.limit(0), label, predictions)
     return (

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcast.operators.execution import group_sizes, spread
+from foldcast.operators.execution import GroupSizes, concurrently, group_sizes, spread
 from foldcast.operators.lookup import lookup
 from foldcast.operators.medians import exact_median_by
 from foldcast.operators.time_folds import TimeFolds
@@ -56,27 +57,27 @@ class TargetEncoder:
     def fit(self, rows: DataFrame) -> TargetEncoding:
         """Take the statistics from all of ``rows``, for encoding rows that have no label."""
         sizes = group_sizes(rows, [self.key])
-        by_key = self._statistics(rows, [self.key], sizes.largest)
-        return TargetEncoding(self, by_key, sizes.groups, self._statistics(rows, [], sizes.rows))
+        by_key, overall = self._both_levels(rows, [], sizes)
+        return TargetEncoding(self, by_key, sizes.groups, overall)
 
     def by_key(self, rows: DataFrame) -> DataFrame:
         """Return the statistics of each non-null key over all of ``rows``."""
         return self._statistics(rows, [self.key], rows.count())
 
-    def out_of_fold(self, rows: DataFrame, folds: TimeFolds) -> DataFrame:
+    def out_of_fold(
+        self, rows: DataFrame, folds: TimeFolds, encode_warm_up: bool = True
+    ) -> DataFrame:
         """Encode rows that carry their ``fold`` from the rows of all earlier folds.
 
-        The warm-up has no past and is encoded from itself, each row's own target included. All
-        folds are computed together, with the fold as a grouping key.
+        All folds are computed together, with the fold as a grouping key. The warm-up has no past.
+        It is encoded from itself, each row's own target included, or else left null.
         """
         sizes = group_sizes(rows, [self.key])
         sources = self._source_rows(rows, folds)
-        by_key = self._statistics(sources, [_HORIZON, self.key], sizes.largest)
-        overall = self._statistics(sources, [_HORIZON], sizes.rows)
+        by_key, overall = self._both_levels(sources, [_HORIZON], sizes)
         n_horizons = _n_horizons(folds)
-        encoded = lookup(
-            _with_horizon(rows), by_key, [_HORIZON, self.key], sizes.groups * n_horizons
-        )
+        rows = _with_horizon(rows) if encode_warm_up else rows.withColumn(_HORIZON, F.col("fold"))
+        encoded = lookup(rows, by_key, [self.key, _HORIZON], sizes.groups * n_horizons)
         return self.fall_back(encoded, overall, [_HORIZON], n_horizons).drop(_HORIZON)
 
     def fold_fallbacks(self, rows: DataFrame, folds: TimeFolds) -> DataFrame:
@@ -109,6 +110,14 @@ class TargetEncoder:
         joined = lookup(encoded, overall.withColumnsRenamed(fallbacks), keys, overall_rows)
         return joined.withColumns(filled)
 
+    def _both_levels(
+        self, rows: DataFrame, within: list[str], sizes: GroupSizes
+    ) -> list[DataFrame]:
+        """Return the statistics per key and those over all keys."""
+        levels = [([self.key, *within], sizes.largest), (within, sizes.rows)]
+        plans = [partial(self._statistics, rows, keys, largest) for keys, largest in levels]
+        return concurrently(rows.sparkSession, plans)
+
     def _statistics(self, rows: DataFrame, keys: Sequence[str], largest_group: int) -> DataFrame:
         statistics = exact_median_by(
             rows,

@@ -66,9 +66,10 @@ def count_terms(documents: DataFrame, terms: Column) -> DataFrame:
 
 def term_occurrences(documents: DataFrame, terms: Column) -> DataFrame:
     """Return a row per occurrence of a ``term``, and one more ``per_document`` that holds it."""
-    both = let(terms, lambda found: F.array(found, F.array_distinct(found)))
-    return documents.select(F.posexplode(both).alias("per_document", "terms")).select(
-        "per_document", F.explode("terms").alias("term")
+    return (
+        documents.select(terms.alias("terms"))
+        .selectExpr("posexplode(array(terms, array_distinct(terms))) AS (per_document, terms)")
+        .selectExpr("per_document", "explode(terms) AS term")
     )
 
 
@@ -198,7 +199,7 @@ class Vectorizer:
         return documents.sparkSession.read.schema(schema).parquet(folder)
 
     def entries(self, vectors: DataFrame, key: str) -> DataFrame:
-        """Return the non-zero entries of stored vectors: ``feature_index``, ``block``, ``weight``."""
+        """List what stored vectors hold: ``feature_index``, ``block`` and ``weight``."""
         block, end = F.lit(None), len(self.features)
         for vocabulary in reversed(self.vocabularies):
             block = F.when(F.col("feature_index") < end, vocabulary.rules.block).otherwise(block)

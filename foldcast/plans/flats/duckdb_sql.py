@@ -202,7 +202,8 @@ GROUP BY ALL"""
 
 FLAT_FORECAST_FROM_CHECKPOINTS = f"""{WITH_LATEST_SAVES}
 SELECT id, blend, least(greatest(blend, 500000), 50000000) AS price
-FROM (SELECT id, sum(pred * CASE model WHEN 'a' THEN 0.5 WHEN 'b' THEN 0.3 ELSE 0.2 END) / 5 AS blend
+FROM (SELECT id,
+             sum(pred * CASE model WHEN 'a' THEN 0.5 WHEN 'b' THEN 0.3 ELSE 0.2 END) / 5 AS blend
       FROM latest
       WHERE model IN ('a', 'b', 'c') AND fold BETWEEN 1 AND 5
       GROUP BY id HAVING count(pred) = 15)"""

@@ -17,13 +17,20 @@ from pyspark.sql import functions as F
 from foldcast.operators.blending import fit_blend
 from foldcast.operators.boosting import Budget
 from foldcast.operators.categories import CategoryIndex
+from foldcast.operators.execution import spread
 from foldcast.operators.medians import approximate_median
 from foldcast.operators.predictions import FoldGrid, average_folds, prediction_column
 from foldcast.operators.regression_metrics import mae_by_model, mae_report
 from foldcast.operators.time_folds import WARM_UP
 from foldcast.plans.flats import backtests, features
 from foldcast.plans.flats.backtests import RECENT_FROM
-from foldcast.plans.flats.ensemble import MEMBERS, QUICK_BUDGET, Trainer, validate_ensemble
+from foldcast.plans.flats.ensemble import (
+    MEMBERS,
+    QUICK_BUDGET,
+    Trainer,
+    prepare_both,
+    validate_ensemble,
+)
 from foldcast.plans.flats.features import MARKET_LEVEL, MONTH, PRICE, STREET, STREET_ENCODER
 from foldcast.plans.flats.forecast import FlatForecastJob
 from foldcast.sources.checkpoints import ForecastCheckpoints
@@ -116,12 +123,13 @@ def approx_street_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each street's median price before each fold, in one pass and bounded memory."""
     listings, folds = features.with_folds(_train(spark, data_dir))
     return (
-        folds.training_rows(listings.select("fold", STREET, PRICE).dropna())
-        .groupBy("fold", STREET)
+        folds.training_rows(spread(listings.select("fold", STREET, PRICE).dropna()))
+        .groupBy(STREET, "fold")
         .agg(
             F.count("*").alias("n_prices"),
             approximate_median(PRICE, STREET_MEDIAN_RANK_ERROR).alias("approx_median"),
         )
+        .select("fold", STREET, "n_prices", "approx_median")
     )
 
 
@@ -277,13 +285,11 @@ def _boost(
 ) -> DataFrame:
     """Train one member, report its errors, checkpoint it and return all its predictions."""
     output_dir = output_dir or new_folder(spark, "flats")
-    train = _train(spark, data_dir)
     checkpoints = ForecastCheckpoints(spark, child(output_dir, "checkpoints"))
-    with Trainer.open(train) as trainer:
-        models = trainer.fit(MEMBERS[name], budget)
-        validated = trainer.out_of_fold({name: models})
-        scoring_table = features.ScoringStatistics.fit(train).features(_score(spark, data_dir))
-        checkpoints.save_predictions(name, trainer.score(models, scoring_table))
+    trainer, scoring_table = prepare_both(_train(spark, data_dir), _score(spark, data_dir), budget)
+    member = trainer.fit(MEMBERS[name])
+    checkpoints.save_predictions(name, trainer.score(member, scoring_table))
+    validated = trainer.out_of_fold({name: member})
     errors = mae_report(validated, PRICE, {name: prediction_column(name)})
     publish_report(errors.orderBy("scope"), output_dir, f"fold_errors_{name}")
     validated = validated.select(ID, "fold", F.col(prediction_column(name)).alias("pred"))
@@ -316,10 +322,9 @@ def flat_ensemble_validation(
 ) -> DataFrame:
     """Cross-validate the three models in time order, fit their blend, save and report it."""
     output_dir = output_dir or new_folder(spark, "flats")
-    with Trainer.open(_train(spark, data_dir)) as trainer:
-        fitted = {name: trainer.fit(settings, budget) for name, settings in MEMBERS.items()}
-        out_of_fold = trainer.out_of_fold(fitted)
-    blend, summary = validate_ensemble(out_of_fold, list(fitted), RECENT_FROM, output_dir)
+    trainer = Trainer.prepare(_train(spark, data_dir), budget)
+    out_of_fold = trainer.out_of_fold(trainer.fit_members(MEMBERS))
+    blend, summary = validate_ensemble(out_of_fold, list(MEMBERS), RECENT_FROM, output_dir)
     ForecastCheckpoints(spark, child(output_dir, "checkpoints")).save_blend(blend)
     return summary
 
@@ -351,7 +356,8 @@ def flat_forecast_restart(
     train, score = _train(spark, data_dir), _score(spark, data_dir)
     job = FlatForecastJob(output_dir or new_folder(spark, "flats"), budget)
     with suppress(_DrillStop):
-        replace(job, on_checkpoint=_stop_drill).run(train, score, fresh_start=True)
+        stopping = replace(job, members_at_once=1, on_checkpoint=_stop_drill)
+        stopping.run(train, score, fresh_start=True)
 
     def attempt(number: int) -> DataFrame:
         forecast = job.run(train, score, resume=True)

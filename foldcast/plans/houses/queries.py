@@ -27,7 +27,7 @@ from foldcast.plans.houses.forecast import (
 )
 from foldcast.sources.schemas import ID
 from foldcast.sources.storage import child, new_folder
-from foldcast.sources.tables import materialize, read_table, with_origin
+from foldcast.sources.tables import read_table, with_origin
 
 HISTOGRAM_BINS = 100
 GRID_BINS = 50
@@ -187,17 +187,15 @@ def house_boost_holdout(
     spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
     """Train on log prices, stop early on a holdout, and return every prediction and the errors."""
-    with HoldoutModel.train(_train(spark, data_dir), budget) as holdout:
-        predictions = materialize(holdout.predictions(), "house-holdout")
-        return lookup(predictions, holdout.errors(), keys=[], table_rows=1)
+    holdout = HoldoutModel.train(_train(spark, data_dir), budget)
+    return lookup(holdout.predictions(), holdout.errors(), keys=[], table_rows=1)
 
 
 def house_learning_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
     """Record and write the training and validation error after every tree."""
-    with HoldoutModel.train(_train(spark, data_dir), budget) as holdout:
-        curve = holdout.learning_curve()
+    curve = HoldoutModel.train(_train(spark, data_dir), budget).learning_curve()
     write_learning_curve(curve, output_dir or new_folder(spark, "houses"))
     return curve
 

@@ -15,7 +15,7 @@ OTHER_PATIENCE = 150
 
 
 def fit_status(logs: DataFrame) -> DataFrame:
-    """Return each fit's ``best_iter``, ``best_loss`` and ``stop_iter`` under its task's patience."""
+    """Return each fit's ``best_iter``, ``best_loss`` and ``stop_iter``, by its task's patience."""
     patience = F.when(F.col("task") == "flats", FLAT_PATIENCE).otherwise(OTHER_PATIENCE)
     return stopping_points(logs, FIT, "valid_loss", patience)
 

@@ -132,12 +132,13 @@ def post_feature_matrix(
     train = classification.training_documents(_train(spark, data_dir), WORDS_AND_CHARACTERS)
     score = _documents(_score(spark, data_dir))
     vectorizer = Vectorizer.fit(train, WORDS_AND_CHARACTERS.blocks)
+    vectors_dir = child(output_dir, "vectors")
     *_, scoring_vectors = concurrently(
         spark,
         [
             lambda: vectorizer.save(spark, child(output_dir, "vocabularies")),
-            lambda: vectorizer.write_vectors(train, [ID, TARGET], child(output_dir, "train_vectors")),
-            lambda: vectorizer.write_vectors(score, [ID], child(output_dir, "score_vectors")),
+            lambda: vectorizer.write_vectors(train, [ID, TARGET], child(vectors_dir, "train")),
+            lambda: vectorizer.write_vectors(score, [ID], child(vectors_dir, "score")),
         ],
     )
     return vectorizer.entries(scoring_vectors, ID)
@@ -243,7 +244,8 @@ def post_label_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write each classifier's labels at its tuned threshold, and return them as read back."""
-    thresholds = pin(_tuned_for_f1(spark, data_dir).select("model", "threshold"), MAX_MODELS, "models")
+    tuned = _tuned_for_f1(spark, data_dir)
+    thresholds = pin(tuned.select("model", "threshold"), MAX_MODELS, "models")
     probabilities = _backtests(spark, data_dir).dropna(subset="probability").distinct()
     labels = lookup(probabilities, thresholds, _BY_MODEL, MAX_MODELS).select(
         "model", ID, metrics.label_at("probability", F.col("threshold")).alias(TARGET)

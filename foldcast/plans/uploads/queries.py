@@ -20,6 +20,11 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.audit_files(spread(_uploads(spark, data_dir)))
 
 
+def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every record that a load would quarantine, with the reason and the column at fault."""
+    return uploads.rejected(uploads.check_records(spread(_uploads(spark, data_dir))))
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which files have a label, and which lack, add or reorder columns."""
     return uploads.check_headers(_uploads(spark, data_dir))

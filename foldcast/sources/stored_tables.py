@@ -11,6 +11,7 @@ import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldcast.operators.predictions import latest_per_key
 from foldcast.sources.storage import SUCCESS_MARKER, child, matching_paths, replacing_writer
@@ -18,6 +19,8 @@ from foldcast.sources.tables import local_table
 
 DELIVERY = "delivery"
 
+SNAPSHOT_EVERY = 32
+
 
 class AppendTable:
     """The rows of all deliveries, each with its number in column ``delivery``."""
@@ -63,7 +66,7 @@ class MergeTable:
 
     A merge writes only the delivered rows, so its cost does not grow with the table. Reading
     combines the last snapshot with the deliveries since, and a new snapshot is taken after every
-    ``snapshot_every`` of those. Older folders are no longer read and may be expired.
+    ``SNAPSHOT_EVERY`` of those. Older folders are no longer read and may be expired.
 
     Args:
         combine: Reduces rows, which carry their ``delivery``, to one per key. It must give the same
@@ -76,12 +79,10 @@ class MergeTable:
         folder: str,
         schema: str,
         combine: Callable[[DataFrame], DataFrame],
-        snapshot_every: int = 32,
     ) -> None:
         self._changes = AppendTable(spark, child(folder, "changes"), schema)
         self._snapshots = AppendTable(spark, child(folder, "snapshots"), schema)
         self._combine = combine
-        self._snapshot_every = snapshot_every
 
     @classmethod
     def upserting(
@@ -90,6 +91,18 @@ class MergeTable:
         """Return a table in which a delivered row replaces the stored row with its ``keys``."""
         return cls(spark, folder, schema, lambda rows: latest_per_key(rows, keys, DELIVERY))
 
+    @classmethod
+    def summing(
+        cls, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]
+    ) -> MergeTable:
+        """Return a table in which delivered values are added to those stored for their ``keys``."""
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            values = [name for name in rows.columns if name not in (*keys, DELIVERY)]
+            return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in values))
+
+        return cls(spark, folder, schema, add_up)
+
     def merge(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert new keys and update stored ones. Numbers must not decrease."""
         snapshot, _ = self._current()
@@ -97,7 +110,7 @@ class MergeTable:
             number = max(snapshot + self._changes.deliveries(), default=-1) + 1
         self._changes.append(rows, number)
         _, pending = self._current()
-        if len(pending) >= self._snapshot_every:
+        if len(pending) >= SNAPSHOT_EVERY:
             self._snapshots.append(self.read(), pending[-1])
 
     def read(self) -> DataFrame:

@@ -71,12 +71,12 @@ def check_records(uploads: DataFrame) -> DataFrame:
     """Give every record an ``outcome``, and its ``values`` in the order of the declared columns.
 
     A record has a bad shape if its length differs from the header's. It has a bad value if its id
-    is missing, a number does not fit its type or a month is malformed; ``bad_position`` then tells
-    the first such column, from 1.
+    is missing, a number does not fit its type or a month is malformed; ``bad_column`` then names
+    the first such column.
     """
+    declared = _per_dataset(lambda dataset: dataset.columns)
 
     def locate_columns(header: Column) -> Column:
-        declared = _per_dataset(lambda dataset: dataset.columns)
         positions = F.transform(declared, lambda name: F.array_position(header, name).cast("int"))
         return F.struct(F.size(header).alias("width"), positions.alias("positions"))
 
@@ -93,11 +93,20 @@ def check_records(uploads: DataFrame) -> DataFrame:
     outcome = f"""CASE WHEN size(fields) <> width THEN '{BAD_SHAPE}'
                        WHEN bad_position > 0 THEN '{BAD_VALUE}'
                        ELSE '{ACCEPTED}' END"""
+    bad_column = F.get(declared, F.col("bad_position") - 1)
     return (
         records.where("record_no > 0")
         .select("*", F.inline(F.transform(F.array(values), with_verdict)))
         .withColumn("outcome", F.expr(outcome))
-        .drop("width", "positions", "fields")
+        .withColumn("bad_column", F.when(F.col("outcome") == BAD_VALUE, bad_column))
+        .drop("width", "positions", "fields", "bad_position")
+    )
+
+
+def rejected(records: DataFrame) -> DataFrame:
+    """Return the checked records that were not accepted, as written, with place and ``reason``."""
+    return records.where(F.col("outcome") != ACCEPTED).selectExpr(
+        "file_id", "record_no", "outcome AS reason", "bad_column", "record"
     )
 
 
@@ -134,25 +143,20 @@ def check_headers(uploads: DataFrame) -> DataFrame:
 
 def infer_column_types(uploads: DataFrame) -> DataFrame:
     """Infer a type for each column of each file, from all records of the header's length."""
-    width = F.size(csv_text.header_names("body")).alias("width")
+    header = csv_text.header_names("body").alias("header")
     fields = (
-        _records(uploads.select("file_id", width, "body"))
-        .where("size(fields) = width")
-        .selectExpr("file_id", "record_no > 0 AS is_data", "posexplode(fields) AS (position, field)")
+        _records(uploads.select("file_id", header, "body"))
+        .where("size(fields) = size(header)")
+        .selectExpr("file_id", "record_no", "posexplode(arrays_zip(header, fields)) AS (i, pair)")
     )
-    is_data, value = F.col("is_data"), csv_text.null_if_missing(F.col("field"))
-    # Grouping by the name as well keeps strings out of the buffers of the large aggregation.
-    parts = fields.groupBy("file_id", "position", F.when(~is_data, F.col("field")).alias("name")).agg(
-        csv_text.inferred_type(value, is_data).alias("type"),
+    # The header stays among the records, uncounted, so that a file without data is listed too.
+    is_data, value = F.col("record_no") > 0, csv_text.null_if_missing(F.col("pair.fields"))
+    column = F.expr("i + 1 AS column_no"), F.expr("pair.header AS column_name")
+    return fields.groupBy("file_id", *column).agg(
+        csv_text.inferred_type(value, is_data).alias("inferred_type"),
         F.count_if(is_data & value.isNotNull()).alias("n_present"),
         F.count_if(is_data & value.isNull()).alias("n_missing"),
     )
-    return parts.groupBy("file_id", F.expr("position + 1 AS column_no")).agg(
-        F.expr("max(name) AS column_name"),
-        F.expr("max_by(type, name IS NULL) AS inferred_type"),
-        F.expr("sum(n_present) AS n_present"),
-        F.expr("sum(n_missing) AS n_missing"),
-    )
 
 
 class UploadTable:
@@ -176,8 +180,6 @@ class UploadTable:
     def load(self, uploads: DataFrame, number: int | None = None) -> None:
         """Load the dataset's files as one delivery, without looking at earlier ones."""
         records = check_records(uploads.where(F.col("dataset") == self._dataset.name))
-        names = array_literal(self._dataset.columns, "string")
-        records = records.withColumn("bad_column", F.get(names, F.col("bad_position") - 1))
         typed = (
             f"cast(accepted[{position}] AS {sql_type}) AS {quoted(name)}"
             for position, (name, sql_type) in enumerate(self._dataset.columns.items())
@@ -187,7 +189,7 @@ class UploadTable:
             "file_id",
             *typed,
             "record_no",
-            f"if(outcome = '{BAD_VALUE}', bad_column, NULL) AS bad_column",
+            "bad_column",
             f"if(outcome = '{ACCEPTED}', NULL, record) AS record",
             "outcome",
         )
@@ -200,5 +202,4 @@ class UploadTable:
 
     def quarantine(self) -> DataFrame:
         """Return every rejected record as it was written, with its place and the ``reason``."""
-        rows = self._table.read().where(F.col("outcome") != ACCEPTED)
-        return rows.selectExpr("file_id", "record_no", "outcome AS reason", "bad_column", "record")
+        return rejected(self._table.read())

@@ -43,7 +43,8 @@ class MarketLevelStream(StreamJob):
         return by_month.agg(F.count("*").alias("listings"), F.avg(PRICE).alias("mean_price"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._months.append(batch.withColumn(MARKET_LEVEL, mean_before("mean_price", MONTH)), number)
+        months = batch.withColumn(MARKET_LEVEL, mean_before("mean_price", MONTH))
+        self._months.append(months, number)
 
     def result(self) -> DataFrame:
         return self._months.read(self._months.deliveries()[-1:]).drop(DELIVERY)
@@ -101,30 +102,33 @@ class ScoringFeatureStream(StreamJob):
 class ErrorMonitorStream(StreamJob):
     """Keeps each model's mean absolute error per listing month as its predictions arrive.
 
-    Spark remembers every id and model it has seen, so a repeat never counts, however late. That
-    state grows with the predictions, which calls for the RocksDB state store on a cluster.
+    A repeat must not count however late it comes, so every counted prediction is remembered. They
+    are kept in a table rather than in Spark's state, which could never let go of any. Copies within
+    a batch collapse before the shuffle.
     """
 
     input_schema = BACKTESTS_SCHEMA
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, train: DataFrame) -> None:
         super().__init__(spark, folder)
         self._prices = with_month(train).select(ID, MONTH, PRICE).dropna(subset=PRICE)
-        schema = f"model string, {MONTH} int, n_rows bigint, mae double"
-        self._errors = MergeTable.upserting(spark, child(folder, "errors"), schema, ["model", MONTH])
+        group = f"model string, {MONTH} int"
+        pairs, sums = f"id bigint, {group}, error double", f"{group}, n_rows bigint, error double"
+        self._pairs = AppendTable(spark, child(folder, "pairs"), pairs)
+        self._errors = MergeTable.summing(spark, child(folder, "errors"), sums, ["model", MONTH])
 
-    def transform(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            arrivals.dropna(subset="pred")
-            .dropDuplicates([ID, "model"])
+    def store(self, batch: DataFrame, number: int) -> None:
+        pairs = (
+            batch.dropna(subset="pred")
+            .distinct()
+            .join(self._pairs.read(), [ID, "model"], "left_anti")
             .join(self._prices, ID)
-            .groupBy("model", MONTH)
-            .agg(F.count("*").alias("n_rows"), F.avg(absolute_error(PRICE, "pred")).alias("mae"))
+            .select(ID, "model", MONTH, absolute_error(PRICE, "pred").alias("error"))
         )
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        self._errors.merge(batch, number)
+        self._pairs.append(pairs, number)
+        by_month = self._pairs.read([number]).groupBy("model", MONTH)
+        sums = by_month.agg(F.count("*").alias("n_rows"), F.sum("error").alias("error"))
+        self._errors.merge(sums, number)
 
     def result(self) -> DataFrame:
-        return self._errors.read()
+        return self._errors.read().selectExpr("model", MONTH, "n_rows", "error / n_rows AS mae")

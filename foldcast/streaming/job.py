@@ -52,7 +52,7 @@ class StreamJob(ABC):
         self.start(arrivals).awaitTermination()
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        """Return the streaming part of the job, whose state Spark keeps. By default there is none."""
+        """Return the streaming part of the job, whose state Spark keeps. By default it is empty."""
         return arrivals
 
     @abstractmethod

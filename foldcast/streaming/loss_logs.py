@@ -19,7 +19,7 @@ class EarlyStoppingStream(StreamJob):
     """Keeps each fit's best iteration and stopping point.
 
     A late row can move the best iteration or undo a stop, after which any logged row may become
-    the stopping one. So the whole log is kept in a table, and a batch judges the fits it touches
+    the stopping one. So the whole log is kept in a table, and a batch works out the fits it touches
     anew. Their range of run ids lets Parquet skip the files of fits that are long finished.
     """
 
@@ -33,7 +33,7 @@ class EarlyStoppingStream(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         self._log.append(batch, number)
         touched = self._log.read([number]).select(*FIT).distinct()
-        n_touched, first, last = touched.selectExpr("count(*)", "min(run_id)", "max(run_id)").first()
+        n_touched, first, last = touched.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
         nearby = self._log.read().where(F.col("run_id").between(first, last))
         history = lookup(nearby, touched.withColumn("touched", F.lit(True)), FIT, n_touched)
         self._status.merge(fit_status(history.where("touched")), number)

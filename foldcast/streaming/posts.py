@@ -20,12 +20,6 @@ from foldcast.streaming.job import StreamJob
 _ANY_POST = ""
 
 
-def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("term").agg(
-        F.sum("total").alias("total"), F.sum("doc_count").alias("doc_count")
-    )
-
-
 class TermCountStream(StreamJob):
     """Keeps the frequencies of all words and word pairs.
 
@@ -38,7 +32,7 @@ class TermCountStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "term string, total bigint, doc_count bigint"
-        self._terms = MergeTable(spark, child(folder, "terms"), schema, _add_counts)
+        self._terms = MergeTable.summing(spark, child(folder, "terms"), schema, ["term"])
 
     def store(self, batch: DataFrame, number: int) -> None:
         documents = WORDS_AND_CHARACTERS.documents(spread(batch))

@@ -54,9 +54,13 @@ STRANGE_FILES = [
         ".5,x,+1,2012-2,-0,\n5.,x,-2,0001-01,2147483647,\n1E-2,x,003,2012-10,NA,\n"
         '1,x,4,2012-2,2147483648,\n1,x,5,2012-2,1.0,\n" 1",x,6,2012-2,1,\n"1\n",x,7,2012-2,1,\n'
         "1d,x,8,2012-2,1,\nInfinity,x,9,2012-2,1,\n٣,x,10,2012-2,1,\n.,x,11,2012-2,1,\n"
-        '1,x,9223372036854775807,2012-2,1,\n1,x,9223372036854775808,2012-2,1,\n1,x,12,"2012-2\n",1,',
+        "1,x,9223372036854775807,2012-2,1,\n1,x,9223372036854775808,2012-2,1,\n"
+        '1,x,12,"2012-2\n",1,',
+    ),
+    (
+        "houses",
+        'sale_price,id,alley, fence\n1e5,1,None,x\n,2,"a, ""b"" ",x\nnan,3,na,x\n1,NULL,a,x\n',
     ),
-    ("houses", 'sale_price,id,alley, fence\n1e5,1,None,x\n,2,"a, ""b"" ",x\nnan,3,na,x\n1,NULL,a,x\n'),
     (
         "posts",
         'id,text,target\n1,"two\r\n\r\nlines",1\n2,"""",0\n3,"\\",\n4,lone\rreturn,1\n5,"NA",0\n'
@@ -117,7 +121,7 @@ def _log(*keys: str) -> Callable[[Rows, pa.Schema, random.Random], Rows]:
         for row in rng.sample(rows, len(rows) // 15):
             row[value] = rng.choice(strange)
         if "model" in schema.names:
-            rows += [row | {"model": name} for name in STRANGE_MODELS for row in rng.sample(rows, 3)]
+            rows += [row | {"model": m} for m in STRANGE_MODELS for row in rng.sample(rows, 3)]
             rows.append(rows[0] | {"id": -1, "model": "unknown ids only"})
         if "saved_at" in schema.names:
             rows.append(rows[1] | {"fold": 6})

@@ -63,7 +63,8 @@ def assert_rows(
 ) -> None:
     """Assert that both hold the same rows, repeats included, in any order."""
     found = sorted(rows_of(actual), key=_sort_key)
-    wanted = sorted(rows_of(expected) if isinstance(expected, DataFrame) else expected, key=_sort_key)
+    wanted = rows_of(expected) if isinstance(expected, DataFrame) else list(expected)
+    wanted.sort(key=_sort_key)
     for row, wanted_row in zip(found, wanted):
         same = all(_same_value(a, b, tolerance) for a, b in zip(row, wanted_row, strict=True))
         assert same, f"found {row}, expected {tuple(wanted_row)}"

@@ -42,7 +42,9 @@ def test_other_spellings_and_undeclared_columns(spark, tmp_path):
         ("Porch", "double"),
         ("Street", "string"),
     ]
-    assert_rows(houses, [(1, 54.0, None, 100.0, 2, None, "Pave"), (2, None, " rl ", 200.5, 12, 7.0, "3")])
+    assert_rows(
+        houses, [(1, 54.0, None, 100.0, 2, None, "Pave"), (2, None, " rl ", 200.5, 12, 7.0, "3")]
+    )
 
 
 @pytest.mark.parametrize(
@@ -75,5 +77,6 @@ def test_results_per_group_replace_all_earlier_groups(spark, tmp_path):
     schema, folder = "model string, id bigint, target int", tmp_path / "out"
     write_csv_per_group(local_table(spark, [("old", 1, 1)], schema), "model", str(folder))
     records = [("new", 1, 0), ("", 2, 1), ("a/b é", 3, 1)]
-    assert_rows(write_csv_per_group(local_table(spark, records, schema), "model", str(folder)), records)
+    read_back = write_csv_per_group(local_table(spark, records, schema), "model", str(folder))
+    assert_rows(read_back, records)
     assert read_csv_folder(folder / "model=new") == [{"id": "1", "target": "0"}]

@@ -79,9 +79,17 @@ def test_market_level_and_street_encoding_by_hand(listings):
     )
 
 
+def test_the_warm_up_can_be_kept_from_seeing_its_own_prices(listings):
+    rows, folds = features.with_folds(listings)
+    encoded = STREET_ENCODER.out_of_fold(rows, folds, encode_warm_up=False).where("id < 4")
+    expected = [(1, None, 0), (2, None, 0), (3, 100.0, 1)]
+    assert_rows(encoded.select("id", "street_price_mean", "street_count"), expected)
+
+
 def test_market_level_as_of_any_month(spark, listings):
     market, _ = features.fit_market(listings.where("id <> 6"))
-    months = local_table(spark, zip(["1999-1", "2011-1", "2011-5", "2011-6", "2030-1"]), "list_date string")
+    dates = ["1999-1", "2011-1", "2011-5", "2011-6", "2030-1"]
+    months = local_table(spark, zip(dates), "list_date string")
     levels = market.level_as_of(features.with_month(months), "level")
     assert_rows(
         levels.select("list_date", "months_used", "level"),
@@ -99,7 +107,7 @@ def test_market_level_as_of_any_month(spark, listings):
 def test_prices_of_a_fold_and_later_ones_do_not_leak_into_it(spark, small_dir, fold):
     train = read_table(spark, small_dir, "flats_train")
     folded, _ = features.with_folds(train)
-    changed = folded.withColumn("price", F.expr(f"if(fold >= {fold}, id, price)")).select(train.columns)
+    changed = folded.withColumn("price", F.expr(f"if(fold >= {fold}, id, price)"))
     before, after = (
         features.training_features(table)[0].where(f"fold = {fold}").drop("price")
         for table in (train, changed)
@@ -130,6 +138,7 @@ def test_listings_without_a_needed_column_are_refused(spark, small_dir):
 
 
 def test_cutoff_months_compare_in_time():
-    assert parse_month_index("2012-02") == parse_month_index("2012-2") < parse_month_index("2012-10")
+    assert parse_month_index("2012-02") == parse_month_index("2012-2")
+    assert parse_month_index("2012-2") < parse_month_index("2012-10")
     with pytest.raises(ValueError, match="2012-13"):
         parse_month_index("2012-13")

@@ -8,11 +8,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from foldcast.operators import medians
 from foldcast.operators.categories import CategoryIndex
 from foldcast.operators.execution import TooManyRowsError, collect_bounded, group_sizes, pin
 from foldcast.operators.lookup import lookup
-from foldcast.operators.medians import exact_median_by
+from foldcast.operators.medians import exact_median_by, exact_median_of_repeats
 from foldcast.plans.flats.duckdb_sql import WITH_LISTINGS
 from foldcast.plans.flats.queries import approx_street_medians
 from foldcast.plans.houses.queries import approx_house_medians
@@ -27,8 +26,9 @@ def hard_groups():
     return {
         "normal": [rng.gauss(0, 1) for _ in range(3001)],
         "narrow": [1e9 + rng.random() * 1e-3 for _ in range(2000)],
-        "narrow with outliers": [1 + rng.random() * 1e-9 for _ in range(500)] + [1.001, 0.999, 1e300],
-        "all magnitudes": [rng.choice([-1, 1]) * 10.0 ** rng.randint(-300, 300) for _ in range(900)],
+        "narrow with outliers": [1 + rng.random() * 1e-9 for _ in range(500)]
+        + [1.001, 0.999, 1e300],
+        "any size": [rng.choice([-1, 1]) * 10.0 ** rng.randint(-300, 300) for _ in range(900)],
         "tiny": [2.0**-power for power in range(60)],
         "two far halves": [-1e12] * 50 + [3.0] * 50,
         "mostly one value": [7.0] * 400 + [rng.random() * 14 for _ in range(100)],
@@ -46,9 +46,11 @@ def test_narrowed_medians_are_exact_and_hold_few_values(spark):
     held = F.expr("count_if(v > _low AND v < _high) <= 8")
     found = exact_median_by(rows, ["key"], "v", "m", F.max("v"), held, largest_group=len(records))
     expected = [(key, statistics.median(vs), max(vs), True) for key, vs in groups.items()]
-    assert medians.MAX_GROUP_VALUES == 8
     assert_rows(found, [*expected, ("no values", None, None, True)], tolerance=0)
 
+    counted = exact_median_of_repeats(rows, ["key"], "v", "m", largest_group=len(records))
+    assert_rows(counted, [row[:2] for row in expected], tolerance=0)
+
 
 @pytest.mark.usefixtures("cluster_sized_plans")
 @pytest.mark.parametrize("n_rows", [0, 1, 1000, 1001])

@@ -17,13 +17,13 @@ from tests.helpers import assert_rows, read_records
 MARKERS = {"", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null", "#N/A", "<NA>"}
 
 # Python's reader ends a record at a lone carriage return, which here is an ordinary character.
-LONE_RETURN = ""
+LONE_RETURN = "\ue000"
 
 csv.field_size_limit(10_000_000)
 
 
 def split_file(body):
-    text = re.sub("\r(?!\n)", LONE_RETURN, (body or "").removeprefix("﻿"))
+    text = re.sub("\r(?!\n)", LONE_RETURN, (body or "").removeprefix("\ufeff"))
     records = [
         [field.replace(LONE_RETURN, "\r") for field in record]
         for record in csv.reader(io.StringIO(text, newline=""))
@@ -33,7 +33,8 @@ def split_file(body):
 
 
 def is_integer(field, bits=64):
-    return bool(re.fullmatch("[+-]?[0-9]+", field)) and -(2 ** (bits - 1)) <= int(field) < 2 ** (bits - 1)
+    limit = 2 ** (bits - 1)
+    return bool(re.fullmatch("[+-]?[0-9]+", field)) and -limit <= int(field) < limit
 
 
 def is_number(field):
@@ -61,7 +62,7 @@ def typed(name, sql_type, field):
     raise ValueError(field)
 
 
-def judged_records(upload):
+def checked_records(upload):
     header, records = split_file(upload["body"])
     columns = DATASETS[upload["dataset"]].columns
     for record in records:
@@ -78,12 +79,23 @@ def judged_records(upload):
 def test_audit_counts_every_record(spark, any_dir):
     expected = []
     for upload in read_records(any_dir, "csv_files"):
-        outcomes = Counter(outcome for outcome, _ in judged_records(upload))
+        outcomes = Counter(outcome for outcome, _ in checked_records(upload))
         counts = [outcomes[name] for name in ("accepted", "bad_shape", "bad_value")]
         expected.append((upload["file_id"], upload["dataset"], *counts))
     assert_rows(queries.csv_file_audit(spark, any_dir), expected)
 
 
+def test_rejected_records_are_listed_by_their_place(spark, awkward_dir):
+    expected = [
+        (upload["file_id"], record_no, outcome)
+        for upload in read_records(awkward_dir, "csv_files")
+        for record_no, (outcome, _) in enumerate(checked_records(upload), start=1)
+        if outcome != "accepted"
+    ]
+    found = queries.csv_rejected_records(spark, awkward_dir)
+    assert_rows(found.select("file_id", "record_no", "reason"), expected)
+
+
 @pytest.mark.parametrize(
     ("dataset", "query"),
     [
@@ -97,7 +109,7 @@ def test_ingest_loads_exactly_the_accepted_records(spark, any_dir, dataset, quer
         (upload["file_id"], *values)
         for upload in read_records(any_dir, "csv_files")
         if upload["dataset"] == dataset
-        for outcome, values in judged_records(upload)
+        for outcome, values in checked_records(upload)
         if outcome == "accepted"
     ]
     loaded = query(spark, any_dir)
