@@ -102,7 +102,8 @@ def _open_stream(spark: SparkSession, args: Arguments) -> StreamJob:
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from Parquet files that arrive in a folder."""
     job = _open_stream(spark, args)
-    job.start(job.arrivals(args.landing, args.files_per_batch), args.every).awaitTermination()
+    arrivals = job.arrivals(args.landing, args.files_per_batch)
+    job.start(arrivals, args.every, args.partitions).awaitTermination()
 
 
 def _add_input_options(parser: argparse.ArgumentParser) -> None:
@@ -155,6 +156,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--train", help="the training table, for jobs that need one")
     stream.add_argument("--format", choices=FORMATS, help="the format of the training table")
     stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--partitions", type=int, help="shuffle and state partitions of a batch")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser
 

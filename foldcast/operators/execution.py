@@ -67,11 +67,11 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Give a scan one partition per core ahead of costly work on each row.
 
-    A small input may be a single Parquet row group, which only one task can read. An input with
-    more partitions than the cluster has cores is left alone.
+    A small input may be a single Parquet row group, which only one task can read. A large one has
+    enough partitions and is left alone.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 @contextmanager

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.operators.execution import pin
-from foldcast.sources.tables import materialize
 
 # Lookup tables hold a key and a few numbers, so this many rows take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -30,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: i
         return _with_constants(rows, table)
     if table_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), "left")
-    return _split_join(rows, materialize(table, "lookup"), list(keys))
+    return _split_join(rows, table, list(keys))
 
 
 def _with_constants(rows: DataFrame, table: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldcast.functions.months import MAX_MONTHS
-from foldcast.operators.execution import TooManyRowsError, pin
-from foldcast.operators.time_folds import WARM_UP, TimeFolds
+from foldcast.operators.execution import pin
+from foldcast.operators.time_folds import WARM_UP, TimeFolds, require_calendar_span
 
 
 def mean_before(value: str, position: str) -> Column:
@@ -35,8 +35,7 @@ class MonthlyMeans:
         self.table = pin(table, MAX_MONTHS, "months")
         summaries = self.table.collect()
         self.months = sorted(summary[month] for summary in summaries)
-        if self.months and self.months[-1] - self.months[0] > MAX_MONTHS:
-            raise TooManyRowsError(f"expected a time span of at most {MAX_MONTHS} months")
+        require_calendar_span(self.months)
         valued = [summary for summary in summaries if summary.n_values]
         total = math.fsum(summary.n_values * summary.mean_value for summary in valued)
         self.overall_mean = total / sum(summary.n_values for summary in valued) if valued else None

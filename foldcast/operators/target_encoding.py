@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcast.operators.execution import GroupSizes, concurrently, group_sizes, spread
+from foldcast.operators.execution import GroupSizes, concurrently, group_sizes, pin
 from foldcast.operators.lookup import lookup
 from foldcast.operators.medians import exact_median_by
 from foldcast.operators.time_folds import TimeFolds
@@ -58,7 +58,7 @@ class TargetEncoder:
         """Take the statistics from all of ``rows``, for encoding rows that have no label."""
         sizes = group_sizes(rows, [self.key])
         by_key, overall = self._both_levels(rows, [], sizes)
-        return TargetEncoding(self, by_key, sizes.groups, overall)
+        return TargetEncoding(self, by_key, sizes.groups, pin(overall, 1, "rows of fallbacks"))
 
     def by_key(self, rows: DataFrame) -> DataFrame:
         """Return the statistics of each non-null key over all of ``rows``."""
@@ -133,7 +133,7 @@ class TargetEncoder:
         """Repeat each labelled row for every horizon it lies below; medians cannot be merged."""
         last = _n_horizons(folds)
         labelled = rows.where(F.col(self.target).isNotNull() & (F.col("fold") < last))
-        return spread(labelled.select(self.key, self.target, self.units, "fold")).withColumn(
+        return labelled.select(self.key, self.target, self.units, "fold").withColumn(
             _HORIZON, F.expr(f"explode(sequence(fold + 1, {last}))")
         )
 

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from bisect import bisect_right
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.functions.expressions import quoted
+from foldcast.functions.expressions import array_literal, quoted
 from foldcast.functions.months import MAX_MONTHS
-from foldcast.operators.execution import collect_bounded
+from foldcast.operators.execution import TooManyRowsError, collect_bounded
 
 WARM_UP = 0
 
 
+def require_calendar_span(months: Collection[int]) -> None:
+    """Raise unless the months lie close enough together for a calendar of them to be small."""
+    if months and max(months) - min(months) > MAX_MONTHS:
+        raise TooManyRowsError(f"expected a time span of at most {MAX_MONTHS} months")
+
+
 @dataclass(frozen=True)
 class TimeFolds:
     """A division of the time axis into a warm-up, fold 0, and validation folds from 1 on.
 
-    A row's fold is a comparison of its month with a few constants, so it costs no join.
+    A row's fold follows from its month and a constant, so it costs no join.
 
     Attributes:
         starts: The first month of each validation fold.
@@ -36,6 +43,7 @@ class TimeFolds:
         if n_folds < 1:
             raise ValueError("n_folds must be at least 1")
         observed = sorted(set(months))
+        require_calendar_span(observed)
         warm_up = len(observed) // (n_folds + 1) or 1
         validated = observed[warm_up:]
         return cls(tuple(validated[:: len(validated) // n_folds or 1][:n_folds]))
@@ -53,8 +61,12 @@ class TimeFolds:
 
     def fold_of(self, month: str) -> Column:
         """Return the fold in which the month in column ``month`` lies."""
-        begun = (f"int({quoted(month)} >= {start})" for start in self.starts)
-        return F.expr(" + ".join([str(WARM_UP), *begun]))
+        # Indexing a calendar names the month once. Spark copies the month's expression into each
+        # filter on the fold, where a chain of comparisons would parse the date again and again.
+        first = min(self.starts, default=0) - 1
+        months = range(first, max(self.starts, default=first) + 1)
+        calendar = array_literal((bisect_right(self.starts, m) for m in months), "int")
+        return calendar[F.expr(f"least(greatest({quoted(month)} - {first}, 0), {len(months) - 1})")]
 
     def assign(self, rows: DataFrame, month: str) -> DataFrame:
         """Add each row's own ``fold``."""

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from foldcast.operators.blending import fit_blend
 from foldcast.operators.boosting import Budget
 from foldcast.operators.categories import CategoryIndex
-from foldcast.operators.execution import spread
 from foldcast.operators.medians import approximate_median
 from foldcast.operators.predictions import FoldGrid, average_folds, prediction_column
 from foldcast.operators.regression_metrics import mae_by_model, mae_report
@@ -123,7 +122,7 @@ def approx_street_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each street's median price before each fold, in one pass and bounded memory."""
     listings, folds = features.with_folds(_train(spark, data_dir))
     return (
-        folds.training_rows(spread(listings.select("fold", STREET, PRICE).dropna()))
+        folds.training_rows(listings.select("fold", STREET, PRICE).dropna())
         .groupBy(STREET, "fold")
         .agg(
             F.count("*").alias("n_prices"),
@@ -178,11 +177,18 @@ def flat_training_features(
 def flat_scoring_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and store the same 40 features for the listings that have no price."""
+    """Build and store the same 40 features for the listings that have no price.
+
+    They must match those of the training table in ``output_dir``, if one was stored there.
+    """
+    output_dir = output_dir or new_folder(spark, "flats")
     statistics = features.ScoringStatistics.fit(_train(spark, data_dir))
     table = statistics.features(_score(spark, data_dir))
-    require_same_features(features.FEATURE_COLUMNS, features.feature_names(table))
-    return write_table(table, child(output_dir or new_folder(spark, "flats"), "scoring_features"))
+    trained_on = list(features.FEATURE_COLUMNS)
+    if is_complete(spark, stored := child(output_dir, "training_features")):
+        trained_on = features.feature_names(spark.read.parquet(stored))
+    require_same_features(trained_on, features.feature_names(table))
+    return write_table(table, child(output_dir, "scoring_features"))
 
 
 def flat_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from foldcast.sources.storage import child
 from foldcast.sources.tables import nan_to_null
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """Turns a stream of rows with ``input_schema`` into a stored table."""
@@ -35,21 +37,35 @@ class StreamJob(ABC):
             landing_dir, recursiveFileLookup=True
         )
 
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start or resume the job. Without a trigger ``interval`` it ends once it has caught up."""
+    def start(
+        self, arrivals: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume the job.
+
+        Args:
+            interval: How often to look for new rows. Without it the job ends once it has caught up.
+            partitions: The shuffle partitions of a micro-batch, if not those of the session. Spark
+                commits one state store for each, and keeps their number from the first start.
+        """
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-        return (
+        writer = (
             self.transform(nan_to_null(arrivals))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.store)
             .option("checkpointLocation", child(self.folder, "progress"))
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the session's settings when it starts, so they can be put back at once.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
 
-    def catch_up(self, arrivals: DataFrame) -> None:
+    def catch_up(self, arrivals: DataFrame, partitions: int | None = None) -> None:
         """Process everything that has arrived so far, and return."""
-        self.start(arrivals).awaitTermination()
+        self.start(arrivals, partitions=partitions).awaitTermination()
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         """Return the streaming part of the job, whose state Spark keeps. By default it is empty."""

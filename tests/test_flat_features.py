@@ -13,6 +13,7 @@ from foldcast.functions.months import parse_month_index
 from foldcast.operators.time_folds import TimeFolds
 from foldcast.plans.flats import features, queries
 from foldcast.plans.flats.features import MONTH, STREET_ENCODER, ScoringStatistics
+from foldcast.sources.schemas import ddl
 from foldcast.sources.tables import InputError, local_table, read_table
 from tests.helpers import assert_rows
 
@@ -132,6 +133,13 @@ def test_a_new_feature_table_replaces_the_earlier_one(spark, small_dir, empty_di
     assert spark.read.parquet(str(tmp_path / "training_features")).isEmpty()
 
 
+def test_scoring_features_must_match_the_stored_training_table(spark, small_dir, tmp_path):
+    reordered = ddl(dict(reversed(features.FEATURE_COLUMNS.items())))
+    local_table(spark, [], reordered).write.parquet(str(tmp_path / "training_features"))
+    with pytest.raises(InputError, match="differ in their order"):
+        queries.flat_scoring_features(spark, small_dir, str(tmp_path))
+
+
 def test_listings_without_a_needed_column_are_refused(spark, small_dir):
     with pytest.raises(InputError, match="rooms, kw3"):
         features.training_features(read_table(spark, small_dir, "flats_train").drop("kw3", "rooms"))
