@@ -35,7 +35,7 @@ from foldcast.plans.flats.forecast import FlatForecastJob
 from foldcast.sources.checkpoints import ForecastCheckpoints
 from foldcast.sources.reports import publish_report
 from foldcast.sources.schemas import ID
-from foldcast.sources.storage import child, new_folder
+from foldcast.sources.storage import child, is_complete, new_folder
 from foldcast.sources.tables import (
     local_table,
     read_table,
