@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcast.core.storage import child
+from foldcast.core.tables import InputError, write_table
 from foldcast.operators.boosting import Budget
 from foldcast.operators.classification_metrics import METRICS
+from foldcast.plans.catalog import named_queries
 from foldcast.plans.flats import ensemble
 from foldcast.plans.flats.backtests import RECENT_FROM
 from foldcast.plans.flats.forecast import FlatForecastJob
@@ -20,7 +24,6 @@ from foldcast.plans.posts.features import WORDS_AND_CHARACTERS, WORDS_ONLY
 from foldcast.session import build_session
 from foldcast.sources.inputs import FORMATS, read_input
 from foldcast.sources.schemas import DATASETS, FLATS, HOUSES, POSTS, Dataset
-from foldcast.sources.tables import InputError
 from foldcast.sources.uploads import UploadTable, uploads_from_files
 from foldcast.streaming import flats as flat_streams
 from foldcast.streaming import posts as post_streams
@@ -106,6 +109,14 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job.start(arrivals, args.every, args.partitions).awaitTermination()
 
 
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query on a folder of Parquet tables and store its result."""
+    query = named_queries()[args.name]
+    writes_files = "output_dir" in inspect.signature(query).parameters
+    rows = query(spark, args.data, **({"output_dir": args.output} if writes_files else {}))
+    write_table(rows, child(args.output, args.name)).show()
+
+
 def _add_input_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--train", required=True, help="labelled rows: a path or a table name")
     parser.add_argument("--score", required=True, help="rows to predict: a path or a table name")
@@ -158,6 +169,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--partitions", type=int, help="shuffle and state partitions of a batch")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    query = command("query", _query)
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
+    query.add_argument("--data", required=True, help="the folder that holds the tables")
     return parser
 
 

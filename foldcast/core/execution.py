@@ -11,12 +11,14 @@ from typing import NamedTuple, TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from foldcast.sources.storage import shared_folder
+from foldcast.core.storage import shared_folder
 
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+SMALL_BYTES_PER_CORE = 32 * 1024 * 1024
+
 MIN_TRAINING_PARTITION_ROWS = 50_000
 MAX_TRAINING_PARTITION_ROWS = 1_000_000
 
@@ -64,14 +66,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan one partition per core ahead of costly work on each row.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give a small input one partition per core, ahead of costly work on each row.
 
-    A small input may be a single Parquet row group, which only one task can read. A large one has
-    enough partitions and is left alone.
+    It may be a single Parquet row group, which only one task can read. A large input, by Spark's
+    estimate, has enough partitions already and is not shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores) if int(str(size)) < cores * SMALL_BYTES_PER_CORE else rows
 
 
 @contextmanager

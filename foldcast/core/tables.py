@@ -1,4 +1,4 @@
-"""Parquet tables, with the checks that every input goes through."""
+"""Checking, stacking and storing of tables."""
 
 from __future__ import annotations
 
@@ -8,8 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from foldcast.core.storage import child, replacing_writer, scratch_folder
 from foldcast.functions.expressions import quoted
-from foldcast.sources.storage import child, replacing_writer, scratch_folder
+
+# The column that identifies a row, in every table.
+ID = "id"
 
 
 class InputError(ValueError):
@@ -28,11 +31,6 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet``, a file or a folder of files, with NaN as null."""
-    return nan_to_null(spark.read.parquet(child(folder, f"{name}.parquet")))
-
-
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise :class:`InputError` unless ``rows`` has all the named columns."""
     present = set(rows.columns)

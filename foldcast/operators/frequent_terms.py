@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.core.tables import materialize
 from foldcast.operators.tfidf import (
     DOCUMENT,
     TermRules,
@@ -17,7 +18,6 @@ from foldcast.operators.tfidf import (
     sum_occurrences,
     term_occurrences,
 )
-from foldcast.sources.tables import materialize
 
 # A term survives if it makes up at least one in RESOLUTION occurrences. At most RESOLUTION counters
 # of each hash can reach that share, which bounds what is broadcast.

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.operators.execution import pin
+from foldcast.core.execution import pin
 
 # Lookup tables hold a key and a few numbers, so this many rows take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -16,20 +17,27 @@ MAX_BROADCAST_ROWS = 500_000
 HOT_KEYS = 100_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], table_rows: int) -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    table_rows: int,
+    how: Literal["left", "left_semi", "left_anti"] = "left",
+) -> DataFrame:
     """Add the columns of ``table`` to ``rows``. A null or unknown key gets nulls.
 
     Args:
-        rows: The large side. Every row is kept, once.
+        rows: The large side. No row is ever repeated.
         table: At most one row per key. Without keys, its only row applies to all rows.
         keys: The columns that both sides share.
         table_rows: A proven upper bound on the rows of ``table``, which decides the plan.
+        how: Instead of adding columns, keep only the rows with a match, or those without.
     """
     if not keys:
         return _with_constants(rows, table)
     if table_rows <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(keys), "left")
-    return _split_join(rows, table, list(keys))
+        return rows.join(F.broadcast(table), list(keys), how)
+    return _split_join(rows, table, list(keys), how)
 
 
 def _with_constants(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -42,7 +50,7 @@ def _with_constants(rows: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
-def _split_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+def _split_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Serve the most frequent keys by broadcast, and shuffle only the rows of the others."""
     frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
     hot_keys = F.broadcast(pin(frequent.select(*keys), HOT_KEYS, "hot keys"))
@@ -50,6 +58,6 @@ def _split_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame
 
     # Null counts as a key here, because a shuffle would send all null keys to one task.
     is_hot = [rows[key].eqNullSafe(hot_keys[key]) for key in keys]
-    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_table, keys, "left")
-    others = rows.join(hot_keys, is_hot, "left_anti").join(table, keys, "left")
+    hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_table, keys, how)
+    others = rows.join(hot_keys, is_hot, "left_anti").join(table, keys, how)
     return hot.unionByName(others)

@@ -7,8 +7,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldcast.core.execution import pin
 from foldcast.functions.months import MAX_MONTHS
-from foldcast.operators.execution import pin
 from foldcast.operators.time_folds import WARM_UP, TimeFolds, require_calendar_span
 
 

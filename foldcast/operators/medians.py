@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldcast.core.execution import cut_lineage
 from foldcast.functions.numeric import clamp
-from foldcast.operators.execution import cut_lineage
 from foldcast.operators.lookup import lookup
 
 # The most distinct values that one task holds for one group.

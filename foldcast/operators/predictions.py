@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.sources.schemas import ID
+from foldcast.core.tables import ID
 
 
 def prediction_column(model: str) -> str:

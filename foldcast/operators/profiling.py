@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.core.tables import local_table, with_origin
 from foldcast.functions.expressions import array_literal
 from foldcast.operators.cells import string_columns, to_cells
-from foldcast.sources.tables import local_table, with_origin
 
 _EDGES_SCHEMA = "bin int, lower_edge double, upper_edge double"
 

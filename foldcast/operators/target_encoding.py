@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcast.operators.execution import GroupSizes, concurrently, group_sizes, pin
+from foldcast.core.execution import GroupSizes, concurrently, group_sizes, pin
 from foldcast.operators.lookup import lookup
 from foldcast.operators.medians import exact_median_by
 from foldcast.operators.time_folds import TimeFolds

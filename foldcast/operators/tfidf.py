@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from foldcast.core.execution import collect_bounded, concurrently
+from foldcast.core.storage import replacing_writer
+from foldcast.core.tables import local_table, write_table
 from foldcast.functions.expressions import array_literal, let
-from foldcast.operators.execution import collect_bounded, concurrently
 from foldcast.operators.mllib import term_counter
-from foldcast.sources.storage import replacing_writer
-from foldcast.sources.tables import local_table, write_table
 
 DOCUMENT = "document"
 

@@ -9,9 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.core.execution import TooManyRowsError, collect_bounded
 from foldcast.functions.expressions import array_literal, quoted
 from foldcast.functions.months import MAX_MONTHS
-from foldcast.operators.execution import TooManyRowsError, collect_bounded
 
 WARM_UP = 0
 

@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.core.execution import concurrently
+from foldcast.core.storage import child, is_complete
+from foldcast.core.tables import ID, InputError, require_columns, write_table
 from foldcast.functions.expressions import formulas
 from foldcast.functions.months import is_month, month_index, month_of, year_of
-from foldcast.operators.execution import concurrently
 from foldcast.operators.market_level import MonthlyMeans
 from foldcast.operators.target_encoding import StatisticNames, TargetEncoder, TargetEncoding
 from foldcast.operators.time_folds import TimeFolds
-from foldcast.sources.schemas import FLATS, ID, KEYWORD_FLAGS
-from foldcast.sources.storage import child, is_complete
-from foldcast.sources.tables import InputError, require_columns, write_table
+from foldcast.sources.schemas import FLATS, KEYWORD_FLAGS
 
 PRICE = FLATS.label
 STREET = "street_id"

@@ -14,6 +14,8 @@ from types import MappingProxyType
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from foldcast.core.storage import child, is_complete, new_folder
+from foldcast.core.tables import ID, local_table, require_same_features, with_origin, write_table
 from foldcast.operators.blending import fit_blend
 from foldcast.operators.boosting import Budget
 from foldcast.operators.categories import CategoryIndex
@@ -33,16 +35,8 @@ from foldcast.plans.flats.ensemble import (
 from foldcast.plans.flats.features import MARKET_LEVEL, MONTH, PRICE, STREET, STREET_ENCODER
 from foldcast.plans.flats.forecast import FlatForecastJob
 from foldcast.sources.checkpoints import ForecastCheckpoints
+from foldcast.sources.inputs import read_table
 from foldcast.sources.reports import publish_report
-from foldcast.sources.schemas import ID
-from foldcast.sources.storage import child, is_complete, new_folder
-from foldcast.sources.tables import (
-    local_table,
-    read_table,
-    require_same_features,
-    with_origin,
-    write_table,
-)
 
 # The outside models whose predictions are stored, with their weights and their folds.
 STORED_WEIGHTS = MappingProxyType({"a": 0.5, "b": 0.3, "c": 0.2})

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.core.tables import ID
 from foldcast.functions.expressions import formulas
 from foldcast.functions.numeric import to_log_scale
 from foldcast.operators.cells import string_columns
 from foldcast.operators.imputation import NO_CATEGORY, FillRules, Imputer
 from foldcast.operators.outliers import CheapOutliers
 from foldcast.operators.splits import HoldoutSplit
-from foldcast.sources.schemas import HOUSES, ID
+from foldcast.sources.schemas import HOUSES
 
 PRICE = HOUSES.label
 LOG_PRICE = "log_price"

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.core.storage import child, new_folder
+from foldcast.core.tables import ID, with_origin
 from foldcast.functions.numeric import to_log_scale
 from foldcast.operators import imputation, profiling
 from foldcast.operators.boosting import Budget
@@ -25,9 +27,7 @@ from foldcast.plans.houses.forecast import (
     HouseForecastJob,
     write_learning_curve,
 )
-from foldcast.sources.schemas import ID
-from foldcast.sources.storage import child, new_folder
-from foldcast.sources.tables import read_table, with_origin
+from foldcast.sources.inputs import read_table
 
 HISTOGRAM_BINS = 100
 GRID_BINS = 50

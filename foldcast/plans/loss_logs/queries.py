@@ -3,21 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from foldcast.operators.early_stopping import stopping_points
-from foldcast.sources.tables import read_table
-
-FIT = ("run_id", "task")
-
-FLAT_PATIENCE = 200
-OTHER_PATIENCE = 150
-
-
-def fit_status(logs: DataFrame) -> DataFrame:
-    """Return each fit's ``best_iter``, ``best_loss`` and ``stop_iter``, by its task's patience."""
-    patience = F.when(F.col("task") == "flats", FLAT_PATIENCE).otherwise(OTHER_PATIENCE)
-    return stopping_points(logs, FIT, "valid_loss", patience)
+from foldcast.plans.loss_logs.status import FIT, fit_status
+from foldcast.sources.inputs import read_table
 
 
 def best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.core.tables import ID, require_columns
 from foldcast.functions.ngrams import char_ngrams, word_ngrams
 from foldcast.functions.text import marked_document, plain_document
 from foldcast.operators.tfidf import DOCUMENT, TermRules
-from foldcast.sources.schemas import ID, POSTS
-from foldcast.sources.tables import require_columns
+from foldcast.sources.schemas import POSTS
 
 TARGET = POSTS.label
 

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.core.execution import concurrently, pin, spread
+from foldcast.core.storage import child, new_folder
+from foldcast.core.tables import ID, with_origin
 from foldcast.functions import text
 from foldcast.functions.ngrams import term_frequencies
 from foldcast.operators import classification_metrics as metrics
-from foldcast.operators.execution import concurrently, pin, spread
 from foldcast.operators.frequent_terms import frequent_terms
 from foldcast.operators.lookup import lookup
 from foldcast.operators.predictions import attach_labels
@@ -28,9 +30,7 @@ from foldcast.plans.posts.features import (
     WORDS_ONLY,
 )
 from foldcast.sources.csv_files import write_csv_per_group
-from foldcast.sources.schemas import ID
-from foldcast.sources.storage import child, new_folder
-from foldcast.sources.tables import read_table, with_origin
+from foldcast.sources.inputs import read_table
 
 MAX_MODELS = 100_000
 

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.operators.execution import spread
+from foldcast.core.storage import child, new_folder
 from foldcast.sources import uploads
+from foldcast.sources.inputs import read_table
 from foldcast.sources.schemas import FLATS, HOUSES, POSTS, Dataset
-from foldcast.sources.storage import child, new_folder
-from foldcast.sources.tables import read_table
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,12 +16,12 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every file against its dataset's schema and count its records by outcome."""
-    return uploads.audit_files(spread(_uploads(spark, data_dir)))
+    return uploads.audit_files(_uploads(spark, data_dir))
 
 
 def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record that a load would quarantine, with the reason and the column at fault."""
-    return uploads.rejected(uploads.check_records(spread(_uploads(spark, data_dir))))
+    return uploads.rejected(uploads.check_records(_uploads(spark, data_dir)))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types from all its values, for files without a declared schema."""
-    return uploads.infer_column_types(spread(_uploads(spark, data_dir)))
+    return uploads.infer_column_types(_uploads(spark, data_dir))
 
 
 def _ingest(
@@ -40,7 +39,7 @@ def _ingest(
 ) -> DataFrame:
     folder = child(output_dir or new_folder(spark, "uploads"), dataset.name)
     table = uploads.UploadTable(spark, folder, dataset)
-    table.load_new(spread(_uploads(spark, data_dir)))
+    table.load_new(_uploads(spark, data_dir))
     return table.accepted()
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Without this, Spark keeps every checkpoint of a long-running application.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning a wide table does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,18 +1,24 @@
-"""The input of a job, from a catalog table, Parquet or CSV."""
+"""The input of a job, from a catalog table, Parquet or CSV, with NaN read as null."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcast.core.storage import child
+from foldcast.core.tables import nan_to_null
 from foldcast.sources.csv_files import read_csv
 from foldcast.sources.schemas import Dataset
-from foldcast.sources.tables import nan_to_null
 
 FORMATS = ("parquet", "csv", "table")
 
 _CSV_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 
 
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read ``<folder>/<name>.parquet``, which may be a file or a folder of files."""
+    return nan_to_null(spark.read.parquet(child(folder, f"{name}.parquet")))
+
+
 def read_input(
     spark: SparkSession, source: str, dataset: Dataset, input_format: str | None = None
 ) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from foldcast.core.tables import ID
 from foldcast.functions.expressions import quoted
 
-ID = "id"
-
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Return ``{name: SQL type}`` as a schema string."""

@@ -13,9 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.core.storage import SUCCESS_MARKER, child, matching_paths, replacing_writer
+from foldcast.core.tables import local_table
 from foldcast.operators.predictions import latest_per_key
-from foldcast.sources.storage import SUCCESS_MARKER, child, matching_paths, replacing_writer
-from foldcast.sources.tables import local_table
 
 DELIVERY = "delivery"
 

@@ -11,10 +11,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.core.execution import spread
+from foldcast.core.tables import ID
 from foldcast.functions import csv_text
 from foldcast.functions.expressions import array_literal, quoted
 from foldcast.functions.months import is_month
-from foldcast.sources.schemas import DATASETS, ID, Dataset, ddl
+from foldcast.operators.lookup import lookup
+from foldcast.sources.schemas import DATASETS, Dataset, ddl
 from foldcast.sources.stored_tables import AppendTable
 
 # What becomes of a record.
@@ -63,8 +66,10 @@ def _records(files: DataFrame) -> DataFrame:
     records = files.select(
         *kept, F.posexplode(csv_text.split_records("body")).alias("record_no", "record")
     )
+    # Records rather than files are spread, so that one large file does not keep a single task busy.
     # As the output of a generator, the fields are not split again wherever they are named.
-    return records.withColumn("fields", F.explode(F.array(csv_text.split_fields(F.col("record")))))
+    fields = F.explode(F.array(csv_text.split_fields(F.col("record"))))
+    return spread(records).withColumn("fields", fields)
 
 
 def check_records(uploads: DataFrame) -> DataFrame:
@@ -174,7 +179,7 @@ class UploadTable:
         """Load the dataset's files that are not in the table yet, so that a rerun adds nothing."""
         if self._table.deliveries():
             loaded = self._table.read().select("file_id").distinct()
-            uploads = uploads.join(loaded, "file_id", "left_anti")
+            uploads = lookup(uploads, loaded, ["file_id"], loaded.count(), "left_anti")
         self.load(uploads)
 
     def load(self, uploads: DataFrame, number: int | None = None) -> None:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.core.storage import child
+from foldcast.core.tables import ID
 from foldcast.operators.market_level import mean_before
 from foldcast.operators.regression_metrics import absolute_error
 from foldcast.plans.flats.features import (
@@ -17,8 +19,7 @@ from foldcast.plans.flats.features import (
     ScoringStatistics,
     with_month,
 )
-from foldcast.sources.schemas import BACKTESTS_SCHEMA, FLATS, ID, ddl
-from foldcast.sources.storage import child
+from foldcast.sources.schemas import BACKTESTS_SCHEMA, FLATS, ddl
 from foldcast.sources.stored_tables import DELIVERY, AppendTable, MergeTable
 from foldcast.streaming.job import StreamJob
 

@@ -14,8 +14,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from foldcast.sources.storage import child
-from foldcast.sources.tables import nan_to_null
+from foldcast.core.storage import child
+from foldcast.core.tables import nan_to_null
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 

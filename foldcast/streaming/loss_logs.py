@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.core.storage import child
 from foldcast.operators.lookup import lookup
-from foldcast.plans.loss_logs.queries import FIT, fit_status
+from foldcast.plans.loss_logs.status import FIT, fit_status
 from foldcast.sources.schemas import LOSS_LOGS_SCHEMA
-from foldcast.sources.storage import child
 from foldcast.sources.stored_tables import AppendTable, MergeTable
 from foldcast.streaming.job import StreamJob
 
@@ -35,8 +35,8 @@ class EarlyStoppingStream(StreamJob):
         touched = self._log.read([number]).select(*FIT).distinct()
         n_touched, first, last = touched.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
         nearby = self._log.read().where(F.col("run_id").between(first, last))
-        history = lookup(nearby, touched.withColumn("touched", F.lit(True)), FIT, n_touched)
-        self._status.merge(fit_status(history.where("touched")), number)
+        history = lookup(nearby, touched, FIT, n_touched, "left_semi")
+        self._status.merge(fit_status(history), number)
 
     def result(self) -> DataFrame:
         return self._status.read()

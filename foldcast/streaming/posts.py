@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcast.core.execution import spread
+from foldcast.core.storage import child
+from foldcast.core.tables import ID
 from foldcast.operators.classification_metrics import label_at
-from foldcast.operators.execution import spread
 from foldcast.operators.text_classifier import TextClassifier
 from foldcast.operators.tfidf import DOCUMENT, Vocabulary, count_terms, inverse_document_frequency
 from foldcast.plans.posts.classification import fit_classifier
 from foldcast.plans.posts.features import TARGET, WORDS, WORDS_AND_CHARACTERS
-from foldcast.sources.schemas import ID, POSTS, ddl
-from foldcast.sources.storage import child
+from foldcast.sources.schemas import POSTS, ddl
 from foldcast.sources.stored_tables import DELIVERY, AppendTable, MergeTable
 from foldcast.streaming.job import StreamJob
 

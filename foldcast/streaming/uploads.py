@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldcast.core.storage import child
 from foldcast.sources.schemas import UPLOADS_SCHEMA, Dataset
-from foldcast.sources.storage import child
 from foldcast.sources.uploads import UploadTable
 from foldcast.streaming.job import StreamJob
 

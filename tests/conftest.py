@@ -12,11 +12,8 @@ from pyspark.sql import SparkSession
 from foldcast.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
-# The tests run thousands of tiny jobs, for which a fast start matters more than peak speed.
-JVM_OPTIONS = (
-    "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m"
-    " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-)
+# A small young generation keeps the JVM from claiming memory that thousands of tiny jobs never need.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

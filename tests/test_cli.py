@@ -60,6 +60,12 @@ def test_a_stream_job_catches_up_and_ends(spark, small_dir, tmp_path):
     assert n_listings == len(read_records(small_dir, "flats_train"))
 
 
+def test_a_named_query_stores_its_result_beside_its_files(small_dir, tmp_path):
+    name = "flat_forecast_from_checkpoints"
+    assert main(["query", name, "--data", small_dir, "--output", str(tmp_path)]) == 0
+    assert len(pd.read_parquet(tmp_path / name)) == len(read_csv_folder(tmp_path / "forecast")) > 0
+
+
 def test_bad_input_gives_a_message_and_an_exit_status(small_dir, tmp_path, caplog):
     posts = str(Path(small_dir) / "posts_train.parquet")
     assert main(["flats", "--train", posts, "--score", posts, "--output", str(tmp_path)]) == 2

@@ -9,12 +9,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from foldcast.core.tables import InputError, local_table
 from foldcast.functions.months import parse_month_index
 from foldcast.operators.time_folds import TimeFolds
 from foldcast.plans.flats import features, queries
 from foldcast.plans.flats.features import MONTH, STREET_ENCODER, ScoringStatistics
+from foldcast.sources.inputs import read_table
 from foldcast.sources.schemas import ddl
-from foldcast.sources.tables import InputError, local_table, read_table
 from tests.helpers import assert_rows
 
 

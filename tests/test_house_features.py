@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from foldcast.core.tables import local_table
 from foldcast.operators.imputation import FillRules, Imputer, list_fills_with_own_medians
 from foldcast.operators.outliers import CheapOutliers
 from foldcast.operators.profiling import density_grid, histogram
 from foldcast.plans.houses import features, queries
-from foldcast.sources.tables import local_table, read_table
+from foldcast.sources.inputs import read_table
 from tests.helpers import assert_rows, rows_of
 
 

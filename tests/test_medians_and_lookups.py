@@ -8,14 +8,14 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from foldcast.core.execution import TooManyRowsError, collect_bounded, group_sizes, pin
+from foldcast.core.tables import local_table
 from foldcast.operators.categories import CategoryIndex
-from foldcast.operators.execution import TooManyRowsError, collect_bounded, group_sizes, pin
 from foldcast.operators.lookup import lookup
 from foldcast.operators.medians import exact_median_by, exact_median_of_repeats
 from foldcast.plans.flats.duckdb_sql import WITH_LISTINGS
 from foldcast.plans.flats.queries import approx_street_medians
 from foldcast.plans.houses.queries import approx_house_medians
-from foldcast.sources.tables import local_table
 from tests.helpers import assert_rows, physical_plan, read_records, rows_of, run_sql
 
 INFINITY = float("inf")
@@ -94,6 +94,9 @@ def test_lookup_keeps_every_row_once_under_either_plan(spark, n_keys):
     table = local_table(spark, [(k, k * 10) for k in range(n_keys)] + [(None, 0)], "key int, v int")
     expected = [(key, i, key * 10 if key in range(n_keys) else None) for i, key in enumerate(keys)]
     assert_rows(lookup(rows, table, ["key"], n_keys + 1), expected)
+    for how, matched in (("left_semi", True), ("left_anti", False)):
+        kept = [(key, i) for key, i, value in expected if (value is not None) == matched]
+        assert_rows(lookup(rows, table, ["key"], n_keys + 1, how), kept)
 
 
 @pytest.mark.usefixtures("cluster_sized_plans", "no_automatic_tuning")

@@ -4,25 +4,25 @@ from __future__ import annotations
 
 import re
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from foldcast.plans.catalog import named_queries
 from tests.helpers import assert_matches_sql, physical_plan
 
 
-def _cases() -> dict[str, tuple]:
-    cases = {}
-    for subject in ("flats", "houses", "posts", "loss_logs"):
-        queries = import_module(f"foldcast.plans.{subject}.queries")
-        statements = import_module(f"foldcast.plans.{subject}.duckdb_sql")
-        for name, query in vars(queries).items():
-            sql = getattr(statements, name.upper(), None)
-            if callable(query) and not name.startswith("_") and isinstance(sql, str):
-                cases[name] = (query, sql)
-    return cases
+def statement_beside(query):
+    """Return the SQL constant that is named after a query, if its package has one."""
+    module = query.__module__.replace(".queries", ".duckdb_sql")
+    return find_spec(module) and getattr(import_module(module), query.__name__.upper(), None)
 
 
-CASES = _cases()
+CASES = {
+    name: (query, sql)
+    for name, query in named_queries().items()
+    if (sql := statement_beside(query))
+}
 
 # The queries whose plan depends on how large groups and lookup tables are.
 SIZE_DEPENDENT = [

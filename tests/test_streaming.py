@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from foldcast.core.tables import local_table
 from foldcast.plans.flats import queries as flats
 from foldcast.plans.flats.duckdb_sql import WITH_LISTINGS
 from foldcast.plans.loss_logs.queries import best_iteration
@@ -17,8 +18,8 @@ from foldcast.plans.posts.classification import fit_classifier
 from foldcast.plans.posts.duckdb_sql import WITH_TERMS
 from foldcast.plans.posts.features import WORDS_AND_CHARACTERS
 from foldcast.plans.uploads.queries import csv_file_audit, flat_csv_ingest
+from foldcast.sources.inputs import read_table
 from foldcast.sources.schemas import FLATS, LOSS_LOGS_SCHEMA
-from foldcast.sources.tables import local_table, read_table
 from foldcast.streaming.flats import (
     ErrorMonitorStream,
     MarketLevelStream,
