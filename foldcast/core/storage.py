@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+# The names that Spark gives to data files, partition folders and its own bookkeeping.
+_SPARK_OUTPUT = re.compile(r"part-|\w+=|_temporary|\..*\.crc")
+
+# These hold whatever the cluster's defaults are.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def child(folder: str, *names: str) -> str:
     """Return a path below ``folder``, which may be a URI."""
@@ -40,11 +51,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(marker)
 
 
-def replacing_writer(rows: DataFrame) -> DataFrameWriter:
-    """Return a writer that replaces an earlier result and marks the new one when complete."""
-    return rows.write.mode("overwrite").options(
-        partitionOverwriteMode="static",
-        **{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"},
+def write_result(
+    rows: DataFrame,
+    folder: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options: str | bool,
+) -> None:
+    """Write ``rows`` in place of an earlier result, and mark the new one once it is complete.
+
+    A folder that holds anything other than an earlier result, whole or partial, is refused.
+    """
+    spark = rows.sparkSession
+    if not is_complete(spark, folder):
+        for path in matching_paths(spark, child(folder, "*")):
+            if not _SPARK_OUTPUT.match(posixpath.basename(path)):
+                raise FileExistsError(f"will not replace {folder}, because it holds {path}")
+    rows.write.save(
+        folder, file_format, "overwrite", list(partition_by) or None, **_WRITE_OPTIONS, **options
     )
 
 

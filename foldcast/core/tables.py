@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foldcast.core.storage import child, replacing_writer, scratch_folder
+from foldcast.core.storage import child, scratch_folder, write_result
 from foldcast.functions.expressions import quoted
 
 # The column that identifies a row, in every table.
@@ -56,7 +56,7 @@ def with_origin(train: DataFrame, score: DataFrame) -> DataFrame:
 
 def write_table(rows: DataFrame, folder: str) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier table, and return the stored table."""
-    replacing_writer(rows).parquet(folder)
+    write_result(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from foldcast.core.execution import collect_bounded, concurrently
-from foldcast.core.storage import replacing_writer
+from foldcast.core.storage import write_result
 from foldcast.core.tables import local_table, write_table
 from foldcast.functions.expressions import array_literal, let
 from foldcast.operators.mllib import term_counter
@@ -193,7 +193,7 @@ class Vectorizer:
         size = len(self.features)
         vector = f"struct(0Y AS type, {size} AS size, indices, weights AS values) AS features"
         vectors = self.transform(documents).selectExpr(*keep, vector)
-        replacing_writer(vectors).parquet(folder)
+        write_result(vectors, folder)
         features = StructField("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": size}})
         schema = StructType([*vectors.schema.fields[:-1], features])
         return documents.sparkSession.read.schema(schema).parquet(folder)

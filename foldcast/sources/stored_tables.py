@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcast.core.storage import SUCCESS_MARKER, child, matching_paths, replacing_writer
+from foldcast.core.storage import SUCCESS_MARKER, child, matching_paths, write_result
 from foldcast.core.tables import local_table
 from foldcast.operators.predictions import latest_per_key
 
@@ -47,7 +47,7 @@ class AppendTable:
             # A replayed micro-batch must still be consumed, or the stream's state falls behind.
             rows.write.format("noop").mode("append").save()
             return
-        replacing_writer(rows).partitionBy(self._partition_by).parquet(self._path(number))
+        write_result(rows, self._path(number), partition_by=self._partition_by)
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
         """Read the given deliveries, by default all complete ones."""

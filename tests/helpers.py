@@ -12,6 +12,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -71,11 +72,25 @@ def assert_rows(
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
+
+
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
-    """Assert that a result has the columns and rows that DuckDB finds for ``sql``."""
-    expected = run_sql(sql, folder)
-    assert actual.columns == expected.column_names
-    assert_rows(actual, rows_of(expected))
+    """Assert that a result has the columns, types and rows that DuckDB finds for ``sql``."""
+    found, wanted = _sorted(actual.toArrow()), _sorted(run_sql(sql, folder))
+    assert found.column_names == wanted.column_names
+    assert found.num_rows == wanted.num_rows
+    for name, values, expected in zip(found.column_names, found.columns, wanted.columns):
+        if pa.types.is_timestamp(expected.type):
+            expected = expected.cast(values.type)
+        assert values.type == expected.type, name
+        if pa.types.is_floating(values.type):
+            assert values.is_null() == expected.is_null(), name
+            np.testing.assert_allclose(values, expected, rtol=1e-9, atol=1e-9, err_msg=name)
+        else:
+            assert values == expected, name
 
 
 def read_csv_folder(folder: Path, delimiter: str = ",") -> list[dict[str, str]]:
