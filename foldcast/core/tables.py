@@ -54,15 +54,16 @@ def with_origin(train: DataFrame, score: DataFrame) -> DataFrame:
     )
 
 
-def write_table(rows: DataFrame, folder: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet in place of an earlier table, and return the stored table."""
-    write_result(rows, folder)
+    write_result(rows, folder, partition_by=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    return write_table(rows, child(scratch_folder(rows.sparkSession, purpose), "rows"))
+    folder = child(scratch_folder(rows.sparkSession, purpose), "rows")
+    return write_table(rows, folder, partition_by)
 
 
 def local_table(spark: SparkSession, records: Iterable[Sequence[object]], schema: str) -> DataFrame:
