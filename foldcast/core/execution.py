@@ -20,7 +20,6 @@ MAX_CONCURRENT_JOBS = 8
 SMALL_BYTES_PER_CORE = 32 * 1024 * 1024
 
 MIN_TRAINING_PARTITION_ROWS = 50_000
-MAX_TRAINING_PARTITION_ROWS = 1_000_000
 
 
 class TooManyRowsError(RuntimeError):
@@ -98,12 +97,12 @@ def concurrently(
         return [future.result() for future in futures]
 
 
-def training_partitions(spark: SparkSession, n_rows: int) -> int:
+def training_partitions(spark: SparkSession, n_rows: int, max_rows: int = 1_000_000) -> int:
     """Return how many partitions an iterative fit of ``n_rows`` should run on.
 
     A fit runs hundreds of short jobs. Partitions that are too small spend their time being
-    scheduled, and ones that are too large make a lost executor costly.
+    scheduled, and ones beyond ``max_rows`` are hard to cache and costly to lose.
     """
     cores = spark.sparkContext.defaultParallelism
     worthwhile = math.ceil(n_rows / MIN_TRAINING_PARTITION_ROWS)
-    return max(min(worthwhile, cores), math.ceil(n_rows / MAX_TRAINING_PARTITION_ROWS), 1)
+    return max(min(worthwhile, cores), math.ceil(n_rows / max_rows), 1)

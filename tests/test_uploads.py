@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from foldcast.core.tables import local_table
+from foldcast.functions.csv_text import split_fields, split_records
 from foldcast.plans.uploads import queries
 from foldcast.sources.schemas import DATASETS, FLATS, POSTS, UPLOADS_SCHEMA
 from foldcast.sources.uploads import UploadTable, uploads_from_files
-from tests.helpers import assert_rows, read_records
+from tests.helpers import assert_rows, read_records, rows_of
 
 MARKERS = {"", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null", "#N/A", "<NA>"}
 
@@ -148,6 +152,22 @@ def test_type_inference(spark, any_dir):
     assert_rows(queries.csv_type_inference(spark, any_dir), expected)
 
 
+def test_random_fields_survive_writing_and_splitting(spark):
+    rng = random.Random(11)
+
+    def field():
+        return "".join(rng.choices('a7 ,"\n\r\\é🔥', k=rng.randrange(5)))
+
+    files = [[[field() for _ in range(width)] for _ in range(6)] for width in [1, 2, 3, 4] * 50]
+    bodies = []
+    for records in files:
+        body, quoting = io.StringIO(), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        csv.writer(body, quoting=quoting).writerows(records)
+        bodies.append(rng.choice(["", "\ufeff"]) + body.getvalue())
+    split = F.transform(split_records("body"), split_fields)
+    assert rows_of(local_table(spark, zip(bodies), "body string").select(split)) == list(zip(files))
+
+
 def test_quarantine_keeps_rejected_records_and_a_rerun_adds_only_new_files(spark, tmp_path):
     # Made-up files, with records that are broken on purpose.
     first = (1, "flats", "a.csv", "id,list_date,area\n1,2012-2,54\n2,2012-2\n3,2012-2,big\n")
