@@ -17,6 +17,7 @@ from foldcast.operators.classification_metrics import METRICS
 from foldcast.plans.catalog import named_queries
 from foldcast.plans.flats import ensemble
 from foldcast.plans.flats.backtests import RECENT_FROM
+from foldcast.plans.flats.features import N_FOLDS
 from foldcast.plans.flats.forecast import FlatForecastJob
 from foldcast.plans.houses import forecast as houses
 from foldcast.plans.posts.classification import PostClassificationJob
@@ -66,7 +67,7 @@ def _budget(args: Arguments, full: Budget, quick: Budget) -> Budget:
 def _forecast_flats(spark: SparkSession, args: Arguments) -> None:
     """Forecast flat prices with three blended models."""
     budget = _budget(args, ensemble.FULL_BUDGET, ensemble.QUICK_BUDGET)
-    job = FlatForecastJob(args.output, budget, recent_from=args.recent_from)
+    job = FlatForecastJob(args.output, budget, n_folds=args.folds, recent_from=args.recent_from)
     job.run(*_inputs(spark, args, FLATS), resume=args.resume, fresh_start=args.fresh_start)
 
 
@@ -146,6 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     _add_budget_options(flats)
     flats.add_argument("--resume", action="store_true", help="reuse a complete set of checkpoints")
     flats.add_argument("--fresh-start", action="store_true", help="discard them, even if resuming")
+    flats.add_argument("--folds", type=int, default=N_FOLDS, help="the number of time folds")
     flats.add_argument("--recent-from", default=RECENT_FROM, help="first month of the recent error")
 
     house_parser = command("houses", _forecast_houses)

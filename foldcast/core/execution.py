@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
@@ -89,12 +90,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side and return their results in order.
+
+    If one fails, or the caller is interrupted, the jobs of the others are cancelled.
+    """
     if at_once == 1:
         return [action() for action in actions]
+    context, tag = spark.sparkContext, f"foldcast-{uuid.uuid4().hex}"
+
+    def tagged(action: Callable[[], Result]) -> Result:
+        context.addJobTag(tag)
+        return action()
+
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), a) for a in actions]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        finally:
+            while unfinished := [f for f in futures if not (f.done() or f.cancel())]:
+                context.cancelJobsWithTag(tag)
+                wait(unfinished, timeout=0.2)
+    return [future.result() for future in futures]
 
 
 def training_partitions(spark: SparkSession, n_rows: int, max_rows: int = 1_000_000) -> int:

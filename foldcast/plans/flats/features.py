@@ -98,17 +98,17 @@ def with_month(listings: DataFrame) -> DataFrame:
     return listings.withColumn(MONTH, month_index("list_date"))
 
 
-def with_folds(train: DataFrame) -> tuple[DataFrame, TimeFolds]:
+def with_folds(train: DataFrame, n_folds: int = N_FOLDS) -> tuple[DataFrame, TimeFolds]:
     """Add the month index and the time fold, and return the folds as well."""
     dated = with_month(train)
-    folds = TimeFolds.fit(dated, MONTH, N_FOLDS)
+    folds = TimeFolds.fit(dated, MONTH, n_folds)
     return folds.assign(dated, MONTH), folds
 
 
-def fit_market(train: DataFrame) -> tuple[MonthlyMeans, TimeFolds]:
+def fit_market(train: DataFrame, n_folds: int = N_FOLDS) -> tuple[MonthlyMeans, TimeFolds]:
     """Return the monthly mean prices and the time folds, which come from the same pass."""
     market = MonthlyMeans.fit(with_month(train), MONTH, PRICE)
-    return market, TimeFolds.over(market.months, N_FOLDS)
+    return market, TimeFolds.over(market.months, n_folds)
 
 
 def with_base_features(listings: DataFrame, first_month: int | None) -> DataFrame:
@@ -132,10 +132,10 @@ def with_street_prices(listings: DataFrame, streets: TargetEncoding) -> DataFram
     return _with_street_estimate(streets.transform(listings))
 
 
-def training_features(train: DataFrame) -> tuple[DataFrame, TimeFolds]:
+def training_features(train: DataFrame, n_folds: int = N_FOLDS) -> tuple[DataFrame, TimeFolds]:
     """Return ``id``, ``fold``, ``price`` and the features of each listing, and the folds."""
     require_columns(train, FLATS.columns, "the training listings")
-    market, folds = fit_market(train)
+    market, folds = fit_market(train, n_folds)
     rows = folds.assign(with_base_features(train, market.first_month), MONTH)
     rows = market.level_before_fold(with_past_street_prices(rows, folds), folds, MARKET_LEVEL)
     return rows.selectExpr(*NON_FEATURES, *FEATURE_COLUMNS), folds

@@ -29,7 +29,7 @@ from foldcast.plans.flats.ensemble import (
     MEMBERS,
     QUICK_BUDGET,
     Trainer,
-    prepare_both,
+    prepare_forecast,
     validate_ensemble,
 )
 from foldcast.plans.flats.features import MARKET_LEVEL, MONTH, PRICE, STREET, STREET_ENCODER
@@ -286,7 +286,8 @@ def _boost(
     """Train one member, report its errors, checkpoint it and return all its predictions."""
     output_dir = output_dir or new_folder(spark, "flats")
     checkpoints = ForecastCheckpoints(spark, child(output_dir, "checkpoints"))
-    trainer, scoring_table = prepare_both(_train(spark, data_dir), _score(spark, data_dir), budget)
+    train, score = _train(spark, data_dir), _score(spark, data_dir)
+    trainer, scoring_table = prepare_forecast(train, score, budget)
     member = trainer.fit(MEMBERS[name])
     checkpoints.save_predictions(name, trainer.score(member, scoring_table))
     validated = trainer.out_of_fold({name: member})

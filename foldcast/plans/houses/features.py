@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -104,10 +106,8 @@ DERIVED_FEATURES = {
 }
 
 # The columns without which the features above cannot be derived.
-REQUIRED_COLUMNS = (
-    ID,
-    *(name for name in HOUSES.columns if any(name in sql for sql in DERIVED_FEATURES.values())),
-)
+_NAMES_IN_FORMULAS = set(re.findall(r"\w+", " ".join(DERIVED_FEATURES.values())))
+REQUIRED_COLUMNS = (ID, *(name for name in HOUSES.columns if name in _NAMES_IN_FORMULAS))
 
 
 def feature_names(houses: DataFrame) -> list[str]:

@@ -20,8 +20,6 @@ pytestmark = pytest.mark.usefixtures("spark")
 def exported(small_dir, tmp_path, table):
     path = tmp_path / f"{table}.csv"
     rows = pd.read_parquet(Path(small_dir) / f"{table}.parquet")
-    if table == "flats_train":
-        rows = rows[rows.list_date.isin(["2011-10", "2011-11"])]
     rows.rename(columns={"list_date": "date", "sale_price": "SalePrice"}).to_csv(path, index=False)
     return str(path)
 
@@ -29,7 +27,7 @@ def exported(small_dir, tmp_path, table):
 @pytest.mark.parametrize(
     ("job", "options", "result", "label"),
     [
-        ("flats", ["--trees", "1"], "forecast", "price"),
+        ("flats", ["--trees", "1", "--folds", "1"], "forecast", "price"),
         ("houses", ["--quick", "--trees", "1"], "forecast", "sale_price"),
         ("posts", ["--words-only", "--metric", "precision"], "labels", "target"),
     ],

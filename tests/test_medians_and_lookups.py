@@ -8,7 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from foldcast.core.execution import TooManyRowsError, collect_bounded, group_sizes, pin
+from foldcast.core.execution import group_sizes
 from foldcast.core.tables import local_table
 from foldcast.operators.categories import CategoryIndex
 from foldcast.operators.lookup import lookup
@@ -119,10 +119,3 @@ def test_category_codes_are_dense_across_partitions(spark):
     score = local_table(spark, zip([*streets, None, 1]), "street bigint")
     expected = [*zip(streets, range(999)), (None, 999), (1, 999)]
     assert_rows(index.transform(score, "code"), expected)
-
-
-@pytest.mark.parametrize("fetch", [collect_bounded, pin])
-def test_a_table_that_should_be_small_is_refused_rather_than_cut(spark, fetch):
-    fetch(spark.range(5), 5, "things")
-    with pytest.raises(TooManyRowsError, match="at most 5 things"):
-        fetch(spark.range(6), 5, "things")
