@@ -122,4 +122,6 @@ def training_partitions(spark: SparkSession, n_rows: int, max_rows: int = 1_000_
     """
     cores = spark.sparkContext.defaultParallelism
     worthwhile = math.ceil(n_rows / MIN_TRAINING_PARTITION_ROWS)
-    return max(min(worthwhile, cores), math.ceil(n_rows / max_rows), 1)
+    # Merging one partition per core into slightly fewer would only make some twice as slow.
+    usable = cores if 2 * worthwhile > cores else worthwhile
+    return max(usable, math.ceil(n_rows / max_rows), 1)
