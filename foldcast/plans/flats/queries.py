@@ -65,7 +65,11 @@ def _weight_columns(weights: Mapping[str, float]) -> str:
 
 
 def flat_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive date parts, ratios, a keyword count and missing flags for all listings."""
+    """Return the features that need no price, for training and scoring listings alike.
+
+    Both tables count months from the first training month, so that the feature means the same in
+    each.
+    """
     train = _train(spark, data_dir)
     first_month = features.with_month(train).agg(F.min(MONTH)).first()[0]
     listings = features.with_base_features(with_origin(train, _score(spark, data_dir)), first_month)
@@ -73,7 +77,11 @@ def flat_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the observed months into a warm-up and validation folds, with size and mean price."""
+    """Show how the training history is cut for validation, one row per observed month.
+
+    The number of listings and their mean price reveal thin months and trends before any model is
+    trained.
+    """
     market, folds = features.fit_market(_train(spark, data_dir))
     return market.table.select(
         MONTH,
@@ -85,13 +93,19 @@ def flat_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_fold_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List which listings each fold trains on and which it validates on."""
+    """Spell out the folds as one row per fold and listing, for training a model elsewhere.
+
+    A listing is ``valid`` in its own fold and ``train`` in every later one.
+    """
     listings, folds = features.with_folds(_train(spark, data_dir))
     return folds.membership(listings, ID)
 
 
 def flat_market_level_past(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each training listing the market's price level from earlier months only."""
+    """Return how expensive the market was before each training listing's fold began.
+
+    It lets a model follow price trends without seeing the prices that it is tested on.
+    """
     train = _train(spark, data_dir)
     market, folds = features.fit_market(train)
     listings = folds.assign(features.with_month(train), MONTH)
@@ -101,19 +115,29 @@ def flat_market_level_past(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_market_level_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each scoring listing the market's price level as known before its month."""
+    """Return how expensive the market was before each scoring listing's month.
+
+    ``months_used`` tells how much history lies behind the level. With none, the level is the mean
+    of all training prices.
+    """
     market, _ = features.fit_market(_train(spark, data_dir))
     listings = features.with_month(_score(spark, data_dir))
     return market.level_as_of(listings, MARKET_LEVEL).select(ID, MONTH, "months_used", MARKET_LEVEL)
 
 
 def flat_street_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise prices per street: mean, exact median, mean per square metre and count."""
+    """Return what each street costs over the whole training table.
+
+    A street whose listings have no price is kept, with a count of 0.
+    """
     return STREET_ENCODER.by_key(_train(spark, data_dir))
 
 
 def approx_street_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each street's median price before each fold, in one pass and bounded memory."""
+    """Return, per fold and street, a price within 1% in rank of its earlier median.
+
+    A sketch replaces the extra passes that an exact median needs for a very large street.
+    """
     listings, folds = features.with_folds(_train(spark, data_dir))
     return (
         folds.training_rows(listings.select("fold", STREET, PRICE).dropna())
@@ -127,7 +151,10 @@ def approx_street_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_fold_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each fold's market-wide fallbacks, and how many of its listings depend on them."""
+    """Return the statistics that stand in for an unknown street, one row per fold.
+
+    Many ``unseen_listings`` mean that the street features say little in that fold.
+    """
     listings, folds = features.with_folds(_train(spark, data_dir))
     return STREET_ENCODER.fold_fallbacks(listings, folds).selectExpr(
         "fold",
@@ -141,20 +168,29 @@ def flat_fold_fallbacks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flat_street_encoding_oof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each training listing's street by its prices in earlier folds."""
+    """Return the five street features of every training listing.
+
+    They come from earlier folds only, so validation sees a street as a real forecast would.
+    """
     encoded = features.with_past_street_prices(*features.with_folds(_train(spark, data_dir)))
     return encoded.select(ID, "fold", *features.STREET_FEATURES)
 
 
 def flat_street_encoding_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode each scoring listing's street by its prices in the whole training table."""
+    """Return the five street features of every scoring listing.
+
+    All training prices may be used here. A new or missing street gets those of the whole market.
+    """
     streets = STREET_ENCODER.fit(_train(spark, data_dir))
     encoded = features.with_street_prices(_score(spark, data_dir), streets)
     return encoded.select(ID, *features.STREET_FEATURES)
 
 
 def flat_street_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the streets dense codes that agree between training and scoring listings."""
+    """Number the training streets from 0, for learners that want dense category codes.
+
+    Returns one row per listing of either table. New and missing streets share the next free code.
+    """
     train, score = (read(spark, data_dir).select(ID, STREET) for read in (_train, _score))
     coded = CategoryIndex.fit(train, STREET).transform(with_origin(train, score), "street_code")
     return coded.select("origin", ID, STREET, "street_code")
@@ -163,7 +199,10 @@ def flat_street_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_training_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and store the training table: id, fold, price and the 40 features."""
+    """Store and return what the flat models learn from: id, fold, price and 40 features.
+
+    The table goes to ``<output_dir>/training_features``. No listing is dropped, whatever it lacks.
+    """
     table, _ = features.training_features(_train(spark, data_dir))
     return write_table(table, child(output_dir or new_folder(spark, "flats"), "training_features"))
 
@@ -171,9 +210,10 @@ def flat_training_features(
 def flat_scoring_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build and store the same 40 features for the listings that have no price.
+    """Store and return the 40 features of the listings whose price is to be forecast.
 
-    They must match those of the training table in ``output_dir``, if one was stored there.
+    The table goes to ``<output_dir>/scoring_features``. If a training table lies beside it, their
+    features must match in name and order.
     """
     output_dir = output_dir or new_folder(spark, "flats")
     statistics = features.ScoringStatistics.fit(_train(spark, data_dir))
@@ -186,7 +226,11 @@ def flat_scoring_features(
 
 
 def flat_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backtest three simple price rules per fold, to show the error that a model must beat."""
+    """Return the error of three rules of thumb in each fold, as the bar for a model.
+
+    The rules predict the earlier median price, the street's mean price, and the street's price per
+    square metre times the area.
+    """
     listings, folds = features.with_folds(_train(spark, data_dir))
     encoded = features.with_past_street_prices(listings, folds).where(f"fold > {WARM_UP}")
     rules = {
@@ -203,13 +247,17 @@ def flat_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_predictions_aligned(
     spark: SparkSession, data_dir: str, weights: Mapping[str, float] = STORED_WEIGHTS
 ) -> DataFrame:
-    """Put the models' backtest predictions and their blend beside each validated price."""
+    """Return the listings on which the outside models can be compared fairly.
+
+    Those are the priced listings after the warm-up that every model has predicted. Each row holds
+    all predictions and their weighted sum.
+    """
     predictions = read_table(spark, data_dir, "flat_backtests")
     return backtests.align_backtests(predictions, _train(spark, data_dir), weights)
 
 
 def flat_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the weights that minimise the blend's mean absolute error on validated listings."""
+    """Return the best mix of the outside models, and its mean absolute error, as one row."""
     columns = [prediction_column(model) for model in STORED_WEIGHTS]
     blend = fit_blend(flat_predictions_aligned(spark, data_dir), PRICE, columns)
     schema = f"n_rows bigint, {_weight_columns(STORED_WEIGHTS)}, mae double"
@@ -219,7 +267,10 @@ def flat_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def flat_mae_report(
     spark: SparkSession, data_dir: str, weights: Mapping[str, float] = STORED_WEIGHTS
 ) -> DataFrame:
-    """Report the mean absolute error of each model and the blend, per fold and pooled."""
+    """Return the mean absolute error of each outside model and of their blend.
+
+    There is a row per fold, to show whether errors drift over time, and one for all folds pooled.
+    """
     aligned = flat_predictions_aligned(spark, data_dir, weights)
     return mae_report(aligned, PRICE, backtests.with_blend_column(weights))
 
@@ -230,7 +281,7 @@ def flat_recent_mae(
     weights: Mapping[str, float] = STORED_WEIGHTS,
     cutoff: str = RECENT_FROM,
 ) -> DataFrame:
-    """Report the mean absolute error of each model and the blend from month ``cutoff`` on."""
+    """Return the models' and the blend's error from month ``cutoff`` on, a guide to the future."""
     return backtests.recent_mae(flat_predictions_aligned(spark, data_dir, weights), weights, cutoff)
 
 
@@ -240,7 +291,7 @@ def blend_metrics_checkpoint(
     output_dir: str | None = None,
     weights: Mapping[str, float] = STORED_WEIGHTS,
 ) -> DataFrame:
-    """Score a blend, save its weights and errors, and return them as a later run loads them."""
+    """Store a blend's weights and errors for a later run, and return what that run reads."""
     aligned = flat_predictions_aligned(spark, data_dir, weights)
     folder = child(output_dir or new_folder(spark, "flats"), "checkpoints")
     checkpoints = ForecastCheckpoints(spark, folder)
@@ -251,12 +302,18 @@ def blend_metrics_checkpoint(
 
 
 def flat_fold_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average each model's latest fold predictions into one prediction per listing."""
+    """Reduce the saved fold predictions to one per listing and model.
+
+    Only the newest save of a fold counts. ``n_folds`` tells how many folds had a value.
+    """
     return average_folds(_saves(spark, data_dir))
 
 
 def checkpoint_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the saved predictions that are missing, and so must be computed again."""
+    """Return the work that is left before a forecast can be finished from saved predictions.
+
+    There is one row per listing and model that lacks any fold, with the numbers of those folds.
+    """
     grid = FoldGrid(_saves(spark, data_dir), list(STORED_WEIGHTS), STORED_FOLDS)
     return grid.gaps().selectExpr(
         ID,
@@ -272,7 +329,10 @@ def flat_forecast_from_checkpoints(
     output_dir: str | None = None,
     weights: Mapping[str, float] = STORED_WEIGHTS,
 ) -> DataFrame:
-    """Finish a forecast without training: average saved folds, blend, clamp and write."""
+    """Publish prices from saved fold predictions alone, for the listings that have all.
+
+    Those with a gap are stored apart, so that no price rests on only some of the models.
+    """
     output_dir = output_dir or new_folder(spark, "flats")
     return backtests.forecast_from_saves(_saves(spark, data_dir), weights, STORED_FOLDS, output_dir)
 
@@ -300,28 +360,36 @@ def _boost(
 def flat_boost_full(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
-    """Predict out of fold and for scoring with trees of depth 7 on all rows and features."""
+    """Train member ``full`` alone: trees of depth 7 that see every row and feature.
+
+    Returns its out-of-fold prediction for each validated listing, and the mean over its fold models
+    for each scoring listing.
+    """
     return _boost(spark, data_dir, output_dir, budget, "full")
 
 
 def flat_boost_deep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
-    """Predict out of fold and for scoring with trees of depth 8 on sampled rows and features."""
+    """Like :func:`flat_boost_full`, with trees of depth 8 on 60% of rows and features."""
     return _boost(spark, data_dir, output_dir, budget, "deep")
 
 
 def flat_boost_sampled(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
-    """Predict out of fold and for scoring with trees of depth 7 on sampled rows and features."""
+    """Like :func:`flat_boost_full`, with trees of depth 7 on 60% of rows and features."""
     return _boost(spark, data_dir, output_dir, budget, "sampled")
 
 
 def flat_ensemble_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
-    """Cross-validate the three models in time order, fit their blend, save and report it."""
+    """Tell how good the flat forecast will be, without scoring any listing.
+
+    Trains all members over the time folds and returns a row for each and for their best blend,
+    whose weights and errors are saved.
+    """
     output_dir = output_dir or new_folder(spark, "flats")
     trainer = Trainer.prepare(_train(spark, data_dir), budget)
     out_of_fold = trainer.out_of_fold(trainer.fit_members(MEMBERS))
@@ -333,7 +401,7 @@ def flat_ensemble_validation(
 def flat_price_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
-    """Forecast flat prices from a fresh start to the result file."""
+    """Run the whole flat job afresh, and return each member's prediction and the price."""
     job = FlatForecastJob(output_dir or new_folder(spark, "flats"), budget)
     return job.run(_train(spark, data_dir), _score(spark, data_dir), fresh_start=True).prices
 

@@ -51,25 +51,34 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the distribution of log sale prices in equal-width bins."""
+    """Count the sales per bin of log price, to check that the log scale suits a squared loss."""
     bins = profiling.histogram(_train(spark, data_dir), to_log_scale(F.col(PRICE)), HISTOGRAM_BINS)
     return bins.withColumnRenamed("n_rows", "houses")
 
 
 def house_area_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show living area against sale price as counts on a grid, where outliers stand out."""
+    """Count the sales per cell of living area and price.
+
+    It stands in for a scatter plot, and stays small enough to draw however many houses there are.
+    """
     grid = profiling.density_grid(_train(spark, data_dir), LIVING_AREA, PRICE, GRID_BINS)
     return grid.toDF("area_bin", "price_bin", "houses")
 
 
 def house_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell categorical from numeric features, and count their gaps and distinct values."""
+    """Describe every feature in both tables, to help decide how to fill and encode it.
+
+    A column with gaps or values in only one of the tables shows up here.
+    """
     train = _train(spark, data_dir)
     return profiling.column_profile(train, _score(spark, data_dir), features.feature_names(train))
 
 
 def house_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List very large houses that sold for less than half the usual price per square foot."""
+    """Return the sales that training leaves out: huge houses at a fraction of the usual price.
+
+    A model would bend towards them at the expense of all other large houses.
+    """
     train = _train(spark, data_dir)
     return features.outlier_report(train, features.find_outliers(train))
 
@@ -78,18 +87,27 @@ def house_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the outliers and put the label on a log scale."""
+    """Return the label of every house that is not an outlier.
+
+    On the log scale, an error of 10% weighs the same for a cheap house as for a dear one.
+    """
     return _labelled(spark, data_dir).select(ID, PRICE, LOG_PRICE)
 
 
 def house_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the labelled houses 80 to 20, with exact sizes and the same result on every run."""
+    """Tell for each house with a label whether it is trained on or held out.
+
+    Exactly a fifth, rounded up, is held out, and reruns choose the same houses.
+    """
     houses, holdout = features.split_labelled(_labelled(spark, data_dir))
     return houses.select(ID, "split", F.lit(holdout.n_valid).cast("bigint").alias("n_valid"))
 
 
 def house_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive 13 totals, ages, presence flags, ratios and interactions from the raw values."""
+    """Return the 13 combinations of columns that trees are slow to find by themselves.
+
+    They are computed from the raw values here, so gaps show through.
+    """
     houses = features.with_derived_features(_train(spark, data_dir))
     return houses.selectExpr(ID, *features.DERIVED_FEATURES)
 
@@ -105,7 +123,11 @@ def house_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build one code table for all categorical features, with a code for unseen values."""
+    """Return a code for every value of every categorical feature, with its row counts.
+
+    Codes depend on the training houses only. Values that are new in scoring share one code per
+    feature.
+    """
     train = _train(spark, data_dir)
     columns = features.categorical_features(train)
     return category_code_table(train, _score(spark, data_dir), columns, imputation.NO_CATEGORY)
@@ -115,14 +137,22 @@ def house_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_fill_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the gaps that mean a house has no such thing, in the columns that the table has."""
+    """Return the columns whose gaps need no statistics, filled with their constants.
+
+    A missing garage area means that there is no garage, so it becomes 0 and not a median. Columns
+    that the table lacks are skipped.
+    """
     train = _train(spark, data_dir)
     present = [name for name in FILL_RULES.constants if name in train.columns]
     return imputation.fill_constants(train.selectExpr(ID, *present), FILL_RULES.constants)
 
 
 def house_fill_frontage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill lot frontage with the neighborhood's training median, else with the overall one."""
+    """Return a lot frontage for every house of both tables, and where it came from.
+
+    Lots in one neighborhood resemble each other, so its training median is tried before the overall
+    one.
+    """
     train = _train(spark, data_dir)
     overall = imputation.column_medians(train, ["lot_frontage"])["lot_frontage"]
     medians = GroupMedians.fit(train, "lot_frontage", "neighborhood")
@@ -140,19 +170,29 @@ def house_fill_frontage(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_fill_statistics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and save the fill value of every feature, and return the values as loaded again."""
+    """Store an imputer under ``<output_dir>/imputer`` and list what it holds.
+
+    There is one row per feature, with its rule and value as a later run will load them.
+    """
     folder = child(output_dir or new_folder(spark, "houses"), "imputer")
     features.fit_imputer(_train(spark, data_dir)).save(spark, folder)
     return Imputer.load(spark, folder, FILL_RULES).to_table(spark)
 
 
 def house_fill_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill every gap in the scoring houses by rules and statistics of the training houses."""
+    """Return the scoring houses without a single gap.
+
+    All values come from the training houses, so a house is filled alike in any batch.
+    """
     return features.fit_imputer(_train(spark, data_dir)).transform(_score(spark, data_dir))
 
 
 def house_fill_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the fills of scoring numbers without a rule, using their own median if need be."""
+    """List each gap in the scoring numbers that have no rule, with the median that fills it.
+
+    A column without gaps in training takes the scoring table's own median. This is the one way in
+    which it differs from :func:`house_fill_scoring`.
+    """
     train = _train(spark, data_dir)
     ruled = {*FILL_RULES.constants, *FILL_RULES.group_medians}
     columns = [name for name in features.numeric_features(train) if name not in ruled]
@@ -160,14 +200,20 @@ def house_fill_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_fill_simple(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill both tables by column type alone, as the plain alternative to the rules."""
+    """Return both tables with ``'None'`` or the training median in every gap.
+
+    It knows no rules, and so shows how much the rules are worth.
+    """
     train = _train(spark, data_dir).drop(PRICE)
     imputer = features.fit_imputer(train, FillRules())
     return imputer.transform(with_origin(train, _score(spark, data_dir)))
 
 
 def approx_house_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the fill medians of all numeric features in one pass and bounded memory."""
+    """Return, per numeric feature, a value within 0.1% in rank of its median.
+
+    A sketch finds it in one pass, however many different values a column has.
+    """
     train = _train(spark, data_dir)
     columns = features.numeric_features(train)
     return imputation.approximate_column_medians(train, columns, MEDIAN_RANK_ERROR)
@@ -177,7 +223,10 @@ def approx_house_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def house_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the backtested models by root mean squared error, in price units and in logs."""
+    """Return the RMSE and RMSLE of each outside model over the houses it has predicted.
+
+    The first is ruled by expensive houses, while the second measures relative error.
+    """
     predictions = read_table(spark, data_dir, "house_backtests")
     pairs = attach_labels(predictions, _train(spark, data_dir), PRICE)
     return squared_error_report(pairs, PRICE, "pred", ["model"])
@@ -186,7 +235,10 @@ def house_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def house_boost_holdout(
     spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
-    """Train on log prices, stop early on a holdout, and return every prediction and the errors."""
+    """Train the house model on the train split and return its prediction for both splits.
+
+    Every row also carries the best iteration and the errors on the held-out houses.
+    """
     holdout = HoldoutModel.train(_train(spark, data_dir), budget)
     return lookup(holdout.predictions(), holdout.errors(), keys=[], table_rows=1)
 
@@ -194,7 +246,10 @@ def house_boost_holdout(
 def house_learning_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
-    """Record and write the training and validation error after every tree."""
+    """Return the error on both splits after each tree, to see when the model starts to overfit.
+
+    The two curves are also written to ``<output_dir>/curves``.
+    """
     curve = HoldoutModel.train(_train(spark, data_dir), budget).learning_curve()
     write_learning_curve(curve, output_dir or new_folder(spark, "houses"))
     return curve
@@ -203,6 +258,6 @@ def house_learning_curve(
 def house_price_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
-    """Forecast house prices from input to result file."""
+    """Run the whole house job and return a sale price for every scoring house."""
     job = HouseForecastJob(output_dir or new_folder(spark, "houses"), budget)
     return job.run(_train(spark, data_dir), _score(spark, data_dir))

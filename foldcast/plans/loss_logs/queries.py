@@ -9,7 +9,10 @@ from foldcast.sources.inputs import read_table
 
 
 def best_iteration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where early stopping ends each fit, and how many trees a refit should have."""
+    """Replay early stopping on every logged fit, to learn how many trees a refit needs.
+
+    ``stop_iter`` is null for a fit whose log ends before its patience does.
+    """
     return fit_status(read_table(spark, data_dir, "loss_logs")).selectExpr(
         *FIT, "best_iter", "best_loss", "best_iter + 1 AS n_trees", "stop_iter"
     )

@@ -57,18 +57,25 @@ def _documents(posts: DataFrame) -> DataFrame:
 
 
 def post_clean_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean posts the plain way: delete short links and symbols, and put the keyword in front."""
+    """Return each training post as the words-only baseline cleans it.
+
+    Short links and symbols vanish without a trace, and the keyword stays as it was written.
+    """
     posts = spread(_train(spark, data_dir))
     return posts.select(ID, text.plain_document("keyword", "text").alias(DOCUMENT))
 
 
 def post_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalise texts, turning links, mentions, hashtags and emphasis into marker words."""
+    """Return each training post's text as plain lower-case words.
+
+    Links, mentions, hashtags, ``!`` and ``?`` leave a marker word, because their presence says
+    something even where their content does not.
+    """
     return spread(_train(spark, data_dir)).select(ID, text.marked_text("text").alias("clean_text"))
 
 
 def post_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each post's document: its marked keyword tokens, then its normalised text."""
+    """Return the string that the classifier sees, for the posts of both tables."""
     return spread(with_origin(_train(spark, data_dir), _score(spark, data_dir))).select(
         "origin",
         ID,
@@ -82,29 +89,35 @@ def post_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_word_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the single words and word pairs in each post."""
+    """Return how often each word and word pair occurs in each training post, unpruned."""
     counted = F.inline(term_frequencies(WORDS.analyzer(DOCUMENT)))
     terms = _documents(_train(spark, data_dir)).select(ID, counted)
     return terms.selectExpr(ID, "term", "if(contains(term, ' '), 2, 1) AS n_words", "tf")
 
 
 def post_char_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count all runs of three to five characters inside words, across the training posts."""
+    """Return every run of 3 to 5 characters in the training posts, with its frequencies.
+
+    Such runs let misspelt and inflected words share evidence.
+    """
     return count_terms(_documents(_train(spark, data_dir)), CHARACTERS.analyzer(DOCUMENT))
 
 
 def post_word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the most frequent words and word pairs, and give each an index and an idf."""
+    """Return the words and word pairs that become features, with their index and idf."""
     return Vocabulary.fit(_documents(_train(spark, data_dir)), WORDS).to_table(spark)
 
 
 def post_char_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the most frequent character runs, and give each an index and an idf."""
+    """Return the character runs that become features, with their index and idf."""
     return Vocabulary.fit(_documents(_train(spark, data_dir)), CHARACTERS).to_table(spark)
 
 
 def approx_word_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most frequent words and word pairs without counting the long tail."""
+    """Choose the word vocabulary with a sketch, for corpora with too many distinct terms.
+
+    It can only miss terms that make up less than a millionth of all occurrences.
+    """
     chosen = frequent_terms(_documents(_train(spark, data_dir)), WORDS)
     return chosen.selectExpr("term", "total AS approx_total")
 
@@ -115,19 +128,23 @@ def _tfidf(spark: SparkSession, data_dir: str, rules: TermRules) -> DataFrame:
 
 
 def post_word_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight each training post's words and word pairs by dampened, normalised TF-IDF."""
+    """Return the word features of the training posts, one row per post and kept term."""
     return _tfidf(spark, data_dir, WORDS)
 
 
 def post_char_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight each training post's character runs by dampened, normalised TF-IDF."""
+    """Return the character features of the training posts, one row per post and kept term."""
     return _tfidf(spark, data_dir, CHARACTERS)
 
 
 def post_feature_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store both vocabularies and a sparse vector per post, and list the scoring posts' entries."""
+    """Export the features of all posts, for training a model elsewhere.
+
+    Writes ``vocabularies`` and MLlib ``vectors`` under ``output_dir``, and returns the non-zero
+    entries of the scoring posts' vectors.
+    """
     output_dir = output_dir or new_folder(spark, "posts")
     train = classification.training_documents(_train(spark, data_dir), WORDS_AND_CHARACTERS)
     score = _documents(_score(spark, data_dir))
@@ -148,26 +165,37 @@ def post_feature_matrix(
 
 
 def post_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the labelled posts 80 to 20 within each class, with the same result on every run."""
+    """Tell for each labelled post whether it is trained on or held out.
+
+    A fifth of each class is held out, and reruns choose the same posts.
+    """
     return classification.with_stratified_split(_train(spark, data_dir).select(ID, TARGET))
 
 
 def post_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight the labelled posts so that each class carries the same total weight."""
+    """Return each post's weight in training, which keeps the larger class from dominating."""
     train = _train(spark, data_dir)
     weight = balanced_weight(TARGET, class_counts(train, TARGET))
     return train.select(ID, TARGET, weight.alias("weight"))
 
 
 def post_logistic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the class-balanced logistic regression and return its coefficients."""
+    """Train the classifier on all labelled posts and return what it has learned.
+
+    There is a row per term, positive where the term speaks for an emergency, and one for the
+    intercept.
+    """
     return classification.fit_classifier(_train(spark, data_dir)).to_table(spark)
 
 
 def post_holdout_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate the classifier on a stratified holdout and tune its threshold there for F1."""
+    """Train on the train split, tune the threshold on the rest, and label both splits with it.
+
+    Only the held-out rows tell how the classifier will do on new posts. Their scores go to
+    ``<output_dir>/reports``.
+    """
     job = PostClassificationJob(output_dir or new_folder(spark, "posts"))
     validation = job.validate(_train(spark, data_dir))
     return validation.classifier.predict(validation.documents).select(
@@ -194,7 +222,7 @@ def _classify(spark: SparkSession, data_dir: str, job: PostClassificationJob) ->
 def post_alert_classification(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Label posts as emergency reports or not, from input to result file."""
+    """Run the whole post job and return each scoring post's probability and label."""
     job = PostClassificationJob(output_dir or new_folder(spark, "posts"))
     return _classify(spark, data_dir, job).drop("holdout_f1")
 
@@ -202,7 +230,10 @@ def post_alert_classification(
 def post_word_only_classification(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Label posts with plain cleaning and words only, the baseline for character features."""
+    """Run the post job with plain cleaning and without character features.
+
+    Its ``holdout_f1`` shows what the costlier features add.
+    """
     job = PostClassificationJob(output_dir or new_folder(spark, "posts"), WORDS_ONLY)
     return _classify(spark, data_dir, job)
 
@@ -220,30 +251,33 @@ def _tuned_for_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each classifier's confusion counts, precision, recall and F1 at 90 thresholds."""
+    """Show how each outside classifier trades precision for recall, from 10% to 99%."""
     return metrics.threshold_sweep(_confusion(spark, data_dir))
 
 
 def post_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each classifier's best threshold for F1, for recall and for precision."""
+    """Return, per outside classifier and metric, the threshold at which that metric peaks."""
     best = metrics.best_thresholds(_confusion(spark, data_dir), metrics.METRICS, _BY_MODEL)
     return best.drop(*metrics.COUNTS)
 
 
 def post_binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each classifier's accuracy, precision, recall and F1 at its tuned threshold."""
+    """Return one row of scores per outside classifier, at the threshold that is best for F1."""
     return metrics.binary_metrics(_tuned_for_f1(spark, data_dir), _BY_MODEL)
 
 
 def post_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each classifier's scores per class, with their plain and weighted means."""
+    """Score each outside classifier by class, so that a weak class cannot hide in the average."""
     return metrics.class_report(_tuned_for_f1(spark, data_dir), _BY_MODEL)
 
 
 def post_label_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each classifier's labels at its tuned threshold, and return them as read back."""
+    """Publish labels from stored probabilities, one CSV result per outside classifier.
+
+    Posts need no known label to be included. The rows are returned as the files hold them.
+    """
     tuned = _tuned_for_f1(spark, data_dir)
     thresholds = pin(tuned.select("model", "threshold"), MAX_MODELS, "models")
     probabilities = _backtests(spark, data_dir).dropna(subset="probability").distinct()

@@ -15,7 +15,7 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every file against its dataset's schema and count its records by outcome."""
+    """Tell per file how many records a load would accept and reject, without loading any."""
     return uploads.audit_files(_uploads(spark, data_dir))
 
 
@@ -25,12 +25,18 @@ def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which files have a label, and which lack, add or reorder columns."""
+    """Tell per file whether it has a label, and whether it lacks, adds or reorders columns.
+
+    A load would fill an absent column with nulls, so this is where a renamed one is noticed.
+    """
     return uploads.check_headers(_uploads(spark, data_dir))
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each file's column types from all its values, for files without a declared schema."""
+    """Suggest a type for every column of every file, as a start for declaring a schema.
+
+    All values are looked at, so one stray word turns a column into a string.
+    """
     return uploads.infer_column_types(_uploads(spark, data_dir))
 
 
@@ -44,17 +50,20 @@ def _ingest(
 
 
 def flat_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the listing files into a typed table and quarantine their bad records."""
+    """Load new listing files under ``<output_dir>/flats`` and return all accepted rows.
+
+    Rejected records go to the table's quarantine. Files that it holds already are skipped.
+    """
     return _ingest(spark, data_dir, output_dir, FLATS)
 
 
 def house_csv_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the house files into a typed table and quarantine their bad records."""
+    """Like :func:`flat_csv_ingest`, for the house files. Gaps are left unfilled."""
     return _ingest(spark, data_dir, output_dir, HOUSES)
 
 
 def post_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the post files, whose texts may span lines, and quarantine their bad records."""
+    """Like :func:`flat_csv_ingest`, for the post files. Texts keep every character."""
     return _ingest(spark, data_dir, output_dir, POSTS)

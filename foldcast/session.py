@@ -11,6 +11,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Without this, Spark keeps every checkpoint of a long-running application.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The state of a stream grows with its keys, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python call site of every column costs more than planning a wide table does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

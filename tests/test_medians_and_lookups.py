@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldcast.core.execution import group_sizes
-from foldcast.core.tables import local_table
+from foldcast.core.tables import local_table, write_table
 from foldcast.operators.categories import CategoryIndex
 from foldcast.operators.lookup import lookup
 from foldcast.operators.medians import exact_median_by, exact_median_of_repeats
@@ -112,9 +112,10 @@ def test_a_hot_key_is_not_gathered_in_one_partition(spark):
 
 
 @pytest.mark.usefixtures("no_automatic_tuning")
-def test_category_codes_are_dense_across_partitions(spark):
+def test_category_codes_are_dense_across_partitions_and_never_recomputed(spark, tmp_path):
     train = spark.range(3000).selectExpr("nullif(id % 1000, 500) * 3 - 900 AS street")
-    index = CategoryIndex.fit(train, "street")
+    index = CategoryIndex.fit(write_table(train, str(tmp_path)), "street")
+    write_table(train.limit(0), str(tmp_path))
     streets = [value * 3 - 900 for value in range(1000) if value != 500]
     score = local_table(spark, zip([*streets, None, 1]), "street bigint")
     expected = [*zip(streets, range(999)), (None, 999), (1, 999)]
