@@ -1,12 +1,11 @@
-"""Size checks and reuse: what may leave the cluster, be broadcast, be cached or run at once."""
+"""Size checks and reuse: what may leave the cluster, be broadcast or run side by side."""
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor, as_completed, wait
-from contextlib import contextmanager
 from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -77,16 +76,6 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if int(str(size)) < cores * SMALL_BYTES_PER_CORE else rows
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in executor memory and disk for the duration of a block."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:
