@@ -65,7 +65,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_core: int = SMALL_BYTES_PER_CORE) -> DataFrame:
     """Give a small input one partition per core, ahead of costly work on each row.
 
     It may be a single Parquet row group, which only one task can read. A large input, by Spark's
@@ -73,7 +73,7 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if int(str(size)) < cores * SMALL_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if int(str(size)) < cores * bytes_per_core else rows
 
 
 def concurrently(

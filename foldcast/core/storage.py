@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,19 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """Return ``path`` with its scheme and root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

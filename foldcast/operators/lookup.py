@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.core.execution import pin
+from foldcast.core.tables import materialize
+from foldcast.functions.expressions import quoted
+
+JoinType = Literal["left", "left_semi", "left_anti"]
 
 # Lookup tables hold a key and a few numbers, so this many rows take some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# Towards that limit, this many bytes of strings count as one more row.
+BYTES_PER_ROW = 128
+
 # Any key outside the most frequent ones holds less than 1 / HOT_KEYS of the rows.
 HOT_KEYS = 100_000
 
@@ -22,7 +30,7 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     table_rows: int,
-    how: Literal["left", "left_semi", "left_anti"] = "left",
+    how: JoinType = "left",
 ) -> DataFrame:
     """Add the columns of ``table`` to ``rows``. A null or unknown key gets nulls.
 
@@ -40,6 +48,33 @@ def lookup(
     return _split_join(rows, table, list(keys), how)
 
 
+@dataclass(frozen=True)
+class StoredLookup:
+    """A lookup table that is computed once and measured, for when no bound is known beforehand."""
+
+    table: DataFrame
+    keys: Sequence[str]
+    size: int
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> StoredLookup:
+        """Store a table of numbers, strings and bytes with at most one row per key."""
+        stored = materialize(table, "lookup")
+        lengths = [
+            f"coalesce(sum(octet_length({quoted(name)})), 0)"
+            for name, sql_type in stored.dtypes
+            if sql_type in ("string", "binary")
+        ]
+        n_rows, *n_bytes = stored.selectExpr("count(*)", *lengths).first()
+        return cls(stored, keys, n_rows + sum(n_bytes) // BYTES_PER_ROW)
+
+    def join(self, rows: DataFrame, how: JoinType = "left", skewed: bool = True) -> DataFrame:
+        """Look ``rows`` up. Unless their keys may be ``skewed``, no hot keys are searched for."""
+        if not skewed and self.size > MAX_BROADCAST_ROWS:
+            return rows.join(self.table, list(self.keys), how)
+        return lookup(rows, self.table, self.keys, self.size, how)
+
+
 def _with_constants(rows: DataFrame, table: DataFrame) -> DataFrame:
     values = table.first() or [None] * len(table.columns)
     return rows.withColumns(
