@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 # The names that Spark gives to data files, partition folders and its own bookkeeping.
-_SPARK_OUTPUT = re.compile(r"part-|\w+=|_temporary|\..*\.crc")
+_SPARK_OUTPUT = re.compile(r"(part-\d+.*|\w+=.*|_temporary|_SUCCESS|\..*\.crc)\Z")
 
 # These hold whatever the cluster's defaults are.
 _WRITE_OPTIONS = {
@@ -59,6 +59,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def files_below(spark: SparkSession, folder: str) -> dict[str, int]:
+    """Return the size of every file in and below ``folder``, by its path from there."""
+    file_system, location = _locate(spark, folder)
+    sizes, unvisited = {}, [("", location)] if file_system.exists(location) else []
+    while unvisited:
+        prefix, location = unvisited.pop()
+        for status in file_system.listStatus(location):
+            path = status.getPath()
+            if status.isDirectory():
+                unvisited.append((f"{prefix}{path.getName()}/", path))
+            else:
+                sizes[prefix + path.getName()] = status.getLen()
+    return sizes
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Tell whether a write to ``folder`` ran to its end."""
     file_system, marker = _locate(spark, child(folder, SUCCESS_MARKER))
@@ -76,11 +91,10 @@ def write_result(
 
     A folder that holds anything other than an earlier result, whole or partial, is refused.
     """
-    spark = rows.sparkSession
-    if not is_complete(spark, folder):
-        for path in matching_paths(spark, child(folder, "*")):
-            if not _SPARK_OUTPUT.match(posixpath.basename(path)):
-                raise FileExistsError(f"will not replace {folder}, because it holds {path}")
+    for path in files_below(rows.sparkSession, folder):
+        names = path.split("/")
+        if names[0] != "_temporary" and not all(map(_SPARK_OUTPUT.match, names)):
+            raise FileExistsError(f"will not replace {folder}, because it holds {path}")
     rows.write.save(
         folder, file_format, "overwrite", list(partition_by) or None, **_WRITE_OPTIONS, **options
     )

@@ -18,6 +18,17 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "part-time.txt", "kind=0/notes.txt"])
+def test_files_beside_an_earlier_result_are_never_deleted(spark, tmp_path, name):
+    rows = spark.range(2).selectExpr("id", "id AS kind")
+    for _ in range(2):
+        write_result(rows, str(tmp_path), partition_by=["kind"])
+    (tmp_path / name).write_text("keep")
+    with pytest.raises(FileExistsError, match=name):
+        write_result(rows, str(tmp_path))
+    assert (tmp_path / name).read_text() == "keep"
+
+
 def session(master, settings):
     context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     return Mock(sparkContext=context, conf=settings)
