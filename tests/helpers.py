@@ -7,7 +7,8 @@ import csv
 import io
 import json
 import math
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -16,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_records(folder: str, table: str) -> list[dict]:
@@ -123,3 +124,41 @@ def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
+
+
+def _settled(spark: SparkSession) -> SparkSession:
+    """Wait until Spark has recorded all the work that has ended."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark
+
+
+@contextlib.contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Gather the plan of everything that runs inside the block, intermediate writes included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def next_id() -> int:
+        _settled(spark)
+        last = store.executionsList(max(store.executionsCount() - 1, 0), 1)
+        return 0 if last.isEmpty() else last.head().executionId() + 1
+
+    first = next_id()
+    yield plans
+    found = (store.execution(number) for number in range(first, next_id()))
+    plans += [one.get().physicalPlanDescription() for one in found if one.isDefined()]
+
+
+def scans_of(table: str, plans: Iterable[str]) -> int:
+    """Count the passes that plans make over the files of a table."""
+    count = 0
+    for plan in plans:
+        tree = plan.partition("\n\n")[0].partition("== Initial Plan ==")[0]
+        scans = re.findall(rf"\((\d+)\) Scan \w+ ?\n(?:.+\n)*?Location: .*{table}", plan)
+        count += sum(f"({number})" in tree for number in scans)
+    return count
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """Return the bytes that this application has read from local files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")

@@ -9,7 +9,7 @@ from importlib.util import find_spec
 import pytest
 
 from foldcast.plans.catalog import named_queries
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.helpers import assert_matches_sql, executed_plans
 
 
 def statement_beside(query):
@@ -40,9 +40,10 @@ SIZE_DEPENDENT = [
 @pytest.mark.parametrize("name", CASES)
 def test_query_matches_sql(spark, any_dir, name):
     query, sql = CASES[name]
-    result = query(spark, any_dir)
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", physical_plan(result))
-    assert_matches_sql(result, sql, any_dir)
+    with executed_plans(spark) as plans:
+        assert_matches_sql(query(spark, any_dir), sql, any_dir)
+    assert plans
+    assert not re.search(r"\(\d+\) \w*(Cartesian|NestedLoop|Python|Pandas|Arrow)", "".join(plans))
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
