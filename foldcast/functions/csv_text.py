@@ -20,6 +20,7 @@ _QUOTED_PIECE = r'"[^"]*+"'
 _FIELD = rf"(?:{_QUOTED_PIECE})*+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z|\A{BYTE_ORDER_MARK}){_FIELD}(?:,{_FIELD})*+"
 _FIELD_BEFORE_COMMA = rf"((?:{_QUOTED_PIECE})*+[^,]*+),"
+_OPEN_QUOTE = rf'\A(?:(?:{_QUOTED_PIECE})*+(?!")[^,]*+,)*+(?:{_QUOTED_PIECE})*+"'
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -30,6 +31,11 @@ def split_records(body: Column | str) -> Column:
     return F.regexp_extract_all(body, F.lit(_RECORD), 0)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Tell whether a line that begins a record leaves a quoted field open."""
+    return line.rlike(_OPEN_QUOTE)
+
+
 def _unquote(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
     enclosed = field.startswith('"') & field.endswith('"') & (field != '"')

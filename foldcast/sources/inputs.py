@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.core.storage import child
-from foldcast.core.tables import nan_to_null
+from foldcast.core.tables import materialize, nan_to_null
 from foldcast.sources.csv_files import read_csv
 from foldcast.sources.schemas import Dataset
 
@@ -22,11 +22,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_input(
     spark: SparkSession, source: str, dataset: Dataset, input_format: str | None = None
 ) -> DataFrame:
-    """Read a path or a table name. Without a format, a path is CSV by suffix and else Parquet."""
+    """Read a path or a table name. Without a format, a path is CSV by suffix and else Parquet.
+
+    CSV is parsed once into the shared folder, because a job makes several passes over its input.
+    """
     if input_format is None:
         input_format = "csv" if source.rstrip("/").lower().endswith(_CSV_SUFFIXES) else "parquet"
     if input_format == "csv":
-        return read_csv(spark, source, dataset)
+        return materialize(read_csv(spark, source, dataset), "parsed-csv")
     if input_format == "parquet":
         return nan_to_null(spark.read.parquet(source))
     if input_format == "table":

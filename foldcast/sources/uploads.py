@@ -16,7 +16,7 @@ from foldcast.core.tables import ID
 from foldcast.functions import csv_text
 from foldcast.functions.expressions import array_literal, quoted
 from foldcast.functions.months import is_month
-from foldcast.operators.lookup import lookup
+from foldcast.operators.lookup import StoredLookup
 from foldcast.sources.schemas import DATASETS, Dataset, ddl
 from foldcast.sources.stored_tables import AppendTable
 
@@ -28,16 +28,6 @@ BAD_VALUE = "bad_value"
 _REJECT_COLUMNS = "record_no int, bad_column string, record string, outcome string"
 
 
-def uploads_from_files(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """Read the files under ``path`` as uploads. A file's id is a hash of its path."""
-    return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.lit(dataset.name).alias("dataset"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("body"),
-    )
-
-
 def _per_dataset(strings: Callable[[Dataset], Sequence[str]]) -> Column:
     """Return the array that ``strings`` gives for the dataset of each row."""
     arrays = array_literal((list(strings(d)) for d in DATASETS.values()), "array<string>")
@@ -66,6 +56,10 @@ def _records(files: DataFrame) -> DataFrame:
     records = files.select(
         *kept, F.posexplode(csv_text.split_records("body")).alias("record_no", "record")
     )
+    return _with_fields(records)
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
     # Records rather than files are spread, so that one large file does not keep a single task busy.
     # As the output of a generator, the fields are not split again wherever they are named.
     fields = F.explode(F.array(csv_text.split_fields(F.col("record"))))
@@ -79,14 +73,33 @@ def check_records(uploads: DataFrame) -> DataFrame:
     is missing, a number does not fit its type or a month is malformed; ``bad_column`` then names
     the first such column.
     """
-    declared = _per_dataset(lambda dataset: dataset.columns)
+    files = uploads.select("file_id", "dataset", layout(csv_text.header_names("body")), "body")
+    return _with_outcome(_records(files))
+
+
+def check_split_records(records: DataFrame) -> DataFrame:
+    """Like :func:`check_records`, for files that come as one row per record.
+
+    Each row has ``file_id``, ``dataset``, ``record_no``, ``record`` and its file's :func:`layout`.
+    """
+    return _with_outcome(_with_fields(records))
 
-    def locate_columns(header: Column) -> Column:
-        positions = F.transform(declared, lambda name: F.array_position(header, name).cast("int"))
-        return F.struct(F.size(header).alias("width"), positions.alias("positions"))
 
-    layout = F.inline(F.transform(F.array(csv_text.header_names("body")), locate_columns))
-    records = _records(uploads.select("file_id", "dataset", layout, "body"))
+def layout(header: Column) -> Column:
+    """Return the ``width`` of a header, and the ``positions`` of the declared columns in it."""
+
+    def locate_columns(names: Column) -> Column:
+        positions = F.transform(_declared(), lambda name: F.array_position(names, name).cast("int"))
+        return F.struct(F.size(names).alias("width"), positions.alias("positions"))
+
+    return F.inline(F.transform(F.array(header), locate_columns))
+
+
+def _declared() -> Column:
+    return _per_dataset(lambda dataset: dataset.columns)
+
+
+def _with_outcome(records: DataFrame) -> DataFrame:
     values = F.transform(
         "positions", lambda position: csv_text.null_if_missing(F.get("fields", position - 1))
     )
@@ -98,7 +111,7 @@ def check_records(uploads: DataFrame) -> DataFrame:
     outcome = f"""CASE WHEN size(fields) <> width THEN '{BAD_SHAPE}'
                        WHEN bad_position > 0 THEN '{BAD_VALUE}'
                        ELSE '{ACCEPTED}' END"""
-    bad_column = F.get(declared, F.col("bad_position") - 1)
+    bad_column = F.get(_declared(), F.col("bad_position") - 1)
     return (
         records.where("record_no > 0")
         .select("*", F.inline(F.transform(F.array(values), with_verdict)))
@@ -171,23 +184,30 @@ class UploadTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, dataset: Dataset) -> None:
-        self._dataset = dataset
+        self.dataset = dataset
         schema = f"file_id bigint, {ddl(dataset.columns)}, {_REJECT_COLUMNS}"
         self._table = AppendTable(spark, folder, schema, partition_by=["outcome"])
 
+    def not_loaded(self, files: DataFrame) -> DataFrame:
+        """Return the rows whose ``file_id`` is not in the table yet."""
+        if not self._table.deliveries():
+            return files
+        loaded = StoredLookup.of(self._table.read().select("file_id").distinct(), ["file_id"])
+        return loaded.join(files, "left_anti", skewed=False)
+
     def load_new(self, uploads: DataFrame) -> None:
         """Load the dataset's files that are not in the table yet, so that a rerun adds nothing."""
-        if self._table.deliveries():
-            loaded = self._table.read().select("file_id").distinct()
-            uploads = lookup(uploads, loaded, ["file_id"], loaded.count(), "left_anti")
-        self.load(uploads)
+        self.load(self.not_loaded(uploads))
 
     def load(self, uploads: DataFrame, number: int | None = None) -> None:
         """Load the dataset's files as one delivery, without looking at earlier ones."""
-        records = check_records(uploads.where(F.col("dataset") == self._dataset.name))
+        self.store(check_records(uploads.where(F.col("dataset") == self.dataset.name)), number)
+
+    def store(self, records: DataFrame, number: int | None = None) -> None:
+        """Store checked records as one delivery."""
         typed = (
             f"cast(accepted[{position}] AS {sql_type}) AS {quoted(name)}"
-            for position, (name, sql_type) in enumerate(self._dataset.columns.items())
+            for position, (name, sql_type) in enumerate(self.dataset.columns.items())
         )
         rows = records.selectExpr("*", f"if(outcome = '{ACCEPTED}', values, NULL) AS accepted")
         rows = rows.selectExpr(
@@ -203,7 +223,7 @@ class UploadTable:
     def accepted(self) -> DataFrame:
         """Return ``file_id`` and the typed columns of every accepted record."""
         rows = self._table.read().where(F.col("outcome") == ACCEPTED)
-        return rows.selectExpr("file_id", *map(quoted, self._dataset.columns))
+        return rows.selectExpr("file_id", *map(quoted, self.dataset.columns))
 
     def quarantine(self) -> DataFrame:
         """Return every rejected record as it was written, with its place and the ``reason``."""

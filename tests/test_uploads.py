@@ -15,7 +15,8 @@ from foldcast.core.tables import local_table
 from foldcast.functions.csv_text import split_fields, split_records
 from foldcast.plans.uploads import queries
 from foldcast.sources.schemas import DATASETS, FLATS, POSTS, UPLOADS_SCHEMA
-from foldcast.sources.uploads import UploadTable, uploads_from_files
+from foldcast.sources.upload_files import load_new_files, read_lines
+from foldcast.sources.uploads import UploadTable
 from tests.helpers import assert_rows, read_records, rows_of
 
 MARKERS = {"", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null", "#N/A", "<NA>"}
@@ -192,6 +193,33 @@ def test_files_on_storage_load_as_uploads(spark, tmp_path):
     # Made-up posts. A stray quote inside an unquoted field must not swallow the next record.
     (tmp_path / "a.csv").write_bytes(b'text,id\r\n"two\r\nlines",1\r\n5" of rain,2\r\nlast,3')
     table = UploadTable(spark, str(tmp_path / "table"), POSTS)
-    table.load_new(uploads_from_files(spark, str(tmp_path / "*.csv"), POSTS))
+    load_new_files(spark, str(tmp_path / "*.csv"), table)
     expected = [(1, "two\r\nlines"), (2, '5" of rain'), (3, "last")]
     assert_rows(table.accepted().select("id", "text"), expected)
+
+
+def test_a_file_is_loaded_again_only_if_its_content_has_changed(spark, tmp_path):
+    table = UploadTable(spark, str(tmp_path / "table"), FLATS)
+    for record in ("1,2012-2", "1,2012-2", "2,2012-3"):
+        (tmp_path / "today.csv").write_text(f"id,list_date\n{record}\n")
+        load_new_files(spark, str(tmp_path / "*.csv"), table)
+    assert_rows(table.accepted().select("id"), [(1,), (2,)])
+
+
+def test_files_read_by_several_tasks_give_the_same_rows_as_whole_ones(spark, sample_dir, tmp_path):
+    uploads = [u for u in read_records(sample_dir, "csv_files") if u["dataset"] == "flats"]
+    # A made-up file whose quoted field spans lines, so that it cannot be split.
+    uploads.append({**uploads[0], "file_id": -1, "body": 'id,list_date,note\n1,2012-2,"a\nb"\nx\n'})
+    for upload in uploads:
+        (tmp_path / f"{upload['file_id']}.csv").write_bytes((upload["body"] or "").encode())
+    whole, split = (UploadTable(spark, str(tmp_path / name), FLATS) for name in ("whole", "split"))
+    whole.load(spark.createDataFrame(uploads, UPLOADS_SCHEMA))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    try:
+        load_new_files(spark, str(tmp_path / "*.csv"), split)
+        assert not read_lines(spark, str(tmp_path / "*.csv")).where("block > 0").isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_rows(split.accepted().drop("file_id"), whole.accepted().drop("file_id"))
+    assert_rows(split.quarantine().drop("file_id"), whole.quarantine().drop("file_id"))
