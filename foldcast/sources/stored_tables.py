@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcast.core.storage import SUCCESS_MARKER, child, matching_paths, write_result
+from foldcast.core.storage import SUCCESS_MARKER, child, is_complete, matching_paths, write_result
 from foldcast.core.tables import local_table
 from foldcast.operators.predictions import latest_per_key
 
@@ -40,10 +40,9 @@ class AppendTable:
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Store a delivery under ``number``, by default the next, unless it is stored already."""
-        done = self.deliveries()
         if number is None:
-            number = max(done, default=-1) + 1
-        if number in done:
+            number = max(self.deliveries(), default=-1) + 1
+        if is_complete(self._spark, self._path(number)):
             # A replayed micro-batch must still be consumed, or the stream's state falls behind.
             rows.write.format("noop").mode("append").save()
             return
@@ -105,17 +104,20 @@ class MergeTable:
 
     def merge(self, rows: DataFrame, number: int | None = None) -> None:
         """Insert new keys and update stored ones. Numbers must not decrease."""
-        snapshot, _ = self._current()
-        if number is None:
-            number = max(snapshot + self._changes.deliveries(), default=-1) + 1
+        snapshot, pending = self._current()
+        newest = max(snapshot + pending, default=-1)
+        number = newest + 1 if number is None else number
         self._changes.append(rows, number)
-        _, pending = self._current()
+        if number > newest:
+            pending.append(number)
         if len(pending) >= SNAPSHOT_EVERY:
-            self._snapshots.append(self.read(), pending[-1])
+            self._snapshots.append(self._combined(snapshot, pending), pending[-1])
 
     def read(self) -> DataFrame:
         """Return the table as of the last complete merge."""
-        snapshot, pending = self._current()
+        return self._combined(*self._current())
+
+    def _combined(self, snapshot: list[int], pending: list[int]) -> DataFrame:
         rows = self._changes.read(pending)
         if snapshot:
             rows = rows.unionByName(self._snapshots.read(snapshot))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcast.core.storage import child
-from foldcast.core.tables import ID
+from foldcast.core.storage import child, is_complete
+from foldcast.core.tables import ID, write_table
 from foldcast.operators.market_level import mean_before
 from foldcast.operators.regression_metrics import absolute_error
 from foldcast.plans.flats.features import (
@@ -103,33 +103,38 @@ class ScoringFeatureStream(StreamJob):
 class ErrorMonitorStream(StreamJob):
     """Keeps each model's mean absolute error per listing month as its predictions arrive.
 
-    A repeat must not count however late it comes, so every counted prediction is remembered. They
-    are kept in a table rather than in Spark's state, which could never let go of any. Copies within
-    a batch collapse before the shuffle.
+    A repeat must not count however late it comes, so Spark's state remembers every id and model.
+    A batch looks up only its own keys there. The prices are stored at the first start, in the order
+    of their ids, so that a batch reads only the range of ids that it spans.
     """
 
     input_schema = BACKTESTS_SCHEMA
 
     def __init__(self, spark: SparkSession, folder: str, train: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._prices = with_month(train).select(ID, MONTH, PRICE).dropna(subset=PRICE)
-        group = f"model string, {MONTH} int"
-        pairs, sums = f"id bigint, {group}, error double", f"{group}, n_rows bigint, error double"
-        self._pairs = AppendTable(spark, child(folder, "pairs"), pairs)
+        saved = child(folder, "prices")
+        if not is_complete(spark, saved):
+            priced = with_month(train).select(ID, MONTH, PRICE).dropna(subset=PRICE)
+            write_table(priced.orderBy(ID), saved)
+        self._prices = spark.read.parquet(saved)
+        sums = f"model string, {MONTH} int, n_rows bigint, error double"
         self._errors = MergeTable.summing(spark, child(folder, "errors"), sums, ["model", MONTH])
 
+    def transform(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.dropna(subset="pred").dropDuplicates([ID, "model"])
+
     def store(self, batch: DataFrame, number: int) -> None:
-        pairs = (
-            batch.dropna(subset="pred")
-            .distinct()
-            .join(self._pairs.read(), [ID, "model"], "left_anti")
-            .join(self._prices, ID)
-            .select(ID, "model", MONTH, absolute_error(PRICE, "pred").alias("error"))
-        )
-        self._pairs.append(pairs, number)
-        by_month = self._pairs.read([number]).groupBy("model", MONTH)
-        sums = by_month.agg(F.count("*").alias("n_rows"), F.sum("error").alias("error"))
-        self._errors.merge(sums, number)
+        batch.persist()
+        try:
+            first, last = batch.agg(F.min(ID), F.max(ID)).first()
+            sums = (
+                batch.join(self._prices.where(F.col(ID).between(first, last)), ID)
+                .groupBy("model", MONTH)
+                .agg(F.count("*").alias("n_rows"), F.sum(absolute_error(PRICE, "pred")).alias("error"))
+            )
+            self._errors.merge(sums, number)
+        finally:
+            batch.unpersist()
 
     def result(self) -> DataFrame:
         return self._errors.read().selectExpr("model", MONTH, "n_rows", "error / n_rows AS mae")

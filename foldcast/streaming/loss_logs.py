@@ -14,27 +14,37 @@ from foldcast.streaming.job import StreamJob
 
 _STATUS_SCHEMA = "run_id bigint, task string, best_iter int, best_loss double, stop_iter int"
 
+# Bucket numbers wrap around, which bounds the folders of a batch whatever its run ids are.
+MAX_BUCKETS = 4096
+
 
 class EarlyStoppingStream(StreamJob):
     """Keeps each fit's best iteration and stopping point.
 
     A late row can move the best iteration or undo a stop, after which any logged row may become
     the stopping one. So the whole log is kept in a table, and a batch works out the fits it touches
-    anew. Their range of run ids lets Parquet skip the files of fits that are long finished.
+    anew. The log is filed by buckets of neighbouring run ids, and a batch reads only the buckets
+    that it touches. A late row thus costs one bucket, however much has been logged since.
+
+    Args:
+        runs_per_bucket: Best near the number of fits that log at the same time. It must stay the
+            same for the life of the folder.
     """
 
     input_schema = LOSS_LOGS_SCHEMA
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, runs_per_bucket: int = 256) -> None:
         super().__init__(spark, folder)
-        self._log = AppendTable(spark, child(folder, "log"), LOSS_LOGS_SCHEMA)
+        self._bucket = F.expr(f"pmod(run_id div {runs_per_bucket}, {MAX_BUCKETS})")
+        schema = f"{LOSS_LOGS_SCHEMA}, bucket bigint"
+        self._log = AppendTable(spark, child(folder, "log"), schema, partition_by=["bucket"])
         self._status = MergeTable.upserting(spark, child(folder, "status"), _STATUS_SCHEMA, FIT)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._log.append(batch, number)
-        touched = self._log.read([number]).select(*FIT).distinct()
-        n_touched, first, last = touched.agg(F.count("*"), F.min("run_id"), F.max("run_id")).first()
-        nearby = self._log.read().where(F.col("run_id").between(first, last))
+        self._log.append(batch.withColumn("bucket", self._bucket), number)
+        touched = self._log.read([number]).select(*FIT, "bucket").distinct()
+        n_touched, buckets = touched.agg(F.count("*"), F.collect_set("bucket")).first()
+        nearby = self._log.read().where(F.col("bucket").isin(buckets))
         history = lookup(nearby, touched, FIT, n_touched, "left_semi")
         self._status.merge(fit_status(history), number)
 

@@ -6,6 +6,7 @@ import random
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -29,7 +30,7 @@ from foldcast.streaming.flats import (
 from foldcast.streaming.loss_logs import EarlyStoppingStream
 from foldcast.streaming.posts import PostScoringStream, TermCountStream
 from foldcast.streaming.uploads import UploadStream
-from tests.helpers import assert_matches_sql, assert_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_rows, bytes_read, rows_of
 
 
 @pytest.fixture
@@ -129,3 +130,50 @@ def test_a_late_row_undoes_a_stop(spark, tmp_path):
     assert status_after(0, (0, 5.0), (160, 6.0), (200, 1.0)) == [(0, 160)]
     assert status_after(1) == [(0, 160)]
     assert status_after(2, (100, 4.0)) == [(200, None)]
+
+
+def bytes_read_per_batch(spark, store_batch, n_batches=8):
+    readings = [bytes_read(spark)]
+    for number in range(n_batches):
+        store_batch(number)
+        readings.append(bytes_read(spark))
+    return [after - before for before, after in zip(readings, readings[1:])]
+
+
+def test_early_stopping_reads_no_more_as_its_log_grows_despite_late_rows(spark, tmp_path):
+    job = EarlyStoppingStream(spark, str(tmp_path), runs_per_bucket=4)
+
+    def store_batch(number):
+        log = spark.range(0, 40_000, 1, 1).selectExpr(
+            f"if(id = 0, 0, {4 * number} + id % 4) AS run_id",
+            "'flats' AS task",
+            f"int(if(id = 0, {10**6 + number}, id)) AS iter",
+            "0D AS learn_loss",
+            f"rand({number}) AS valid_loss",
+        )
+        job.store(log, number)
+
+    _, second, *_, last = bytes_read_per_batch(spark, store_batch)
+    assert last < 1.2 * second
+
+
+def test_the_error_monitor_reads_no_more_as_its_history_grows(spark, tmp_path):
+    size, landing = 20_000, tmp_path / "landing"
+    train = spark.range(8 * size).selectExpr("id", "'2012-2' AS list_date", "rand(1) AS price")
+    job = ErrorMonitorStream(spark, str(tmp_path / "job"), train)
+    landing.mkdir()
+    query = job.start(job.arrivals(str(landing)), interval="0 seconds", partitions=1)
+
+    def store_batch(number):
+        ids = range(number * size, (number + 1) * size)
+        batch = pa.table({"id": ids, "model": ["a"] * size, "pred": [1.0] * size})
+        pq.write_table(batch, tmp_path / "next.parquet")
+        (tmp_path / "next.parquet").rename(landing / f"{number}.parquet")
+        query.processAllAvailable()
+
+    try:
+        _, second, *_, last = bytes_read_per_batch(spark, store_batch)
+    finally:
+        query.stop()
+    assert last < 1.5 * second
+    assert rows_of(job.result().select("n_rows")) == [(8 * size,)]
