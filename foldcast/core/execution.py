@@ -19,7 +19,9 @@ MAX_CONCURRENT_JOBS = 8
 
 SMALL_BYTES_PER_CORE = 32 * 1024 * 1024
 
-MIN_TRAINING_PARTITION_ROWS = 50_000
+# Fits are divided into partitions of this many rows, until there are this many partitions.
+MIN_TRAINING_PARTITION_ROWS = 25_000
+MAX_SMALL_TRAINING_PARTITIONS = 256
 
 
 class TooManyRowsError(RuntimeError):
@@ -36,7 +38,12 @@ class GroupSizes(NamedTuple):
 
 def group_sizes(rows: DataFrame, keys: Sequence[str]) -> GroupSizes:
     """Measure the groups of ``rows``, so that joins and medians can choose a safe plan."""
-    sizes = rows.groupBy(*keys).count().selectExpr("count(*)", "max(count)", "sum(count)").first()
+    return sizes_of_counts(rows.groupBy(*keys).count())
+
+
+def sizes_of_counts(counts: DataFrame) -> GroupSizes:
+    """Like :func:`group_sizes`, from a table that holds each group's ``count`` already."""
+    sizes = counts.selectExpr("count(*)", "max(count)", "sum(count)").first()
     return GroupSizes(*(size or 0 for size in sizes))
 
 
@@ -103,14 +110,12 @@ def concurrently(
     return [future.result() for future in futures]
 
 
-def training_partitions(spark: SparkSession, n_rows: int, max_rows: int = 1_000_000) -> int:
+def training_partitions(n_rows: int, max_rows: int = 1_000_000) -> int:
     """Return how many partitions an iterative fit of ``n_rows`` should run on.
 
     A fit runs hundreds of short jobs. Partitions that are too small spend their time being
-    scheduled, and ones beyond ``max_rows`` are hard to cache and costly to lose.
+    scheduled, and ones beyond ``max_rows`` are hard to cache and costly to lose. The cluster's size
+    has no say, because MLlib draws its samples by partition and the model would depend on it.
     """
-    cores = spark.sparkContext.defaultParallelism
-    worthwhile = math.ceil(n_rows / MIN_TRAINING_PARTITION_ROWS)
-    # Merging one partition per core into slightly fewer would only make some twice as slow.
-    usable = cores if 2 * worthwhile > cores else worthwhile
-    return max(usable, math.ceil(n_rows / max_rows), 1)
+    small = min(math.ceil(n_rows / MIN_TRAINING_PARTITION_ROWS), MAX_SMALL_TRAINING_PARTITIONS)
+    return max(small, math.ceil(n_rows / max_rows), 1)

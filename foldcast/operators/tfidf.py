@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from foldcast.core.execution import collect_bounded, concurrently
 from foldcast.core.storage import write_result
-from foldcast.core.tables import local_table, write_table
+from foldcast.core.tables import local_table, materialize, write_table
 from foldcast.functions.expressions import array_literal, let
 from foldcast.operators.mllib import term_counter
 
@@ -64,21 +64,25 @@ def count_terms(documents: DataFrame, terms: Column) -> DataFrame:
     return sum_occurrences(term_occurrences(documents, terms))
 
 
-def term_occurrences(documents: DataFrame, terms: Column) -> DataFrame:
+def term_occurrences(documents: DataFrame, terms: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Return a row per occurrence of a ``term``, and one more ``per_document`` that holds it."""
     return (
-        documents.select(terms.alias("terms"))
-        .selectExpr("posexplode(array(terms, array_distinct(terms))) AS (per_document, terms)")
-        .selectExpr("per_document", "explode(terms) AS term")
+        documents.select(*keep, terms.alias("terms"))
+        .selectExpr(*keep, "posexplode(array(terms, array_distinct(terms))) AS (per_document, terms)")
+        .selectExpr(*keep, "per_document", "explode(terms) AS term")
     )
 
 
 def sum_occurrences(occurrences: DataFrame) -> DataFrame:
     """Add up :func:`term_occurrences` into the result of :func:`count_terms`."""
-    return occurrences.groupBy("term").agg(
-        F.expr("count_if(per_document = 0) AS total"),
-        F.expr("count_if(per_document = 1) AS doc_count"),
-    )
+    return occurrences.groupBy("term").agg(*_counts_where("true"))
+
+
+def _counts_where(condition: str) -> list[Column]:
+    return [
+        F.expr(f"count_if(per_document = 0 AND {condition}) AS total"),
+        F.expr(f"count_if(per_document = 1 AND {condition}) AS doc_count"),
+    ]
 
 
 def inverse_document_frequency(n_documents: int) -> Column:
@@ -106,6 +110,24 @@ class Vocabulary:
         counts = count_terms(documents, rules.analyzer(DOCUMENT))
         return cls.from_counts(counts, documents.count(), rules)
 
+    @classmethod
+    def fit_part_and_whole(
+        cls, documents: DataFrame, rules: TermRules, in_part: Column
+    ) -> list[Vocabulary]:
+        """Fit on the documents ``in_part`` and on all of them, from a single count of the terms."""
+        marked = documents.withColumn("in_part", in_part)
+        occurrences = term_occurrences(marked, rules.analyzer(DOCUMENT), keep=["in_part"])
+        scopes = {"part": "in_part", "whole": "true"}
+        both = (F.struct(*_counts_where(held)).alias(scope) for scope, held in scopes.items())
+        counts = occurrences.groupBy("term").agg(*both)
+        counts = materialize(counts.where(f"whole.doc_count >= {rules.min_docs}"), "term-counts")
+        sizes = marked.selectExpr(*(f"count_if({held})" for held in scopes.values())).first()
+        fits = [
+            partial(cls.from_counts, counts.select("term", f"{scope}.*"), size, rules)
+            for scope, size in zip(scopes, sizes)
+        ]
+        return concurrently(documents.sparkSession, fits)
+
     @classmethod
     def from_counts(cls, counts: DataFrame, n_documents: int, rules: TermRules) -> Vocabulary:
         """Choose the terms from counts that exist already, without reading any document."""
@@ -164,6 +186,14 @@ class Vectorizer:
         fits = [partial(Vocabulary.fit, documents, rules) for rules in blocks]
         return cls(concurrently(documents.sparkSession, fits))
 
+    @classmethod
+    def fit_part_and_whole(
+        cls, documents: DataFrame, blocks: Iterable[TermRules], in_part: Column
+    ) -> list[Vectorizer]:
+        """Fit on the documents ``in_part`` and on all of them, with one count per block."""
+        fits = [partial(Vocabulary.fit_part_and_whole, documents, b, in_part) for b in blocks]
+        return [cls(list(own)) for own in zip(*concurrently(documents.sparkSession, fits))]
+
     @property
     def features(self) -> list[tuple[str, Term]]:
         """The block and the term of every feature, by feature index."""
