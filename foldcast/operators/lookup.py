@@ -31,6 +31,7 @@ def lookup(
     keys: Sequence[str],
     table_rows: int,
     how: JoinType = "left",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add the columns of ``table`` to ``rows``. A null or unknown key gets nulls.
 
@@ -38,14 +39,16 @@ def lookup(
         rows: The large side. No row is ever repeated.
         table: At most one row per key. Without keys, its only row applies to all rows.
         keys: The columns that both sides share.
-        table_rows: A proven upper bound on the rows of ``table``, which decides the plan.
+        table_rows: A proven upper bound on the rows of ``table``, which decides the plan. For a
+            table with strings, use :class:`StoredLookup`, which counts their bytes too.
         how: Instead of adding columns, keep only the rows with a match, or those without.
+        key_counts: The ``count`` of each key in ``rows``, if it is known, to save a pass over them.
     """
     if not keys:
         return _with_constants(rows, table)
     if table_rows <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
-    return _split_join(rows, table, list(keys), how)
+    return StoredLookup.of(table, keys).join(rows, how, key_counts=key_counts)
 
 
 @dataclass(frozen=True)
@@ -59,7 +62,11 @@ class StoredLookup:
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str]) -> StoredLookup:
         """Store a table of numbers, strings and bytes with at most one row per key."""
-        stored = materialize(table, "lookup")
+        return cls.measure(materialize(table, "lookup"), keys)
+
+    @classmethod
+    def measure(cls, stored: DataFrame, keys: Sequence[str]) -> StoredLookup:
+        """Like :meth:`of`, for a table that is stored already."""
         lengths = [
             f"coalesce(sum(octet_length({quoted(name)})), 0)"
             for name, sql_type in stored.dtypes
@@ -68,11 +75,21 @@ class StoredLookup:
         n_rows, *n_bytes = stored.selectExpr("count(*)", *lengths).first()
         return cls(stored, keys, n_rows + sum(n_bytes) // BYTES_PER_ROW)
 
-    def join(self, rows: DataFrame, how: JoinType = "left", skewed: bool = True) -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        how: JoinType = "left",
+        skewed: bool = True,
+        key_counts: DataFrame | None = None,
+    ) -> DataFrame:
         """Look ``rows`` up. Unless their keys may be ``skewed``, no hot keys are searched for."""
-        if not skewed and self.size > MAX_BROADCAST_ROWS:
-            return rows.join(self.table, list(self.keys), how)
-        return lookup(rows, self.table, self.keys, self.size, how)
+        keys = list(self.keys)
+        if self.size <= MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(self.table), keys, how)
+        if not skewed:
+            return rows.join(self.table, keys, how)
+        counts = rows.groupBy(*map(quoted, keys)).count() if key_counts is None else key_counts
+        return _split_join(rows, self.table, keys, how, counts)
 
 
 def _with_constants(rows: DataFrame, table: DataFrame) -> DataFrame:
@@ -85,14 +102,17 @@ def _with_constants(rows: DataFrame, table: DataFrame) -> DataFrame:
     )
 
 
-def _split_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _split_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, counts: DataFrame
+) -> DataFrame:
     """Serve the most frequent keys by broadcast, and shuffle only the rows of the others."""
-    frequent = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(HOT_KEYS)
-    hot_keys = F.broadcast(pin(frequent.select(*keys), HOT_KEYS, "hot keys"))
+    names = [quoted(key) for key in keys]
+    frequent = counts.orderBy(F.desc("count"), *names).limit(HOT_KEYS)
+    hot_keys = F.broadcast(pin(frequent.select(*names), HOT_KEYS, "hot keys"))
     hot_table = F.broadcast(table.join(hot_keys, keys, "left_semi"))
 
     # Null counts as a key here, because a shuffle would send all null keys to one task.
-    is_hot = [rows[key].eqNullSafe(hot_keys[key]) for key in keys]
+    is_hot = [rows[name].eqNullSafe(hot_keys[name]) for name in names]
     hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_table, keys, how)
     others = rows.join(hot_keys, is_hot, "left_anti").join(table, keys, how)
     return hot.unionByName(others)

@@ -51,6 +51,16 @@ class MonthlyMeans:
         )
         return cls(table, month)
 
+    @classmethod
+    def from_sums(cls, sums: DataFrame, month: str) -> MonthlyMeans:
+        """Summarise finer groups, each with its ``count`` of rows, ``n_values`` and ``total``."""
+        table = sums.groupBy(month).agg(
+            F.expr("sum(count) AS n_rows"),
+            F.expr("sum(n_values) AS n_values"),
+            F.expr("try_divide(sum(total), sum(n_values)) AS mean_value"),
+        )
+        return cls(table, month)
+
     @property
     def first_month(self) -> int | None:
         """The earliest observed month, if there is one."""

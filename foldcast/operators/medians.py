@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from foldcast.core.execution import cut_lineage
+from foldcast.core.tables import materialize
 from foldcast.functions.numeric import clamp
 from foldcast.operators.lookup import lookup
 
@@ -29,6 +30,11 @@ _EVEN_BIN = """CASE WHEN _value = _low THEN -1
                     ELSE floor((_value - _low) / (_high - _low) * 4096) END"""
 
 
+def needs_narrowing(largest_group: int) -> bool:
+    """Tell whether medians of such groups take several passes, so that their rows should be stored."""
+    return largest_group > MAX_GROUP_VALUES
+
+
 def exact_median_by(
     rows: DataFrame,
     keys: Sequence[str],
@@ -49,27 +55,24 @@ def exact_median_by(
     keys = list(keys)
     values = rows.dropna(subset=keys) if keys else rows
     values = values.withColumns({"_value": F.col(value).cast("double"), "_copies": F.lit(1)})
-    if largest_group > MAX_GROUP_VALUES:
+    if needs_narrowing(largest_group):
         values = _clamp_to_middle(values, keys)
     return values.groupBy(*keys).agg(F.median("_value").alias(name), *other_aggregates)
 
 
-def exact_median_of_repeats(
-    rows: DataFrame, keys: Sequence[str], value: str, name: str, *, largest_group: int
+def exact_median_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, name: str, *, largest_group: int
 ) -> DataFrame:
-    """Like :func:`exact_median_by`, for a few groups whose values repeat, such as years or counts.
+    """Like :func:`exact_median_by`, from a stored table with the ``count`` of each ``value``.
 
-    Equal values are counted first. The rows are thus read only once, and any narrowing works on
-    the counts. A group without values gets no row.
+    It suits values that repeat, such as years. A group without values gets no row.
     """
     keys = list(keys)
-    values = (
-        rows.dropna(subset=[*keys, value])
-        .groupBy(*keys, F.col(value).cast("double").alias("_value"))
-        .agg(F.count("*").alias("_copies"))
+    values = counts.dropna(subset=[*keys, value]).select(
+        *keys, F.col(value).cast("double").alias("_value"), F.col("count").alias("_copies")
     )
-    if largest_group > MAX_GROUP_VALUES:
-        values = _clamp_to_middle(cut_lineage(values), keys)
+    if needs_narrowing(largest_group):
+        values = _clamp_to_middle(values, keys)
     return values.groupBy(*keys).agg(F.expr("percentile(_value, 0.5, _copies)").alias(name))
 
 
@@ -89,20 +92,24 @@ def _clamp_to_middle(values: DataFrame, keys: list[str]) -> DataFrame:
         .toDF(*keys, "_low", "_high", "_inside")
         .where(f"_inside > {MAX_GROUP_VALUES}")
     )
+    brackets = cut_lineage(brackets)
+    n_brackets = brackets.count()
+    if n_brackets == 0:
+        return values
+
+    def clamped(rows: DataFrame, bounds: DataFrame) -> DataFrame:
+        within = clamp(F.col("_value"), F.col("_low"), F.col("_high"))
+        return lookup(rows, bounds.drop("_inside"), keys, n_brackets).withColumn("_value", within)
+
+    # The rounds below read only the values of the oversized groups, and not their source again.
+    oversized = clamped(values, brackets).dropna(subset=["_low", "_value"])
+    oversized = materialize(oversized.select(*keys, "_value", "_copies"), "oversized-groups")
     next_bin = _LOGARITHMIC_BIN
     while True:
-        brackets = cut_lineage(brackets)
-        n_brackets, most_inside = brackets.selectExpr("count(*)", "max(_inside)").first()
-        if n_brackets == 0:
-            return values
-        clamped = lookup(values, brackets.drop("_inside"), keys, n_brackets).withColumn(
-            "_value", clamp(F.col("_value"), F.col("_low"), F.col("_high"))
-        )
-        if most_inside <= MAX_GROUP_VALUES:
-            return clamped
-        oversized = clamped.dropna(subset=["_low", "_value"])
-        brackets = _middle_bins(oversized.withColumn("_bin", F.expr(next_bin)), keys)
-        next_bin = _EVEN_BIN
+        binned = clamped(oversized, brackets).withColumn("_bin", F.expr(next_bin))
+        brackets, next_bin = cut_lineage(_middle_bins(binned, keys)), _EVEN_BIN
+        if not needs_narrowing(brackets.agg(F.max("_inside")).first()[0]):
+            return clamped(values, brackets)
 
 
 def _middle_bins(binned: DataFrame, keys: list[str]) -> DataFrame:

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldcast.core.execution import GroupSizes, concurrently, group_sizes, pin
+from foldcast.core.execution import GroupSizes, concurrently, group_sizes, pin, sizes_of_counts
+from foldcast.core.tables import materialize
 from foldcast.operators.lookup import lookup
-from foldcast.operators.medians import exact_median_by
+from foldcast.operators.medians import exact_median_by, needs_narrowing
 from foldcast.operators.time_folds import TimeFolds
 
 # Source rows are those whose fold lies below the horizon.
@@ -57,32 +58,45 @@ class TargetEncoder:
     def fit(self, rows: DataFrame) -> TargetEncoding:
         """Take the statistics from all of ``rows``, for encoding rows that have no label."""
         sizes = group_sizes(rows, [self.key])
-        by_key, overall = self._both_levels(rows, [], sizes)
+        by_key, overall = self._both_levels(rows, sizes)
         return TargetEncoding(self, by_key, sizes.groups, pin(overall, 1, "rows of fallbacks"))
 
     def by_key(self, rows: DataFrame) -> DataFrame:
         """Return the statistics of each non-null key over all of ``rows``."""
         return self._statistics(rows, [self.key], rows.count())
 
+    def fit_folds(
+        self,
+        rows: DataFrame,
+        folds: TimeFolds,
+        fold_counts: DataFrame | None = None,
+        and_all_rows: bool = False,
+    ) -> FoldEncoding:
+        """Take, from rows that carry their ``fold``, the statistics of what lies before each fold.
+
+        All folds are computed together, with the fold as a grouping key.
+
+        Args:
+            fold_counts: The ``count`` of rows by key and ``fold``, if known, to save passes.
+            and_all_rows: Take the statistics of the whole table too, as one more fold.
+        """
+        if fold_counts is None:
+            fold_counts = rows.groupBy(self.key, "fold").count()
+        sizes = sizes_of_counts(fold_counts.groupBy(self.key).agg(F.sum("count").alias("count")))
+        n_horizons = len(folds.starts) + 1 if and_all_rows else _n_horizons(folds)
+        by_key, overall = self._both_levels(rows, sizes, n_horizons)
+        return FoldEncoding(self, by_key, overall, sizes.groups, n_horizons, fold_counts)
+
     def out_of_fold(
         self, rows: DataFrame, folds: TimeFolds, encode_warm_up: bool = True
     ) -> DataFrame:
-        """Encode rows that carry their ``fold`` from the rows of all earlier folds.
-
-        All folds are computed together, with the fold as a grouping key. The warm-up has no past.
-        It is encoded from itself, each row's own target included, or else left null.
-        """
-        sizes = group_sizes(rows, [self.key])
-        sources = self._source_rows(rows, folds)
-        by_key, overall = self._both_levels(sources, [_HORIZON], sizes)
-        n_horizons = _n_horizons(folds)
-        rows = _with_horizon(rows) if encode_warm_up else rows.withColumn(_HORIZON, F.col("fold"))
-        encoded = lookup(rows, by_key, [self.key, _HORIZON], sizes.groups * n_horizons)
-        return self.fall_back(encoded, overall, [_HORIZON], n_horizons).drop(_HORIZON)
+        """Fit on rows that carry their ``fold``, and encode them from all earlier folds."""
+        return self.fit_folds(rows, folds).transform(rows, encode_warm_up)
 
     def fold_fallbacks(self, rows: DataFrame, folds: TimeFolds) -> DataFrame:
         """Return each fold's fallback statistics, ``n_rows``, and ``n_unseen`` that need them."""
-        overall = self._statistics(self._source_rows(rows, folds), [_HORIZON], rows.count())
+        sources = self._source_rows(rows, _n_horizons(folds))
+        overall = self._statistics(sources, [_HORIZON], rows.count())
         cells = rows.groupBy(self.key, "fold").agg(
             F.count("*").alias("n_rows"), F.count(self.target).alias("n_values")
         )
@@ -111,9 +125,15 @@ class TargetEncoder:
         return joined.withColumns(filled)
 
     def _both_levels(
-        self, rows: DataFrame, within: list[str], sizes: GroupSizes
+        self, rows: DataFrame, sizes: GroupSizes, n_horizons: int = 0
     ) -> list[DataFrame]:
-        """Return the statistics per key and those over all keys."""
+        """Return the statistics per key and those over all keys, for each horizon if there are any."""
+        within = [_HORIZON] if n_horizons else []
+        if needs_narrowing(sizes.rows):
+            needed = [self.key, self.target, self.units, *(["fold"] if n_horizons else [])]
+            rows = materialize(rows.select(*needed), "target-values")
+        if n_horizons:
+            rows = self._source_rows(rows, n_horizons)
         levels = [([self.key, *within], sizes.largest), (within, sizes.rows)]
         plans = [partial(self._statistics, rows, keys, largest) for keys, largest in levels]
         return concurrently(rows.sparkSession, plans)
@@ -129,9 +149,8 @@ class TargetEncoder:
         )
         return statistics.select(*keys, *self.names)
 
-    def _source_rows(self, rows: DataFrame, folds: TimeFolds) -> DataFrame:
+    def _source_rows(self, rows: DataFrame, last: int) -> DataFrame:
         """Repeat each labelled row for every horizon it lies below; medians cannot be merged."""
-        last = _n_horizons(folds)
         labelled = rows.where(F.col(self.target).isNotNull() & (F.col("fold") < last))
         return labelled.select(self.key, self.target, self.units, "fold").withColumn(
             _HORIZON, F.expr(f"explode(sequence(fold + 1, {last}))")
@@ -153,6 +172,48 @@ class TargetEncoding:
         return self.encoder.fall_back(encoded, self.overall, [], 1)
 
 
+@dataclass(frozen=True)
+class FoldEncoding:
+    """Statistics of what lies before each of ``n_horizons`` folds, per key and overall."""
+
+    encoder: TargetEncoder
+    by_key: DataFrame
+    overall: DataFrame
+    n_keys: int
+    n_horizons: int
+    fold_counts: DataFrame
+
+    def stored(self) -> FoldEncoding:
+        """Compute the statistics now, for more than one use."""
+        steps = [
+            lambda: materialize(self.by_key, "fold-statistics"),
+            lambda: pin(self.overall, self.n_horizons, "rows of fallbacks"),
+        ]
+        by_key, overall = concurrently(self.by_key.sparkSession, steps)
+        return replace(self, by_key=by_key, overall=overall)
+
+    def transform(self, rows: DataFrame, encode_warm_up: bool = True) -> DataFrame:
+        """Add the four statistics of all earlier folds to the rows that were fitted on.
+
+        The warm-up has no past. It is encoded from itself, each row's own target included, or
+        else left null.
+        """
+        horizon = F.expr("greatest(fold, 1)" if encode_warm_up else "fold").alias(_HORIZON)
+        keys, n_rows = [self.encoder.key, _HORIZON], self.n_keys * self.n_horizons
+        counts = self.fold_counts.groupBy(keys[0], horizon).agg(F.sum("count").alias("count"))
+        encoded = lookup(rows.select("*", horizon), self.by_key, keys, n_rows, key_counts=counts)
+        filled = self.encoder.fall_back(encoded, self.overall, [_HORIZON], self.n_horizons)
+        return filled.drop(_HORIZON)
+
+    def of_all_rows(self) -> TargetEncoding:
+        """Return the statistics of the last horizon, as fitted with ``and_all_rows``."""
+        by_key, overall = (
+            table.where(F.col(_HORIZON) == self.n_horizons).drop(_HORIZON)
+            for table in (self.by_key, self.overall)
+        )
+        return TargetEncoding(self.encoder, by_key, self.n_keys, overall)
+
+
 def _n_horizons(folds: TimeFolds) -> int:
     return max(len(folds.starts), 1)
 

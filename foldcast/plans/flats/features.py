@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from foldcast.core.execution import concurrently
 from foldcast.core.storage import child, is_complete
-from foldcast.core.tables import ID, InputError, require_columns, write_table
+from foldcast.core.tables import ID, InputError, materialize, require_columns, write_table
 from foldcast.functions.expressions import formulas
 from foldcast.functions.months import is_month, month_index, month_of, year_of
 from foldcast.operators.market_level import MonthlyMeans
-from foldcast.operators.target_encoding import StatisticNames, TargetEncoder, TargetEncoding
+from foldcast.operators.target_encoding import (
+    FoldEncoding,
+    StatisticNames,
+    TargetEncoder,
+    TargetEncoding,
+)
 from foldcast.operators.time_folds import TimeFolds
 from foldcast.sources.schemas import FLATS, KEYWORD_FLAGS
 
@@ -122,23 +127,57 @@ def _with_street_estimate(encoded: DataFrame) -> DataFrame:
     return encoded.withColumn("street_price_by_area", F.expr("street_price_per_sqm * area"))
 
 
-def with_past_street_prices(train: DataFrame, folds: TimeFolds) -> DataFrame:
-    """Add the street features to training listings that carry their ``fold``."""
-    return _with_street_estimate(STREET_ENCODER.out_of_fold(train, folds))
-
-
 def with_street_prices(listings: DataFrame, streets: TargetEncoding) -> DataFrame:
     """Add the street features to listings that have no price."""
     return _with_street_estimate(streets.transform(listings))
 
 
+@dataclass(frozen=True)
+class PriceHistory:
+    """The training listings with their folds, and what their prices say about each fold's past."""
+
+    listings: DataFrame
+    market: MonthlyMeans
+    folds: TimeFolds
+    streets: FoldEncoding
+
+    @classmethod
+    def fit(cls, train: DataFrame, n_folds: int = N_FOLDS, for_scoring: bool = False) -> PriceHistory:
+        """Summarise the listings. With ``for_scoring``, the same passes serve new listings too.
+
+        One aggregation by street and month yields the folds, the market level and the sizes that
+        choose the plans. Only the medians need the listings again.
+        """
+        cells = with_month(train).groupBy(STREET, MONTH).agg(
+            F.count("*").alias("count"), F.count(PRICE).alias("n_values"), F.sum(PRICE).alias("total")
+        )
+        cells = materialize(cells, "street-months")
+        market = MonthlyMeans.from_sums(cells, MONTH)
+        folds = TimeFolds.over(market.months, n_folds)
+        listings = folds.assign(with_month(train), MONTH)
+        streets = STREET_ENCODER.fit_folds(listings, folds, folds.assign(cells, MONTH), for_scoring)
+        return cls(listings, market, folds, streets.stored() if for_scoring else streets)
+
+    def with_street_prices(self) -> DataFrame:
+        """Return the listings with the street features from the folds before their own."""
+        return _with_street_estimate(self.streets.transform(self.listings))
+
+    def training_features(self) -> DataFrame:
+        """Return ``id``, ``fold``, ``price`` and the features of each listing."""
+        rows = with_base_features(self.with_street_prices(), self.market.first_month)
+        rows = self.market.level_before_fold(rows, self.folds, MARKET_LEVEL)
+        return rows.selectExpr(*NON_FEATURES, *FEATURE_COLUMNS)
+
+    def scoring_statistics(self) -> ScoringStatistics:
+        """Return the statistics of all listings, from a history that was fitted ``for_scoring``."""
+        return ScoringStatistics(self.market, self.streets.of_all_rows())
+
+
 def training_features(train: DataFrame, n_folds: int = N_FOLDS) -> tuple[DataFrame, TimeFolds]:
     """Return ``id``, ``fold``, ``price`` and the features of each listing, and the folds."""
     require_columns(train, FLATS.columns, "the training listings")
-    market, folds = fit_market(train, n_folds)
-    rows = folds.assign(with_base_features(train, market.first_month), MONTH)
-    rows = market.level_before_fold(with_past_street_prices(rows, folds), folds, MARKET_LEVEL)
-    return rows.selectExpr(*NON_FEATURES, *FEATURE_COLUMNS), folds
+    history = PriceHistory.fit(train, n_folds)
+    return history.training_features(), history.folds
 
 
 def feature_names(table: DataFrame) -> list[str]:

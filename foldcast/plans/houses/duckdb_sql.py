@@ -170,6 +170,17 @@ HOUSE_FILL_REMAINING = _WITH_HOUSES + _union(
     if name not in (*ABSENT_AMOUNTS, "lot_frontage")
 )
 
+_WITH_OWN_MEDIAN = {
+    name: f"""coalesce({name}, if(EXISTS (SELECT 1 FROM train t WHERE t.{name} IS NULL),
+                                  {_median(name)}, {_median(name, "score")})) AS {name}"""
+    for name in _NUMBERS
+    if name not in (*ABSENT_AMOUNTS, "lot_frontage")
+}
+
+HOUSE_FILL_OWN_MEDIANS = f"""{_WITH_HOUSES}
+SELECT id, {", ".join(_WITH_OWN_MEDIAN.get(name) or _filled([name]) for name in _FEATURES)}
+FROM score h"""
+
 _BY_TYPE = dict.fromkeys(_FEATURES, "'None'") | {name: _median(name) for name in _NUMBERS}
 
 HOUSE_FILL_SIMPLE = f"""{_WITH_HOUSES}

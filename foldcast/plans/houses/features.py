@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.core.tables import ID
+from foldcast.core.tables import ID, InputError, materialize, require_columns
 from foldcast.functions.expressions import formulas
 from foldcast.functions.numeric import to_log_scale
 from foldcast.operators.cells import string_columns
 from foldcast.operators.imputation import NO_CATEGORY, FillRules, Imputer
 from foldcast.operators.outliers import CheapOutliers
-from foldcast.operators.splits import HoldoutSplit
+from foldcast.operators.splits import HoldoutSplit, train_and_valid
 from foldcast.sources.schemas import HOUSES
 
 PRICE = HOUSES.label
@@ -163,3 +164,32 @@ def with_derived_features(houses: DataFrame) -> DataFrame:
 def prepare(houses: DataFrame, imputer: Imputer) -> DataFrame:
     """Fill every gap and then derive the further features, so that none of them has a gap."""
     return with_derived_features(imputer.transform(houses))
+
+
+@dataclass(frozen=True)
+class HoldoutTable:
+    """The labelled houses without outliers, split in two, with their 64 gap-free features.
+
+    Attributes:
+        imputer: The fill values, which come from the train split alone.
+        rows: The stored houses of both splits.
+    """
+
+    outliers: CheapOutliers
+    imputer: Imputer
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, houses: DataFrame) -> HoldoutTable:
+        """Prepare raw, labelled houses: one pass for outliers and split, one for fills, one to apply."""
+        require_columns(houses, (*REQUIRED_COLUMNS, PRICE), "the training houses")
+        prices = materialize(houses.select(ID, PRICE, LIVING_AREA), "house-prices")
+        outliers = find_outliers(prices)
+        labelled, holdout = split_labelled(with_labels(prices, outliers))
+        if train_and_valid(labelled)[0].isEmpty():
+            raise InputError("holdout training needs at least two houses with a price")
+
+        labelled = holdout.assign(with_labels(houses, outliers).dropna(subset=LOG_PRICE))
+        imputer = fit_imputer(train_and_valid(labelled)[0])
+        rows = with_derived_features(imputer.transform(labelled, like_training=True))
+        return cls(outliers, imputer, materialize(rows, "house-features", partition_by=["split"]))

@@ -44,6 +44,18 @@ def test_a_column_without_training_gaps_can_use_its_own_median(spark):
     assert_rows(fills, [(3, "whole", 15.0, "score"), (3, "gappy", 6.0, "train")])
     filled = Imputer.fit(train, columns, FillRules()).transform(score)
     assert_rows(filled.where("id = 3"), [(3, 2.0, 6.0)])
+    filled = Imputer.fit(train, columns, FillRules(own_medians=True)).transform(score)
+    assert_rows(filled.where("id = 3"), [(3, 15.0, 6.0)])
+
+
+def test_own_medians_fill_exactly_what_is_listed_and_leave_the_rest_to_training(spark, awkward_dir):
+    expected = {row.id: row.asDict() for row in queries.house_fill_scoring(spark, awkward_dir).collect()}
+    listed = queries.house_fill_remaining(spark, awkward_dir).collect()
+    for cell in listed:
+        expected[cell.id][cell.column_name] = cell.fill_value
+    assert listed
+    filled = queries.house_fill_own_medians(spark, awkward_dir)
+    assert_rows(filled, [tuple(house.values()) for house in expected.values()], tolerance=0)
 
 
 def test_a_saved_imputer_fills_alike_and_refilling_changes_nothing(spark, awkward_dir, tmp_path):

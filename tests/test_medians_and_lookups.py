@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from foldcast.core.execution import group_sizes
 from foldcast.core.tables import local_table, write_table
 from foldcast.operators.categories import CategoryIndex
-from foldcast.operators.lookup import lookup
-from foldcast.operators.medians import exact_median_by, exact_median_of_repeats
+from foldcast.operators.lookup import StoredLookup, lookup
+from foldcast.operators.medians import exact_median_by, exact_median_of_counts
 from foldcast.plans.flats.duckdb_sql import WITH_LISTINGS
 from foldcast.plans.flats.queries import approx_street_medians
 from foldcast.plans.houses.queries import approx_house_medians
@@ -48,7 +48,8 @@ def test_narrowed_medians_are_exact_and_hold_few_values(spark):
     expected = [(key, statistics.median(vs), max(vs), True) for key, vs in groups.items()]
     assert_rows(found, [*expected, ("no values", None, None, True)], tolerance=0)
 
-    counted = exact_median_of_repeats(rows, ["key"], "v", "m", largest_group=len(records))
+    counts = rows.groupBy("key", "v").count()
+    counted = exact_median_of_counts(counts, ["key"], "v", "m", largest_group=len(records))
     assert_rows(counted, [row[:2] for row in expected], tolerance=0)
 
 
@@ -111,6 +112,15 @@ def test_a_hot_key_is_not_gathered_in_one_partition(spark):
     assert sizes.largest < 1000
 
 
+@pytest.mark.usefixtures("cluster_sized_plans", "no_automatic_tuning")
+@pytest.mark.parametrize(("key_length", "join"), [(1, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
+def test_few_rows_with_long_strings_are_not_broadcast(spark, key_length, join):
+    table = spark.range(3).selectExpr(f"repeat(string(id), {key_length}) AS key", "id AS v")
+    joined = StoredLookup.of(table, ["key"]).join(table.select("key"), skewed=False)
+    assert join in physical_plan(joined)
+    assert_rows(joined, table)
+
+
 @pytest.mark.usefixtures("no_automatic_tuning")
 def test_category_codes_are_dense_across_partitions_and_never_recomputed(spark, tmp_path):
     train = spark.range(3000).selectExpr("nullif(id % 1000, 500) * 3 - 900 AS street")
