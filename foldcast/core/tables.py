@@ -47,6 +47,11 @@ def require_same_features(training: Sequence[str], scoring: Sequence[str]) -> No
         raise InputError(f"training and scoring features differ in {detail}")
 
 
+def id_fingerprint(rows: DataFrame) -> tuple[int, int | None]:
+    """Return the count and a hash of a table's unique ids, whatever their order."""
+    return tuple(rows.selectExpr("count(*)", f"bit_xor(xxhash64(bigint({ID})))").first())
+
+
 def with_origin(train: DataFrame, score: DataFrame) -> DataFrame:
     """Stack training and scoring rows, told apart by ``origin``. Absent columns are null."""
     return train.selectExpr("'train' AS origin", "*").unionByName(

@@ -1,12 +1,25 @@
-"""Two public MLlib constructors that PySpark wraps slowly or not at all."""
+"""Public MLlib constructors that PySpark wraps slowly or not at all."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from py4j.java_collections import JavaArray
 from pyspark import SparkContext
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
+
+
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Return a sparse vector with ascending ``indices``. JSON is the one way there without a UDF."""
+    parts = F.lit(0).alias("type"), F.lit(size).alias("size")
+    sparse = F.struct(*parts, indices.alias("indices"), values.alias("values"))
+    holder = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), holder)["vector"]
 
 
 def term_counter(terms: Sequence[str]) -> CountVectorizerModel:
@@ -21,7 +34,27 @@ def term_counter(terms: Sequence[str]) -> CountVectorizerModel:
 
 def first_trees(model: GBTRegressionModel, n_trees: int) -> GBTRegressionModel:
     """Return the ensemble as it was after ``n_trees`` iterations, without training it again."""
-    ensemble = model._java_obj
+    return _ensemble(model.uid, *(part[:n_trees] for part in _trees_and_weights(model)))
+
+
+def followed_by(
+    model: GBTRegressionModel, more: GBTRegressionModel, first_weight: float
+) -> GBTRegressionModel:
+    """Return one ensemble of the trees of both, with a new weight for the first of ``more``."""
+    jvm, n_old, n_new = SparkContext._jvm, model.getNumTrees, more.getNumTrees
+    kinds = jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, jvm.double
+    trees, weights = (SparkContext._gateway.new_array(kind, n_old + n_new) for kind in kinds)
+    for source, start in ((model, 0), (more, n_old)):
+        for part, combined in zip(_trees_and_weights(source), (trees, weights)):
+            jvm.java.lang.System.arraycopy(part, 0, combined, start, len(part))
+    weights[n_old] = float(first_weight)
+    return _ensemble(model.uid, trees, weights)
+
+
+def _trees_and_weights(model: GBTRegressionModel) -> tuple[JavaArray, JavaArray]:
+    return model._java_obj.trees(), model._java_obj.treeWeights()
+
+
+def _ensemble(uid: str, trees: JavaArray, weights: JavaArray) -> GBTRegressionModel:
     constructor = SparkContext._jvm.org.apache.spark.ml.regression.GBTRegressionModel
-    trees, weights = ensemble.trees()[:n_trees], ensemble.treeWeights()[:n_trees]
-    return GBTRegressionModel(constructor(model.uid, trees, weights))
+    return GBTRegressionModel(constructor(uid, trees, weights))

@@ -17,8 +17,10 @@ JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCo
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
@@ -30,16 +32,22 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+def _tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Sample tables that are large enough for models to learn and for vocabularies to fill."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -69,6 +77,7 @@ def cluster_sized_plans(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower the size limits, so that small tables take the plans that are meant for huge ones."""
     monkeypatch.setattr("foldcast.operators.lookup.MAX_BROADCAST_ROWS", 10)
     monkeypatch.setattr("foldcast.operators.lookup.HOT_KEYS", 3)
+    monkeypatch.setattr("foldcast.operators.categories.MAX_INLINE_CATEGORIES", 20)
     monkeypatch.setattr("foldcast.operators.medians.MAX_GROUP_VALUES", 8)
     monkeypatch.setattr("foldcast.operators.early_stopping.BLOCK_BITS", 4)
 
