@@ -19,13 +19,15 @@ from foldcast.plans.flats import ensemble
 from foldcast.plans.flats.backtests import RECENT_FROM
 from foldcast.plans.flats.features import N_FOLDS
 from foldcast.plans.flats.forecast import FlatForecastJob
+from foldcast.plans.flats.pricing import FlatPricingModel, write_prices
 from foldcast.plans.houses import forecast as houses
 from foldcast.plans.posts.classification import PostClassificationJob
 from foldcast.plans.posts.features import WORDS_AND_CHARACTERS, WORDS_ONLY
 from foldcast.session import build_session
 from foldcast.sources.inputs import FORMATS, read_input
 from foldcast.sources.schemas import DATASETS, FLATS, HOUSES, POSTS, Dataset
-from foldcast.sources.uploads import UploadTable, uploads_from_files
+from foldcast.sources.upload_files import load_new_files
+from foldcast.sources.uploads import UploadTable
 from foldcast.streaming import flats as flat_streams
 from foldcast.streaming import posts as post_streams
 from foldcast.streaming.job import StreamJob
@@ -71,6 +73,20 @@ def _forecast_flats(spark: SparkSession, args: Arguments) -> None:
     job.run(*_inputs(spark, args, FLATS), resume=args.resume, fresh_start=args.fresh_start)
 
 
+def _train_flats(spark: SparkSession, args: Arguments) -> None:
+    """Train the flat models and save them, for pricing listings later."""
+    train = read_input(spark, args.train, FLATS, args.format)
+    budget = _budget(args, ensemble.FULL_BUDGET, ensemble.QUICK_BUDGET)
+    model = FlatPricingModel.train(train, args.output, budget, n_folds=args.folds)
+    model.save(child(args.output, "model"))
+
+
+def _price_flats(spark: SparkSession, args: Arguments) -> None:
+    """Price listings with saved flat models, without any training data."""
+    model = FlatPricingModel.load(spark, args.model)
+    write_prices(model, read_input(spark, args.score, FLATS, args.format), args.output)
+
+
 def _forecast_houses(spark: SparkSession, args: Arguments) -> None:
     """Forecast house prices with boosted trees."""
     budget = _budget(args, houses.FULL_BUDGET, houses.QUICK_BUDGET)
@@ -85,9 +101,8 @@ def _classify_posts(spark: SparkSession, args: Arguments) -> None:
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Load new CSV files into a typed table and quarantine their bad records."""
-    dataset = DATASETS[args.dataset]
-    table = UploadTable(spark, args.output, dataset)
-    table.load_new(uploads_from_files(spark, args.files, dataset))
+    table = UploadTable(spark, args.output, DATASETS[args.dataset])
+    load_new_files(spark, args.files, table)
     n_stored, n_rejected = table.accepted().count(), table.quarantine().count()
     logger.info("The table holds %d rows and its quarantine %d", n_stored, n_rejected)
 
@@ -118,9 +133,12 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     write_table(rows, child(args.output, args.name)).show()
 
 
-def _add_input_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--train", required=True, help="labelled rows: a path or a table name")
-    parser.add_argument("--score", required=True, help="rows to predict: a path or a table name")
+def _add_input_options(
+    parser: argparse.ArgumentParser, names: Sequence[str] = ("--train", "--score")
+) -> None:
+    purposes = {"--train": "labelled rows", "--score": "rows to predict"}
+    for name in names:
+        parser.add_argument(name, required=True, help=f"{purposes[name]}: a path or a table name")
     parser.add_argument("--format", choices=FORMATS, help="default: csv by suffix, else parquet")
 
 
@@ -150,6 +168,15 @@ def build_parser() -> argparse.ArgumentParser:
     flats.add_argument("--folds", type=int, default=N_FOLDS, help="the number of time folds")
     flats.add_argument("--recent-from", default=RECENT_FROM, help="first month of the recent error")
 
+    training = command("train-flats", _train_flats)
+    _add_input_options(training, ["--train"])
+    _add_budget_options(training)
+    training.add_argument("--folds", type=int, default=N_FOLDS, help="the number of time folds")
+
+    pricing = command("price-flats", _price_flats)
+    _add_input_options(pricing, ["--score"])
+    pricing.add_argument("--model", required=True, help="the folder 'model' of a training run")
+
     house_parser = command("houses", _forecast_houses)
     _add_input_options(house_parser)
     _add_budget_options(house_parser)

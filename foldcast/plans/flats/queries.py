@@ -1,7 +1,7 @@
 """Named queries over the flat tables in ``data_dir``.
 
 A query that writes takes an ``output_dir``; without one it uses a new folder under
-``spark.checkpoint.dir``. Queries that train use the quick budget unless given another.
+``spark.checkpoint.dir``. A query that trains takes a ``budget``.
 """
 
 from __future__ import annotations
@@ -26,14 +26,16 @@ from foldcast.operators.time_folds import WARM_UP
 from foldcast.plans.flats import backtests, features
 from foldcast.plans.flats.backtests import RECENT_FROM
 from foldcast.plans.flats.ensemble import (
+    FULL_BUDGET,
     MEMBERS,
     QUICK_BUDGET,
     Trainer,
-    prepare_forecast,
+    score_member,
     validate_ensemble,
 )
 from foldcast.plans.flats.features import MARKET_LEVEL, MONTH, PRICE, STREET, STREET_ENCODER
 from foldcast.plans.flats.forecast import FlatForecastJob
+from foldcast.plans.flats.pricing import FlatPricingModel, write_prices
 from foldcast.sources.checkpoints import ForecastCheckpoints
 from foldcast.sources.inputs import read_table
 from foldcast.sources.reports import publish_report
@@ -44,6 +46,9 @@ STORED_FOLDS = range(1, features.N_FOLDS + 1)
 
 STREET_MEDIAN_RANK_ERROR = 0.01
 
+# Large steps, but only patience or the full number of trees ends a fit.
+UNTIL_STOPPED = replace(FULL_BUDGET, step=QUICK_BUDGET.step)
+
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flats_train")
@@ -172,7 +177,7 @@ def flat_street_encoding_oof(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They come from earlier folds only, so validation sees a street as a real forecast would.
     """
-    encoded = features.with_past_street_prices(*features.with_folds(_train(spark, data_dir)))
+    encoded = features.PriceHistory.fit(_train(spark, data_dir)).with_street_prices()
     return encoded.select(ID, "fold", *features.STREET_FEATURES)
 
 
@@ -231,8 +236,8 @@ def flat_baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     The rules predict the earlier median price, the street's mean price, and the street's price per
     square metre times the area.
     """
-    listings, folds = features.with_folds(_train(spark, data_dir))
-    encoded = features.with_past_street_prices(listings, folds).where(f"fold > {WARM_UP}")
+    history = features.PriceHistory.fit(_train(spark, data_dir))
+    encoded = history.with_street_prices().where(f"fold > {WARM_UP}")
     rules = {
         "median": STREET_ENCODER.fallback_names.median,
         "street_mean": "street_price_mean",
@@ -346,10 +351,10 @@ def _boost(
     """Train one member, report its errors, checkpoint it and return all its predictions."""
     output_dir = output_dir or new_folder(spark, "flats")
     checkpoints = ForecastCheckpoints(spark, child(output_dir, "checkpoints"))
-    train, score = _train(spark, data_dir), _score(spark, data_dir)
-    trainer, scoring_table = prepare_forecast(train, score, budget)
+    trainer = Trainer.prepare(_train(spark, data_dir), budget)
+    scoring_table = trainer.scoring_features(_score(spark, data_dir))
     member = trainer.fit(MEMBERS[name])
-    checkpoints.save_predictions(name, trainer.score(member, scoring_table))
+    checkpoints.save_predictions(name, score_member(name, member, scoring_table))
     validated = trainer.out_of_fold({name: member})
     errors = mae_report(validated, PRICE, {name: prediction_column(name)})
     publish_report(errors.orderBy("scope"), output_dir, f"fold_errors_{name}")
@@ -406,6 +411,30 @@ def flat_price_forecast(
     return job.run(_train(spark, data_dir), _score(spark, data_dir), fresh_start=True).prices
 
 
+def flat_learning_curves(
+    spark: SparkSession, data_dir: str, budget: Budget = UNTIL_STOPPED
+) -> DataFrame:
+    """Return each member's validation error per fold after every tree, until patience runs out.
+
+    The curves show how many trees a fit needs, and how fast it overfits after its best one.
+    """
+    trainer = Trainer.prepare(_train(spark, data_dir), budget)
+    return trainer.learning_curves(trainer.fit_members(MEMBERS))
+
+
+def flat_saved_model_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
+) -> DataFrame:
+    """Train and save the ensemble, then price the scoring listings as a later run would.
+
+    The model goes to ``<output_dir>/model``, and pricing uses nothing but what is loaded from there.
+    """
+    output_dir = output_dir or new_folder(spark, "flats")
+    folder = child(output_dir, "model")
+    FlatPricingModel.train(_train(spark, data_dir), output_dir, budget).save(folder)
+    return write_prices(FlatPricingModel.load(spark, folder), _score(spark, data_dir), output_dir)
+
+
 class _DrillStop(Exception):
     """Ends the first attempt of the restart drill."""
 

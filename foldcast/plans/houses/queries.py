@@ -1,32 +1,38 @@
 """Named queries over the house tables in ``data_dir``.
 
 A query that writes takes an ``output_dir``; without one it uses a new folder under
-``spark.checkpoint.dir``. Queries that train use the quick budget unless given another.
+``spark.checkpoint.dir``. A query that trains trees takes a ``budget``.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.core.storage import child, new_folder
-from foldcast.core.tables import ID, with_origin
+from foldcast.core.tables import ID, materialize, with_origin
 from foldcast.functions.numeric import to_log_scale
 from foldcast.operators import imputation, profiling
 from foldcast.operators.boosting import Budget
 from foldcast.operators.categories import category_code_table
-from foldcast.operators.imputation import FillRules, GroupMedians, Imputer
+from foldcast.operators.imputation import FillRules, Imputer, ValueCounts
 from foldcast.operators.lookup import lookup
 from foldcast.operators.predictions import attach_labels
 from foldcast.operators.regression_metrics import squared_error_report
+from foldcast.operators.ridge import RidgeModel
+from foldcast.operators.splits import train_and_valid
 from foldcast.plans.houses import features
 from foldcast.plans.houses.features import FILL_RULES, LIVING_AREA, LOG_PRICE, PRICE
 from foldcast.plans.houses.forecast import (
+    FULL_BUDGET,
     QUICK_BUDGET,
     HoldoutModel,
     HouseForecastJob,
     write_learning_curve,
 )
+from foldcast.plans.houses.locations import neighborhood_prices
 from foldcast.sources.inputs import read_table
 
 HISTOGRAM_BINS = 100
@@ -154,8 +160,9 @@ def house_fill_frontage(spark: SparkSession, data_dir: str) -> DataFrame:
     one.
     """
     train = _train(spark, data_dir)
-    overall = imputation.column_medians(train, ["lot_frontage"])["lot_frontage"]
-    medians = GroupMedians.fit(train, "lot_frontage", "neighborhood")
+    counts = ValueCounts.of(train, ["lot_frontage"], FILL_RULES.group_medians)
+    overall = counts.medians(["lot_frontage"])["lot_frontage"]
+    medians = counts.group_medians("lot_frontage")
     source = """CASE WHEN lot_frontage IS NOT NULL THEN 'own'
                      WHEN group_median IS NOT NULL THEN 'neighborhood'
                      ELSE 'overall' END"""
@@ -199,6 +206,16 @@ def house_fill_remaining(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.list_fills_with_own_medians(train, _score(spark, data_dir), columns, ID)
 
 
+def house_fill_own_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the scoring houses without a single gap, filled as :func:`house_fill_remaining` lists.
+
+    It suits a batch whose houses differ from those of training, at the price that a house's fills
+    depend on the batch that it comes in.
+    """
+    imputer = features.fit_imputer(_train(spark, data_dir), replace(FILL_RULES, own_medians=True))
+    return imputer.transform(_score(spark, data_dir))
+
+
 def house_fill_simple(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return both tables with ``'None'`` or the training median in every gap.
 
@@ -232,6 +249,20 @@ def house_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return squared_error_report(pairs, PRICE, "pred", ["model"])
 
 
+def house_linear_baseline(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """Fit a ridge regression of log prices on the train split, and predict both splits.
+
+    Every row also carries the error on the held-out houses, which is the bar for the trees.
+    """
+    table = features.HoldoutTable.of(_train(spark, data_dir)).rows
+    columns = features.feature_names(table)
+    model = RidgeModel.fit(train_and_valid(table)[0], LOG_PRICE, columns, penalty)
+    predicted = model.predict(table, "log_pred").select(ID, "split", LOG_PRICE, "log_pred")
+    predicted = materialize(predicted, "linear-predictions")
+    error = f"sqrt(avg(pow(log_pred - {LOG_PRICE}, 2))) AS valid_rmse"
+    return lookup(predicted, train_and_valid(predicted)[1].selectExpr(error), keys=[], table_rows=1)
+
+
 def house_boost_holdout(
     spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:
@@ -255,6 +286,21 @@ def house_learning_curve(
     return curve
 
 
+def house_neighborhood_prices(
+    spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGET
+) -> DataFrame:
+    """Tell what location is worth: the price of one and the same house in every neighborhood.
+
+    The model is trained in small steps until early stopping ends it. Every row also carries its
+    best iteration, the number of trees trained and its holdout error.
+    """
+    train = _train(spark, data_dir)
+    holdout = HoldoutModel.train(train, budget)
+    n_rounds = F.lit(holdout.fit.last.n_trees).alias("n_rounds")
+    outcome = holdout.errors().select("best_iter", n_rounds, "rmsle")
+    return lookup(neighborhood_prices(holdout, train), outcome, keys=[], table_rows=1)
+
+
 def house_price_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, budget: Budget = QUICK_BUDGET
 ) -> DataFrame:

@@ -41,6 +41,14 @@ def test_jobs_run_from_csv_files(small_dir, tmp_path, job, options, result, labe
     assert sorted(int(row["id"]) for row in written) == expected
 
 
+def test_flats_are_trained_in_one_run_and_priced_in_another(small_dir, tmp_path):
+    train, score = (str(Path(small_dir) / f"flats_{part}.parquet") for part in ("train", "score"))
+    output = ["--output", str(tmp_path)]
+    assert main(["train-flats", "--train", train, "--trees", "1", "--folds", "1", *output]) == 0
+    assert main(["price-flats", "--score", score, "--model", str(tmp_path / "model"), *output]) == 0
+    assert len(read_csv_folder(tmp_path / "forecast")) == len(read_records(small_dir, "flats_score"))
+
+
 def test_ingest_can_be_repeated(spark, small_dir, tmp_path):
     files, output = exported(small_dir, tmp_path, "posts_train"), str(tmp_path / "table")
     for _ in range(2):
