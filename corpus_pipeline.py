@@ -26,7 +26,7 @@ from foldcast.sources.inputs import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier takes for junk.
 
-    A null text is judged as an empty one. Repeated rows stay or go together, a score exactly at
+    Null and blank texts go. Repeated rows stay or go together, a score exactly at
     the cut stays, and all columns are returned as they came.
     """
     score = queries.fit_quality(spark, sf_dir).score(spark)

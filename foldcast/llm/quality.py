@@ -37,6 +37,9 @@ STATISTICS = (
 # Shares are taken as if a text had this many more words, so that a few words prove nothing.
 _PRIOR_WORDS = 8
 
+# The signs of ordinary prose. All others that are no letter or digit count as symbols.
+_PUNCTUATION = ".,;:'\"()-‘’“”„«»–—"
+
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
     """Return a row of :data:`STATISTICS` for each text.
@@ -59,7 +62,9 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     letters = spelling.totals(np.strings.isalpha(signs))
     capitals = spelling.totals(np.strings.isupper(signs))
     stops = spelling.totals(signs == ".")
-    ordinary = np.strings.isalnum(signs) | np.isin(signs, list(".,;:'\"()-"))
+    symbols = spelling.totals(~np.strings.isalnum(signs) & ~np.isin(signs, list(_PUNCTUATION)))
+    # Numbers, addresses and codes occur in good text too, whatever other signs they hold.
+    no_digit = spelling.totals(np.strings.isdigit(signs)) == 0
 
     previous = np.roll(codes.values, 1).astype(np.int64)
     previous[run_starts(codes.owners())] = n_distinct
@@ -75,9 +80,9 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
             share(n_words - pairs.distinct((n_distinct + 1) ** 2).lengths),
             share(codes.totals(previous == codes.values)),
             share(count((letters > 0) & (letters <= 3))),
-            share(count(letters == 0)),
+            share(count((letters == 0) & no_digit)),
             share(count((letters > 1) & (capitals == letters))),
-            share(count(spelling.totals(~ordinary) > 0)),
+            share(count((symbols > 0) & no_digit)),
             share(count(stops > 0)),
         ]
     )
@@ -178,18 +183,19 @@ class QualityClassifier:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Return the chance that each text is good."""
-        if self.classes is None:
-            return np.full(len(texts), self.prior)
         points = text_statistics(texts)
+        has_words = points[:, STATISTICS.index("words")] > 0
+        if self.classes is None:
+            return has_words * self.prior
         junk, good = (gaussian.log_density(points) for gaussian in self.classes)
-        return np.exp(-np.logaddexp(0, junk - good))
+        return has_words * np.exp(-np.logaddexp(0, junk - good))
 
     def score(self, spark: SparkSession, text_col: str = "text") -> Column:
         """Return the chance that a row's whole text is good, as a column that needs no shuffle.
 
-        A null text is scored as an empty one, whose counts are all zero. Equal texts get equal
-        scores, whatever the other columns hold. Without both labels, every score is the smoothed
-        share of good documents, which is 0.5 if there were no labels at all.
+        Null, empty and blank texts score 0. Equal texts get equal scores, whatever the other
+        columns hold. Without both labels, any other text scores the smoothed share of good
+        documents, which is 0.5 if there were no labels at all.
         """
         return map_values(
             spark, lambda texts: pa.array(self.probabilities(texts)), "double", text_of(text_col)

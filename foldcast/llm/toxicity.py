@@ -5,9 +5,9 @@ flags neutral mentions. Here every labelled sentence with an identity term is al
 other terms of its kind, and any change of the score between the two is penalised (counterfactual
 logit pairing; Garg and others, 2019).
 
-The model is a logistic regression on the presence of words, word beginnings and word pairs. Only
-features that are clearly more frequent in toxic texts take part, so a long harmless text gathers
-no evidence, and an insult is not diluted by the text around it.
+The model is a logistic regression on a text's distinct words, their beginnings and its word pairs.
+Only features that are clearly more frequent in toxic texts take part, so a long harmless text
+gathers little evidence, and an insult is not diluted by the text around it.
 """
 
 from __future__ import annotations
@@ -21,11 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from foldcast.core.execution import training_partitions
 from foldcast.core.tables import materialize
 from foldcast.llm.counterfactuals import IDENTITY_GROUPS, IdentitySwapper
 from foldcast.llm.support.arrays import Ragged, RunningHash, mix, run_starts
@@ -42,14 +41,15 @@ from foldcast.llm.support.tasks import (
     text_of,
 )
 from foldcast.llm.support.words import Words
+from foldcast.operators.mllib import sparse_vector
 
 # The lengths in bytes of the word beginnings, which stand in for stems in any language.
 STEM_BYTES = (4, 5, 6, 7)
 
 # A feature must be this many times more frequent in toxic texts, and its G statistic this high,
-# which chance reaches once in a hundred times.
+# which chance reaches once in a thousand times.
 MIN_LIFT = 3
-MIN_EVIDENCE = 6.6
+MIN_EVIDENCE = 10.8
 
 # A table with this many bits of each feature turns most of a text's hashes away before a search.
 _FILTER_BITS = 20
@@ -57,8 +57,6 @@ _FILTER_BITS = 20
 # The value of the feature that marks a counterfactual row. It is large to escape regularisation.
 _PAIR_MARK = 100.0
 
-_ROWS_PER_PARTITION = 100_000
-
 
 @dataclass(frozen=True)
 class Training:
@@ -67,7 +65,7 @@ class Training:
     Attributes:
         sample_per_class: The most documents of each label that are learned from.
         max_features: The most features that get a weight.
-        penalty: The strength of the elastic-net penalty, in units of one document's loss.
+        penalty: The strength of the ridge penalty, in units of one document's loss.
         pairing: The weight of the counterfactual penalty per pair of sentences. 0 turns it off.
         identity_groups: Lists of interchangeable words, each beginning with a neutral one.
     """
@@ -105,23 +103,28 @@ class _TextFeatures:
 
     def document_counts(self, is_toxic: np.ndarray) -> Columns:
         """Return each feature, and how many toxic and how many other texts have it."""
-        codes = self.words.codes.distinct(len(self.of_word))
-        spelled = self.of_word.take(codes.values)
-        hashes = np.concatenate([spelled.values, self.pairs.values])
-        owners = np.concatenate([np.repeat(codes.owners(), spelled.lengths), self.pairs.owners()])
+        owners, hashes = self._occurrences(self.of_word, self.pairs)
         features, numbers = np.unique(hashes, return_inverse=True)
-        present = _rows_of(owners, numbers, len(codes), len(features))
+        present, _ = _tally(owners, numbers, len(self.pairs), len(features))
         toxic = np.bincount(present.values[is_toxic[present.owners()]], minlength=len(features))
         return features.view(np.int64), toxic, np.bincount(present.values) - toxic
 
-    def among(self, features: np.ndarray) -> Ragged:
-        """Return for each text the positions, in order, of the sorted ``features`` that it has."""
-        of_word, pairs = _positions(self.of_word, features), _positions(self.pairs, features)
-        codes = self.words.codes.where(of_word.lengths[self.words.codes.values] > 0)
+    def vectors(self, features: np.ndarray, scales: np.ndarray) -> tuple[Ragged, Ragged]:
+        """Return each text's sparse vector over the sorted ``features``, as indices and values.
+
+        A value is the feature's scale times the dampened number of its occurrences.
+        """
+        found = self._occurrences(_positions(self.of_word, features), _positions(self.pairs, features))
+        indices, counts = _tally(*found, len(self.pairs), len(features))
+        return indices, Ragged(np.log2(1 + counts) * scales[indices.values], indices.bounds)
+
+    def _occurrences(self, of_word: Ragged, pairs: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """List the text and the feature of every distinct word's features and of every pair."""
+        codes = self.words.codes
+        codes = codes.where(of_word.lengths[codes.values] > 0).distinct(len(of_word))
         spelled = of_word.take(codes.values)
         owners = np.concatenate([np.repeat(codes.owners(), spelled.lengths), pairs.owners()])
-        numbers = np.concatenate([spelled.values, pairs.values])
-        return _rows_of(owners, numbers, len(codes), len(features))
+        return owners, np.concatenate([spelled.values, pairs.values])
 
 
 def _positions(hashes: Ragged, features: np.ndarray) -> Ragged:
@@ -132,11 +135,13 @@ def _positions(hashes: Ragged, features: np.ndarray) -> Ragged:
     return Ragged(places, hashes.bounds).where(features[places] == hashes.values)
 
 
-def _rows_of(owners: np.ndarray, numbers: np.ndarray, n_rows: int, limit: int) -> Ragged:
-    """Sort pairs of a row and a number into rows of distinct numbers."""
-    keys = np.sort(owners * limit + numbers)
-    owners, numbers = np.divmod(keys[run_starts(keys)], max(limit, 1))
-    return Ragged(numbers, np.searchsorted(owners, np.arange(n_rows + 1)))
+def _tally(
+    owners: np.ndarray, numbers: np.ndarray, n_rows: int, limit: int
+) -> tuple[Ragged, np.ndarray]:
+    """Sort pairs of a row and a number into rows of distinct numbers, and count each of those."""
+    keys, counts = np.unique(owners * limit + numbers, return_counts=True)
+    owners, numbers = np.divmod(keys, max(limit, 1))
+    return Ragged(numbers, np.searchsorted(owners, np.arange(n_rows + 1))), counts
 
 
 @dataclass(frozen=True)
@@ -180,8 +185,8 @@ class ToxicityClassifier:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Return the chance that each text is toxic."""
-        present = _TextFeatures.of(texts).among(self.features)
-        evidence = np.bincount(present.owners(), self.weights[present.values], len(texts))
+        _, terms = _TextFeatures.of(texts).vectors(self.features, self.weights)
+        evidence = np.bincount(terms.owners(), terms.values, len(texts))
         return np.exp(-np.logaddexp(0, -self.intercept - evidence))
 
     def score(self, spark: SparkSession, text_col: str = "text") -> Column:
@@ -232,9 +237,8 @@ def _select_features(
 
 def _labelled_rows(sample: DataFrame, features: np.ndarray, scales: np.ndarray) -> DataFrame:
     def vectorize(batch: pa.RecordBatch) -> Columns:
-        present = _TextFeatures.of(batch["text"]).among(features)
-        values = Ragged(scales[present.values], present.bounds)
-        return present.to_lists(), values.to_lists(), batch["label"], np.ones(batch.num_rows)
+        indices, values = _TextFeatures.of(batch["text"]).vectors(features, scales)
+        return indices.to_lists(), values.to_lists(), batch["label"], np.ones(batch.num_rows)
 
     schema = "indices array<int>, values array<double>, label int, weight double"
     return map_slices(sample, vectorize, schema)
@@ -266,13 +270,13 @@ def _differences(
     batches: Batches, swapper: IdentitySwapper, features: np.ndarray, scales: np.ndarray
 ) -> Iterator[Columns]:
     for sentences in _sentence_pairs(batches, swapper):
-        present = _TextFeatures.of(pa.array(sentences)).among(features)
-        indices, values = [], []
-        for row in range(0, len(sentences), 2):
-            if len(changed := np.setxor1d(present[row], present[row + 1], assume_unique=True)):
-                indices.append(changed)
-                values.append(scales[changed] * np.where(np.isin(changed, present[row]), 1, -1))
-        yield indices, values
+        indices, values = _TextFeatures.of(pa.array(sentences)).vectors(features, scales)
+        pairs, is_variant = np.divmod(indices.owners(), 2)
+        cells, places = np.unique(pairs * len(features) + indices.values, return_inverse=True)
+        changes = np.bincount(places, np.where(is_variant, -values.values, values.values))
+        pairs, numbers = np.divmod(cells[changes != 0], len(features))
+        bounds = np.append(np.flatnonzero(run_starts(pairs)), len(pairs))
+        yield Ragged(numbers, bounds).to_lists(), Ragged(changes[changes != 0], bounds).to_lists()
 
 
 def _sentence_pairs(batches: Batches, swapper: IdentitySwapper) -> Iterator[list[str]]:
@@ -298,14 +302,11 @@ def _fit_logistic(rows: DataFrame, width: int, penalty: float) -> tuple[np.ndarr
     merged = materialize(merged, "toxicity-rows")
     n_rows, total_weight = merged.selectExpr("count(*)", "sum(weight)").first()
 
-    sparse = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), "indices", "values")
-    holder = StructType([StructField("vector", VectorUDT())])
-    vector = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), holder)["vector"]
-    vectors = merged.coalesce(math.ceil(n_rows / _ROWS_PER_PARTITION)).withColumn("features", vector)
+    vector = sparse_vector(width, F.col("indices"), F.col("values"))
+    vectors = merged.coalesce(training_partitions(n_rows)).withColumn("features", vector)
     model = LogisticRegression(
         weightCol="weight",
         regParam=penalty / total_weight,
-        elasticNetParam=0.5,
         standardization=False,
         maxIter=100,
         tol=1e-5,
