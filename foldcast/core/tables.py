@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foldcast.core.storage import child, scratch_folder, write_result
+from foldcast.core.storage import child, files_below, scratch_folder, write_result
 from foldcast.functions.expressions import quoted
 
 # The column that identifies a row, in every table.
@@ -65,6 +65,13 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_new_table(rows: DataFrame, folder: str) -> DataFrame:
+    """Like :func:`write_table`, but refuse a folder that holds anything at all."""
+    if files_below(rows.sparkSession, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    return write_table(rows, folder)
+
+
 def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     folder = child(scratch_folder(rows.sparkSession, purpose), "rows")

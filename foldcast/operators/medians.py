@@ -31,7 +31,7 @@ _EVEN_BIN = """CASE WHEN _value = _low THEN -1
 
 
 def needs_narrowing(largest_group: int) -> bool:
-    """Tell whether medians of such groups take several passes, so that their rows should be stored."""
+    """Tell whether medians of groups up to this size take several passes over their rows."""
     return largest_group > MAX_GROUP_VALUES
 
 

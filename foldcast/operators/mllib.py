@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Return a sparse vector with ascending ``indices``. JSON is the one way there without a UDF."""
+    """Return a sparse vector with ascending ``indices``. Only JSON leads there without a UDF."""
     parts = F.lit(0).alias("type"), F.lit(size).alias("size")
     sparse = F.struct(*parts, indices.alias("indices"), values.alias("values"))
     holder = StructType([StructField("vector", VectorUDT())])

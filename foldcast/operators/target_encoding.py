@@ -127,7 +127,7 @@ class TargetEncoder:
     def _both_levels(
         self, rows: DataFrame, sizes: GroupSizes, n_horizons: int = 0
     ) -> list[DataFrame]:
-        """Return the statistics per key and those over all keys, for each horizon if there are any."""
+        """Return the statistics per key and over all keys, by horizon if there are any."""
         within = [_HORIZON] if n_horizons else []
         if needs_narrowing(sizes.rows):
             needed = [self.key, self.target, self.units, *(["fold"] if n_horizons else [])]

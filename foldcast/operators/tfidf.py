@@ -68,7 +68,8 @@ def term_occurrences(documents: DataFrame, terms: Column, keep: Sequence[str] =
     """Return a row per occurrence of a ``term``, and one more ``per_document`` that holds it."""
     return (
         documents.select(*keep, terms.alias("terms"))
-        .selectExpr(*keep, "posexplode(array(terms, array_distinct(terms))) AS (per_document, terms)")
+        .selectExpr(*keep, "array(terms, array_distinct(terms)) AS lists")
+        .selectExpr(*keep, "posexplode(lists) AS (per_document, terms)")
         .selectExpr(*keep, "per_document", "explode(terms) AS term")
     )
 

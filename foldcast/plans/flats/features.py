@@ -142,14 +142,18 @@ class PriceHistory:
     streets: FoldEncoding
 
     @classmethod
-    def fit(cls, train: DataFrame, n_folds: int = N_FOLDS, for_scoring: bool = False) -> PriceHistory:
+    def fit(
+        cls, train: DataFrame, n_folds: int = N_FOLDS, for_scoring: bool = False
+    ) -> PriceHistory:
         """Summarise the listings. With ``for_scoring``, the same passes serve new listings too.
 
         One aggregation by street and month yields the folds, the market level and the sizes that
         choose the plans. Only the medians need the listings again.
         """
         cells = with_month(train).groupBy(STREET, MONTH).agg(
-            F.count("*").alias("count"), F.count(PRICE).alias("n_values"), F.sum(PRICE).alias("total")
+            F.count("*").alias("count"),
+            F.count(PRICE).alias("n_values"),
+            F.sum(PRICE).alias("total"),
         )
         cells = materialize(cells, "street-months")
         market = MonthlyMeans.from_sums(cells, MONTH)

@@ -427,7 +427,7 @@ def flat_saved_model_scoring(
 ) -> DataFrame:
     """Train and save the ensemble, then price the scoring listings as a later run would.
 
-    The model goes to ``<output_dir>/model``, and pricing uses nothing but what is loaded from there.
+    The model goes to ``<output_dir>/model``, and pricing uses only what is loaded from there.
     """
     output_dir = output_dir or new_folder(spark, "flats")
     folder = child(output_dir, "model")

@@ -181,7 +181,7 @@ class HoldoutTable:
 
     @classmethod
     def of(cls, houses: DataFrame) -> HoldoutTable:
-        """Prepare raw, labelled houses: one pass for outliers and split, one for fills, one to apply."""
+        """Prepare raw houses in three passes: for outliers and split, for fills, and to apply."""
         require_columns(houses, (*REQUIRED_COLUMNS, PRICE), "the training houses")
         prices = materialize(houses.select(ID, PRICE, LIVING_AREA), "house-prices")
         outliers = find_outliers(prices)

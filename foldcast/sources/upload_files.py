@@ -39,21 +39,27 @@ def load_new_files(spark: SparkSession, path: str, table: UploadTable) -> None:
     blocks = _blocks(lines).withColumn("dataset", F.lit(table.dataset.name))
     blocks = materialize(table.not_loaded(blocks), "upload-blocks")
 
-    by_line = blocks.where("NOT multi_line").select(
-        "path", "block", "file_id", "dataset", "shift", layout(csv_text.split_fields(F.col("header")))
-    )
-    numbered = StoredLookup.of(by_line, ["path", "block"]).join(lines).dropna(subset="file_id")
+    header = layout(csv_text.split_fields(F.col("header")))
+    split = blocks.where("NOT multi_line").select("*", header).drop("header", "multi_line")
+    numbered = StoredLookup.of(split, ["path", "block"]).join(lines).dropna(subset="file_id")
     numbered = numbered.withColumn("record_no", F.expr("int(position + shift)"))
     records = check_split_records(numbered.drop("path", "block", "position", "shift"))
 
     whole = blocks.where("multi_line").select("path", "file_id", "dataset").distinct()
-    if paths := [row.path for row in collect_bounded(whole, MAX_BROADCAST_ROWS, "unsplittable files")]:
-        bodies = spark.read.text(path, wholetext=True).where(F.col("_metadata.file_path").isin(paths))
-        bodies = bodies.selectExpr("_metadata.file_path AS path", "value AS body")
-        records = records.unionByName(check_records(bodies.join(F.broadcast(whole), "path")))
+    if not whole.isEmpty():
+        records = records.unionByName(check_records(_with_bodies(whole, path)))
     table.store(records)
 
 
+def _with_bodies(files: DataFrame, pattern: str) -> DataFrame:
+    """Read the given files whole. The filter on the path keeps Spark from opening any other."""
+    hashes = collect_bounded(files.select(F.xxhash64("path")), MAX_BROADCAST_ROWS, "whole files")
+    wanted = f"xxhash64(_metadata.file_path) IN ({', '.join(f'{row[0]}L' for row in hashes)})"
+    bodies = files.sparkSession.read.text(pattern, wholetext=True).where(wanted)
+    bodies = bodies.selectExpr("_metadata.file_path AS path", "value AS body")
+    return bodies.join(F.broadcast(files), "path")
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
     """Describe each block's file, and give the ``shift`` from its positions to record numbers."""
     blocks = lines.groupBy("path", "block").agg(

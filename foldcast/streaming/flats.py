@@ -130,7 +130,8 @@ class ErrorMonitorStream(StreamJob):
             sums = (
                 batch.join(self._prices.where(F.col(ID).between(first, last)), ID)
                 .groupBy("model", MONTH)
-                .agg(F.count("*").alias("n_rows"), F.sum(absolute_error(PRICE, "pred")).alias("error"))
+                .agg(F.count("*"), F.sum(absolute_error(PRICE, "pred")))
+                .toDF("model", MONTH, "n_rows", "error")
             )
             self._errors.merge(sums, number)
         finally:

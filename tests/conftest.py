@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from foldcast.session import build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 
-# A small young generation keeps the JVM from claiming memory that thousands of tiny jobs never need.
+# A small young generation keeps the JVM from claiming memory that its many tiny jobs never need.
 JVM_OPTIONS = "-XX:+UseParallelGC -Xmn768m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 
 

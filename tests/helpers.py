@@ -8,7 +8,7 @@ import io
 import json
 import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime
 from pathlib import Path
 
@@ -126,10 +126,9 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
-def _settled(spark: SparkSession) -> SparkSession:
+def _settle(spark: SparkSession) -> None:
     """Wait until Spark has recorded all the work that has ended."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-    return spark
 
 
 @contextlib.contextmanager
@@ -138,7 +137,7 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     store, plans = spark._jsparkSession.sharedState().statusStore(), []
 
     def next_id() -> int:
-        _settled(spark)
+        _settle(spark)
         last = store.executionsList(max(store.executionsCount() - 1, 0), 1)
         return 0 if last.isEmpty() else last.head().executionId() + 1
 
@@ -158,7 +157,11 @@ def scans_of(table: str, plans: Iterable[str]) -> int:
     return count
 
 
-def bytes_read(spark: SparkSession) -> int:
-    """Return the bytes that this application has read from local files so far."""
-    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
-    return statistics.get("file").getLong("bytesRead")
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action, and return how many rows its stages have read from tables."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    _settle(spark)
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)

@@ -49,7 +49,8 @@ def test_a_column_without_training_gaps_can_use_its_own_median(spark):
 
 
 def test_own_medians_fill_exactly_what_is_listed_and_leave_the_rest_to_training(spark, awkward_dir):
-    expected = {row.id: row.asDict() for row in queries.house_fill_scoring(spark, awkward_dir).collect()}
+    from_training = queries.house_fill_scoring(spark, awkward_dir).collect()
+    expected = {row.id: row.asDict() for row in from_training}
     listed = queries.house_fill_remaining(spark, awkward_dir).collect()
     for cell in listed:
         expected[cell.id][cell.column_name] = cell.fill_value

@@ -113,7 +113,7 @@ def test_a_hot_key_is_not_gathered_in_one_partition(spark):
 
 
 @pytest.mark.usefixtures("cluster_sized_plans", "no_automatic_tuning")
-@pytest.mark.parametrize(("key_length", "join"), [(1, "BroadcastHashJoin"), (5000, "SortMergeJoin")])
+@pytest.mark.parametrize(("key_length", "join"), [(1, "BroadcastHash"), (5000, "SortMergeJoin")])
 def test_few_rows_with_long_strings_are_not_broadcast(spark, key_length, join):
     table = spark.range(3).selectExpr(f"repeat(string(id), {key_length}) AS key", "id AS v")
     joined = StoredLookup.of(table, ["key"]).join(table.select("key"), skewed=False)
