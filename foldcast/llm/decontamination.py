@@ -38,7 +38,12 @@ _MATCH_SQL = (
 )
 _TILE = pa.struct(dict.fromkeys(Tile._fields, pa.int64()))
 _MATCH = pa.struct(
-    {"coverage": pa.float64(), "item_id": pa.int64(), "n_items": pa.int64(), "tiles": pa.list_(_TILE)}
+    {
+        "coverage": pa.float64(),
+        "item_id": pa.int64(),
+        "n_items": pa.int64(),
+        "tiles": pa.list_(_TILE),
+    }
 )
 _NO_MATCH = (None, None, 0, [])
 
@@ -67,6 +72,13 @@ def _seeds(tokens: Ragged, width: int) -> tuple[Ragged, np.ndarray]:
     return Ragged(starts, bounds_of(counts)), RunningHash(tokens.values).of(starts, starts + width)
 
 
+def _by_key(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, Ragged]:
+    """Return the distinct keys in order, and the values of each."""
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[firsts]], Ragged(values[order], np.append(firsts, len(order)))
+
+
 @dataclass(frozen=True)
 class SeedIndex:
     """Benchmark items as word hashes, with the places where each distinct seed occurs in them."""
@@ -84,12 +96,9 @@ class SeedIndex:
         items = items.sort_by([("id", "ascending"), ("text", "ascending")])
         tokens = Words.normalized(items["text"].combine_chunks()).hashes()
         starts, hashes = _seeds(tokens, overlap.min_match)
-        order = np.argsort(hashes)
-        firsts = np.flatnonzero(run_starts(hashes[order]))
-        places = Ragged(starts.values[order], np.append(firsts, len(order)))
+        seeds, places = _by_key(hashes, starts.values)
         may_be_seed = np.zeros(1 << _FILTER_BITS, bool)
         may_be_seed[hashes >> (64 - _FILTER_BITS)] = True
-        seeds = hashes[order[firsts]]
         return cls(items["id"].to_pylist(), tokens, seeds, places, may_be_seed, overlap)
 
     def match(self, texts: pa.Array) -> pa.Array:
@@ -100,31 +109,51 @@ class SeedIndex:
         numbers = np.minimum(np.searchsorted(self.seeds, hashes[is_seed]), len(self.seeds) - 1)
         confirmed = self.seeds[numbers] == hashes[is_seed]
         is_seed[is_seed] = confirmed
-        hits = Ragged(numbers[confirmed], starts.where(is_seed).bounds)
+        starts = starts.where(is_seed)
+        hits = Ragged(numbers[confirmed], starts.bounds)
 
         matches = [_NO_MATCH] * len(texts)
         for row in np.flatnonzero(hits.lengths):
-            if found := list(self._contained(tokens[row], np.unique(hits[row]))):
+            seeds, places = _by_key(hits[row], starts[row] - tokens.bounds[row])
+            if found := list(self._contained(tokens[row], seeds, places)):
                 coverage, item, tiles = max(found, key=lambda match: match[0])
                 matches[row] = (coverage, self.item_ids[item], len(found), sorted(tiles))
         return pa.array(matches, _MATCH)
 
     def _contained(
-        self, text: np.ndarray, seeds: np.ndarray
+        self, text: np.ndarray, seeds: np.ndarray, in_text: Ragged
     ) -> Iterator[tuple[float, int, list[Tile]]]:
-        # Tiles consist of shared seeds, so the words under those bound an item's coverage.
-        places, width = np.sort(self.places.take(seeds).values), self.overlap.min_match
-        new_words = np.minimum(np.diff(places, prepend=-width), width)
+        """Tile the items that a text's distinct ``seeds`` could cover well enough."""
+        in_items, width = self.places.take(seeds), self.overlap.min_match
+        order = np.argsort(in_items.values)
+        places, shared = in_items.values[order], in_items.owners()[order]
         items = np.searchsorted(self.items.bounds, places, side="right") - 1
         firsts = np.flatnonzero(run_starts(items))
-        items, reach = items[firsts], np.add.reduceat(new_words, firsts)
-        sizes = self.items.bounds[items + 1] - self.items.bounds[items]
+        items, shared = items[firsts], Ragged(shared, np.append(firsts, len(order)))
 
-        for item in items[reach / sizes >= self.overlap.min_coverage]:
-            tiles = greedy_tiles(self.items[item], text, width)
-            coverage = sum(tile.length for tile in tiles) / len(self.items[item])
+        # Tiles consist of shared seeds, so the words under those bound an item's coverage.
+        reach = shared.totals(np.minimum(np.diff(places, prepend=-width), width))
+        sizes = self.items.bounds[items + 1] - self.items.bounds[items]
+        for i in np.flatnonzero(reach / sizes >= self.overlap.min_coverage):
+            seed_starts = in_text.take(np.unique(shared[i])).values
+            tiles = _tiles_at_seeds(self.items[items[i]], text, seed_starts, width)
+            coverage = sum(tile.length for tile in tiles) / sizes[i]
             if coverage >= self.overlap.min_coverage:
-                yield coverage, item, tiles
+                yield coverage, items[i], tiles
+
+
+def _tiles_at_seeds(
+    item: np.ndarray, text: np.ndarray, seed_starts: np.ndarray, width: int
+) -> list[Tile]:
+    """Tile only the passages under the seeds, so that the rest of a long text costs nothing.
+
+    A word that matches no other stands after each passage, and keeps tiles from bridging two.
+    """
+    covered = np.unique(seed_starts[:, None] + np.arange(width))
+    ends = np.flatnonzero(np.diff(covered) > 1) + 1
+    passages, places = np.insert(text[covered], ends, 0), np.insert(covered, ends, -1)
+    tiles = greedy_tiles(item, passages, width)
+    return [tile._replace(text_start=int(places[tile.text_start])) for tile in tiles]
 
 
 @dataclass(frozen=True)
@@ -146,7 +175,8 @@ class Benchmark:
         Words are runs of letters and digits, in lower case. Items with the same text count once,
         under the lowest id. Null items, and those shorter than ``min_match``, match nothing.
         """
-        distinct = ids_and_texts(items, id_col, text_col).groupBy("text").agg(F.min("id").alias("id"))
+        texts = ids_and_texts(items, id_col, text_col)
+        distinct = texts.groupBy("text").agg(F.min("id").alias("id"))
         size = distinct.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0]
         n_parts = math.ceil(size / PART_BYTES)
         if n_parts > MAX_PARTS:

@@ -44,14 +44,17 @@ def test_tiles_equal_those_of_the_plain_algorithm(item, text, min_match):
 
 
 @pytest.mark.parametrize("part_bytes", [200, 10**6], ids=["several parts", "one part"])
-def test_reordered_and_reformatted_items_are_found_and_fragments_are_not(spark, monkeypatch, part_bytes):
+def test_disguised_items_are_found_and_fragments_are_not(spark, monkeypatch, part_bytes):
     monkeypatch.setattr("foldcast.llm.decontamination.PART_BYTES", part_bytes)
     first, second = ([f"{letter}{i}" for i in range(20)] for letter in "éq")
     passages = [" ".join(first[i : i + 5]) for i in (15, 0, 10, 5)]
     cases = [
         (f"so {' '.join(first)} too", (True, 1, 1, 1.0, [(0, 1, 20)])),
         ("“" + ",\n".join(first).upper() + "”", (True, 1, 1, 1.0, [(0, 0, 20)])),
-        (" and ".join(passages), (True, 1, 1, 1.0, [(0, 6, 5), (5, 18, 5), (10, 12, 5), (15, 0, 5)])),
+        (
+            " and ".join(passages),
+            (True, 1, 1, 1.0, [(0, 6, 5), (5, 18, 5), (10, 12, 5), (15, 0, 5)]),
+        ),
         (" ".join(first[:10]), (True, 1, 1, 0.5, [(0, 0, 10)])),
         (" ".join(second + first), (True, 2, 1, 1.0, [(0, 20, 20)])),
         (" ".join(first[:12] + second), (True, 2, 2, 1.0, [(0, 12, 20)])),
