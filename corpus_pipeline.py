@@ -13,8 +13,8 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldcast.core.storage import child, is_complete, scratch_folder
-from foldcast.core.tables import write_table
+from foldcast.core.storage import child, is_complete, matching_paths, scratch_folder
+from foldcast.core.tables import write_new_table
 from foldcast.llm import queries
 from foldcast.llm.decontamination import Benchmark
 from foldcast.llm.minhash_dedup import Resemblance, drop_near_duplicates
@@ -26,8 +26,8 @@ from foldcast.sources.inputs import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier takes for junk.
 
-    Null and blank texts go. Repeated rows stay or go together, a score exactly at
-    the cut stays, and all columns are returned as they came.
+    Null and blank texts go. Repeated rows stay or go together, a score exactly at the cut stays,
+    and all columns are returned as they came.
     """
     score = queries.fit_quality(spark, sf_dir).score(spark)
     return spread_texts(docs).where(score >= queries.GOOD_FROM)
@@ -83,18 +83,21 @@ def run(
 ) -> DataFrame:
     """Apply all stages to ``documents`` and return the packed pieces. No documents give none.
 
-    Each stage's result is stored below ``output_dir``, or else in a scratch folder. With
-    ``resume``, work begins at the first stage whose result is not complete there.
+    Each stage's result is stored as ``<number>_<name>/attempt-<n>`` below ``output_dir``, or else
+    in a scratch folder. Nothing is ever replaced: results of an earlier run are refused, unless
+    ``resume`` says to go on from the first stage that has no complete one.
     """
     output_dir = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, start=1):
-        folder = child(output_dir, f"{number}_{name}")
-        resume = resume and is_complete(spark, folder)
-        if resume:
-            docs = spark.read.parquet(folder)
+        prefix = child(output_dir, f"{number}_{name}", "attempt-")
+        attempts = len(matching_paths(spark, f"{prefix}*"))
+        if attempts and not resume:
+            raise FileExistsError(f"{output_dir} holds an earlier run; resume it or name another")
+        if is_complete(spark, f"{prefix}{attempts}"):
+            docs = spark.read.parquet(f"{prefix}{attempts}")
         else:
-            docs = write_table(stage(spark, docs, sf_dir), folder)
+            docs = write_new_table(stage(spark, docs, sf_dir), f"{prefix}{attempts + 1}")
     return docs
 
 

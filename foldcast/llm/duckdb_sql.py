@@ -52,7 +52,8 @@ WITH RECURSIVE split AS (
            regexp_extract_all({_LOWER.format("coalesce(text, '')")}, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT id, concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
+    SELECT DISTINCT id,
+           concat_ws(' ', word, lead(word) OVER text, lead(word, 2) OVER text) AS shingle
     FROM (SELECT id, len(words) AS n, unnest(words) AS word, unnest(range(n)) AS place FROM split)
     WINDOW text AS (PARTITION BY id ORDER BY place)
     QUALIFY place = 0 OR place + 3 <= n

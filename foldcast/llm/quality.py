@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.llm.support.arrays import Ragged, bounds_of, run_starts
-from foldcast.llm.support.sampling import labelled_sample
-from foldcast.llm.support.tasks import Columns, column, map_slices, map_values, text_of
+from foldcast.llm.support.sampling import binary_sample
+from foldcast.llm.support.tasks import Columns, map_slices, map_values, text_of
 from foldcast.llm.support.words import Words
 
 STATISTICS = (
@@ -143,9 +143,7 @@ class QualityClassifier:
         """
         if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
             raise ValueError("pooling lies between 0 and 1, and shrinkage above 0 and up to 1")
-        binary = labels.select(column(id_col), column(label_col).try_cast("int").alias(label_col))
-        binary = binary.where(column(label_col).isin(0, 1))
-        sample = labelled_sample(docs, binary, id_col, text_col, label_col, sample_per_class)
+        sample = binary_sample(docs, labels, id_col, text_col, label_col, sample_per_class)
 
         width = len(STATISTICS) + 1
         moments = np.zeros(2 * width * width)

@@ -40,3 +40,12 @@ def labelled_sample(
     texts = ids_and_texts(docs, id_col, text_col)
     sample = StoredLookup.of(chosen.select("id", "label"), ["id"]).join(texts, skewed=False)
     return sample.dropna().groupBy("id", "label").agg(F.max("text").alias("text"))
+
+
+def binary_sample(
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, per_class: int
+) -> DataFrame:
+    """Like :func:`labelled_sample`, for the labels 0 and 1. All others are left out."""
+    whole = labels.select(column(id_col), column(label_col).try_cast("int").alias(label_col))
+    binary = whole.where(column(label_col).isin(0, 1))
+    return labelled_sample(docs, binary, id_col, text_col, label_col, per_class)

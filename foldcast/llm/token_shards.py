@@ -3,7 +3,7 @@
 Only documents longer than a row are cut, at whole rows, and nothing is lost. Each task packs what
 it reads by best fit into shards of bounded size, so the corpus is never shuffled. Spark commits an
 index of all segments last. It says which shards belong to the result; any others, as left by a
-lost executor or an earlier run, are never read.
+lost executor, are never read.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from foldcast.core.storage import child, full_uri
-from foldcast.core.tables import write_table
+from foldcast.core.tables import write_new_table
 from foldcast.llm.best_fit import best_fit_decreasing
 from foldcast.llm.support.arrays import Ragged, bounds_of, ranges, run_starts
 from foldcast.llm.support.files import content_name, open_stream, publish, task_folder
@@ -92,7 +92,8 @@ def write_token_shards(
 ) -> DataFrame:
     """Write the shards to ``<folder>/shards`` and their index to ``<folder>/index``.
 
-    A shard is closed at the first slice of documents that takes it to ``shard_tokens``.
+    A shard is closed at the first slice of documents that takes it to ``shard_tokens``. A folder
+    that holds an index already is refused.
 
     Returns the index, with one row per segment: the id, ``start`` (the document's ids before it),
     ``length``, ``doc_tokens``, and its ``shard``, ``row`` and ``offset``. A null text is empty, and
@@ -117,7 +118,7 @@ def write_token_shards(
             yield doc_ids.take(owners), starts, *sizes, [name] * len(rows), rows, offsets
 
     index = map_batches(spread_texts(ids_and_texts(docs, id_col, text_col)), write, _INDEX)
-    return write_table(index.withColumnRenamed("id", id_col), child(folder, "index"))
+    return write_new_table(index.withColumnRenamed("id", id_col), child(folder, "index"))
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:

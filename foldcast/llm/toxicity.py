@@ -28,12 +28,11 @@ from foldcast.core.execution import training_partitions
 from foldcast.core.tables import materialize
 from foldcast.llm.counterfactuals import IDENTITY_GROUPS, IdentitySwapper
 from foldcast.llm.support.arrays import Ragged, RunningHash, mix, run_starts
-from foldcast.llm.support.sampling import labelled_sample
+from foldcast.llm.support.sampling import binary_sample
 from foldcast.llm.support.tasks import (
     SLICE_BYTES,
     Batches,
     Columns,
-    column,
     map_batches,
     map_slices,
     map_values,
@@ -114,7 +113,8 @@ class _TextFeatures:
 
         A value is the feature's scale times the dampened number of its occurrences.
         """
-        found = self._occurrences(_positions(self.of_word, features), _positions(self.pairs, features))
+        of_word, pairs = _positions(self.of_word, features), _positions(self.pairs, features)
+        found = self._occurrences(of_word, pairs)
         indices, counts = _tally(*found, len(self.pairs), len(features))
         return indices, Ragged(np.log2(1 + counts) * scales[indices.values], indices.bounds)
 
@@ -166,9 +166,7 @@ class ToxicityClassifier:
 
         Other labels, null labels and labels of absent documents are ignored.
         """
-        binary = labels.select(column(id_col), column(label_col).try_cast("int").alias(label_col))
-        binary = binary.where(column(label_col).isin(0, 1))
-        sample = labelled_sample(docs, binary, id_col, text_col, label_col, training.sample_per_class)
+        sample = binary_sample(docs, labels, id_col, text_col, label_col, training.sample_per_class)
         sample = materialize(sample, "toxicity-sample")
         n_toxic, n_other = sample.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
 

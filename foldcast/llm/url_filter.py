@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from foldcast.core.execution import TooManyRowsError, collect_bounded
 from foldcast.core.storage import child, full_uri
-from foldcast.core.tables import materialize, write_table
+from foldcast.core.tables import materialize, write_new_table
 from foldcast.llm.support.files import publish, task_folder
 from foldcast.llm.support.tasks import Columns, map_groups, map_values, text_of, with_fields
 
@@ -109,7 +109,8 @@ class UrlFilter:
 
         A null or empty path covers the whole host, and a missing leading slash is added. A rule
         without a host or with another action is left out. Where the same host and path are both
-        allowed and blocked, they are blocked. An empty list is valid and fits nothing.
+        allowed and blocked, they are blocked. An empty list is valid and fits nothing. A folder
+        that holds a rule list already is refused.
         """
         spark = rules.sparkSession
         keys = materialize(_rule_keys(rules), "url-keys")
@@ -132,7 +133,7 @@ class UrlFilter:
 
         parts = keys.withColumn("part", F.pmod("digest", F.lit(n_files)))
         schema = "part long, file string, n_files int, max_labels int, path_lengths array<int>"
-        write_table(map_groups(parts, ["part"], write_file, schema), child(folder, "manifest"))
+        write_new_table(map_groups(parts, ["part"], write_file, schema), child(folder, "manifest"))
         return cls.open(spark, folder)
 
     @classmethod
@@ -167,7 +168,8 @@ class UrlFilter:
         host, path = host_and_path(text_of(url_col))
         rows = rows.withColumns({"host": host, "path": path})
         schema = "rule string, verdict string"
-        return with_fields(rows, map_values(rows.sparkSession, decide, schema, rows.host, rows.path))
+        verdicts = map_values(rows.sparkSession, decide, schema, F.col("host"), F.col("path"))
+        return with_fields(rows, verdicts)
 
     def _winners(self, hosts: list[str], paths: list[str]) -> list[tuple[str, str] | None]:
         """Probe the domains of each host first, and path prefixes only for those with rules."""

@@ -16,11 +16,11 @@ from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcast.core.storage import child
-from foldcast.core.tables import materialize, write_table
+from foldcast.core.tables import materialize, write_new_table
 from foldcast.llm.support.files import content_name, open_stream, publish, task_folder
 from foldcast.llm.support.tasks import (
     ROW_BYTES,
@@ -81,7 +81,8 @@ def write_warc(
 
     A null page is empty and a null URL is ``about:blank``. A page without an id is always stored in
     full. Record ids follow from id, URL and content, so repeated rows read back as one capture.
-    Other columns are ignored, and an empty table gives no archives.
+    Other columns are ignored, and an empty table gives no archives. A folder that holds a manifest
+    already is refused.
 
     Returns:
         The manifest, which Spark commits last to ``<folder>/manifest``: the ``path`` and the
@@ -105,7 +106,7 @@ def write_warc(
     target = task_folder(pages.sparkSession, child(folder, "archives"))
     write = partial(_write_archives, folder_uri=target, date=date, archive_bytes=archive_bytes)
     manifest = map_batches(marked, write, "path string, n_pages long")
-    return write_table(manifest, child(folder, "manifest"))
+    return write_new_table(manifest, child(folder, "manifest"))
 
 
 def find_archives(spark: SparkSession, pattern: str) -> DataFrame:
@@ -169,7 +170,7 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         .union(anchors.dropDuplicates(["record_id"]).select("record_id", F.lit(0), record))
         .groupBy("capture_id", "part")
         .agg(F.collect_list("record").alias("all"))
-        .withColumn("all", F.expr("array_sort(all, (a, b) -> if(a.record_id < b.record_id, -1, 1))"))
+        .withColumn("all", F.array_sort("all", _by_record_id))
     )
     return nested.selectExpr(
         "capture_id",
@@ -180,9 +181,14 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     )
 
 
+def _by_record_id(first: Column, second: Column) -> Column:
+    return F.when(first["record_id"] < second["record_id"], -1).otherwise(1)
+
+
 def _owners(anchors: DataFrame, companions: DataFrame) -> DataFrame:
-    """Return the ``capture_id`` of each companion's ``record_id``, link by link from the anchors."""
-    links = anchors.union(companions).selectExpr("record_id AS one", "explode(concurrent_to) AS two")
+    """Return the ``capture_id`` of each companion's ``record_id``, found link by link."""
+    records = anchors.union(companions)
+    links = records.selectExpr("record_id AS one", "explode(concurrent_to) AS two")
     links = links.selectExpr("stack(2, one, two, two, one) AS (record_id, reached)")
 
     waiting = companions.select("record_id")

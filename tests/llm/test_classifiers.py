@@ -20,7 +20,8 @@ def labelled(spark, examples):
     """Return documents and labels, with null, repeated and stray labels among the latter."""
     texts, marks = zip(*examples)
     labels = [*enumerate(marks), (0, marks[0]), (1, None), (2, 7), (None, 1), (10**6, 1)]
-    labels = local_table(spark, labels, "doc_id long, quality int").selectExpr("*", "quality AS toxic")
+    labels = local_table(spark, labels, "doc_id long, quality int")
+    labels = labels.selectExpr("*", "quality AS toxic")
     return documents(spark, enumerate(texts), "doc_id long, text string"), labels
 
 
@@ -98,7 +99,7 @@ def test_only_whole_identity_terms_are_swapped_within_their_sentence():
     swapper = IdentitySwapper([("people", "men", "women")])
     pairs = list(swapper.pairs("Amen. MEN like men's bread! People too."))
     sentence = "men like men s bread"
-    assert pairs == [(sentence, "people like people s bread"), (sentence, "women like women s bread")]
+    assert pairs == [(sentence, sentence.replace("men", other)) for other in ("people", "women")]
 
 
 @pytest.mark.parametrize("name", ["quality", "toxicity"])
@@ -118,4 +119,5 @@ def test_without_both_labels_the_score_is_constant(spark, kind):
     docs, labels = labelled(spark, [("one", 1), (None, 1), ("three", 1)])
     texts = pa.array(["one", "other"])
     assert kind.fit(docs, labels).probabilities(texts) == pytest.approx([0.8, 0.8])
-    assert kind.fit(docs.limit(0), labels.limit(0)).probabilities(texts) == pytest.approx([0.5, 0.5])
+    unlabelled = kind.fit(docs.limit(0), labels.limit(0))
+    assert unlabelled.probabilities(texts) == pytest.approx([0.5, 0.5])

@@ -29,7 +29,8 @@ def test_the_screen_loses_no_pair_and_passes_few_others(width):
         passed[first, second] = True
     assert codes.codes.dtype == np.int8
     assert passed[cosines >= threshold].all()
-    assert not passed[cosines < threshold - 2.2 * np.add.outer(codes.errors, codes.errors) - 1e-5].any()
+    margins = 2.2 * np.add.outer(codes.errors, codes.errors) + 1e-5
+    assert not passed[cosines < threshold - margins].any()
 
 
 def test_links_and_components_equal_brute_force_across_tiles(spark, monkeypatch):

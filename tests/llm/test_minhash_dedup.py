@@ -40,7 +40,7 @@ def test_shingle_sets_are_exact(width):
 def test_sketches_and_bands_behave_as_their_theory_says():
     n_pairs, rule = 400, Resemblance(shingle_words=1, threshold=0.8)
     ranges = [range(90), range(10, 100)]
-    texts = [" ".join(f"{pair}:{word}" for word in own) for pair in range(n_pairs) for own in ranges]
+    texts = [" ".join(f"{pair}:{i}" for i in own) for pair in range(n_pairs) for own in ranges]
     shingles = Shingles(pa.array(texts), 1)
 
     sketches = shingles.odd_sketches()
@@ -80,7 +80,8 @@ def test_components_equal_brute_force_with_chains_hot_groups_and_near_misses(spa
 
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     numbered = [(20 + n, " ".join(f"W{i}" for i in range(n)), None, None) for n in (12, 14, 17)]
-    rows = [*odd_documents(), *numbered, (40, "Two words", None, None), (41, "two\nWORDS", None, None)]
+    short = [(40, "Two words", None, None), (41, "two\nWORDS", None, None)]
+    rows = [*odd_documents(), *numbered, *short]
     leaders = {6: 5, 34: 32, 41: 40}
     expected = [
         (i, len(shingle_set(text, 5)), leaders.get(i, i), i not in leaders) for i, text, *_ in rows

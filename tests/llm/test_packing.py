@@ -19,11 +19,11 @@ from tests.llm.corpus import documents, odd_documents, prose, token_ids
 
 
 def assert_lossless(pieces, rows, sequence):
-    """Every id of every row lies in exactly one piece, and pieces follow each other without gaps."""
+    """Every id lies in exactly one piece, and pieces follow each other without gaps."""
     expected = [(doc_id, token_ids(text)) for doc_id, text, *_ in rows]
     cells = Counter(
         (doc_id, n_tokens, start + i, token)
-        for doc_id, n_tokens, start, ids in rows_of(pieces.select("doc_id", "doc_tokens", "start", "ids"))
+        for doc_id, n_tokens, start, ids in rows_of(pieces["doc_id", "doc_tokens", "start", "ids"])
         for i, token in enumerate(np.frombuffer(ids, "<u4").tolist())
     )
     assert cells == Counter((i, len(ids), *cell) for i, ids in expected for cell in enumerate(ids))
@@ -48,10 +48,14 @@ def round_robin(schedule):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.tuples(st.integers(0, 300), st.integers(1, 20)), min_size=1, max_size=6), st.integers(1, 40))
+@given(
+    st.lists(st.tuples(st.integers(0, 300), st.integers(1, 20)), min_size=1, max_size=6),
+    st.integers(1, 40),
+)
 def test_the_closed_form_equals_a_sequential_round_robin(queues, window):
     totals, weights = zip(*sorted(queues, key=lambda queue: queue[0] / queue[1]))
-    schedule, every = Schedule.of(totals, list(map(Fraction, weights)), window), np.arange(len(queues))
+    schedule = Schedule.of(totals, list(map(Fraction, weights)), window)
+    every = np.arange(len(queues))
     for rounds, expected in enumerate(round_robin(schedule), start=1):
         sent, earlier = schedule.sent(every, np.full(len(queues), rounds))
         assert sent.tolist() == expected
@@ -77,7 +81,7 @@ def tokens_by_source(pieces):
     return to_pandas(pieces).pivot_table("length", "sequence_id", "source", "sum", fill_value=0)
 
 
-def test_every_window_is_full_and_mirrors_the_corpus_on_any_partitioning(spark, encoder, mixed_rows):
+def test_windows_are_full_and_mirror_the_corpus_on_any_partitioning(spark, encoder, mixed_rows):
     pieces = pack_mixture(documents(spark, mixed_rows), encoder, window=256)
     filled = assert_lossless(pieces, mixed_rows, ["sequence_id"])
     assert list(filled.index) == list(range(len(filled)))
@@ -128,8 +132,9 @@ def test_the_segment_tree_finds_the_bins_that_a_linear_search_finds(case):
 
 def test_shards_hold_every_token_with_lengths_and_positions(spark, encoder, mixed_rows, tmp_path):
     rows = [*odd_documents(), *((i + 100, *rest) for i, *rest in mixed_rows)]
-    for _ in range(2):
-        write_token_shards(documents(spark, rows), encoder, str(tmp_path), 128, 20_000, pad_id=9)
+    write_token_shards(documents(spark, rows), encoder, str(tmp_path), 128, 20_000, pad_id=9)
+    with pytest.raises(FileExistsError):
+        write_token_shards(documents(spark, rows), encoder, str(tmp_path))
     segments = read_token_shards(spark, str(tmp_path))
     assert assert_lossless(segments, rows, ["shard", "row"]).mean() > 0.97 * 128
     assert segments.where("start % 128 != 0 OR length < least(128, doc_tokens - start)").isEmpty()

@@ -66,7 +66,8 @@ def test_odd_urls_and_odd_rules(spark, tmp_path):
         *[("http://both.test/\n", "both.test", "/\n", "both.test/", BLOCK)] * 2,
         (f"http://{long_host}", long_host, "", "bad.test", BLOCK),
     ]
-    pages = local_table(spark, [(row[0], 1, 2) for row in expected], "url string, host int, path int")
+    pages = local_table(spark, [row[:1] for row in expected], "url string")
+    pages = pages.selectExpr("*", "1 AS host", "2 AS path")
     policy = UrlFilter.build(local_table(spark, rules, RULES), str(tmp_path / "with space"))
     assert_rows(policy.judge(pages.selectExpr("*", "3 AS rule")), expected)
     assert policy.judge(pages.limit(0)).isEmpty()

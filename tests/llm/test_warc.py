@@ -30,7 +30,7 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path
         (7, "http://é.test/", "x" * 99),
         (8, "http://a.test/long", "<p>🔥</p>" * 500_000),
     ]
-    table = local_table(spark, pages, PAGES).selectExpr("*", "0 AS id", "1 AS digest", "2 AS payload")
+    table = local_table(spark, pages, PAGES).selectExpr("*", "0 AS id", "1 AS payload")
     noon = datetime(2024, 5, 6, 12, tzinfo=timezone.utc)
     archives = write_warc(table, str(tmp_path / "with space"), noon, archive_bytes=1000)
     captures = assemble_captures(read_warc(archives)).collect()
@@ -50,7 +50,8 @@ def test_pages_survive_the_round_trip_and_copies_become_revisits(spark, tmp_path
         assert response.payload_digest == hashlib.sha256(payload).hexdigest()
 
     folder = tmp_path / "with space" / "archives"
-    assert all(gzip.decompress(f.read_bytes()).startswith(b"WARC/1.1\r\n") for f in folder.iterdir())
+    for archive in folder.iterdir():
+        assert gzip.decompress(archive.read_bytes()).startswith(b"WARC/1.1\r\n")
     listed = read_warc(find_archives(spark, str(folder)), keep_payloads=False)
     assert listed.select("record_id").distinct().count() == 3 * len(captures)
 
@@ -104,7 +105,7 @@ def test_captures_are_joined_across_files_in_both_directions(spark, tmp_path, mo
     assert_rows(captures.where("capture_id = 'urn:crowded'").selectExpr(*sizes), [(100, True, 1)])
 
 
-@pytest.mark.parametrize("content", [record("response", "a")[:-5], b"<html>"], ids=["cut", "foreign"])
+@pytest.mark.parametrize("content", [record("response", "a")[:-5], b"<html>"], ids=["cut", "html"])
 def test_a_damaged_archive_fails_with_its_name(spark, tmp_path, content):
     (tmp_path / "bad.warc").write_bytes(content)
     with pytest.raises(PySparkException, match="cannot read .*bad.warc"):
