@@ -5,8 +5,10 @@
    pair can reach the threshold, and only such pairs are confirmed on their full shingle sets.
 3. Every text is tried against the leaders of its buckets. That takes linear work and joins up
    groups of near copies, however large.
-4. Buckets that still hold several components are searched completely, tile by tile, for links
-   between them. No bucket is capped, and pairs exist only inside a task.
+4. Boilerplate crowds a bucket with texts that are otherwise unrelated. Counting their shingles
+   proves that most of them have too many of their own to link with any other component.
+5. What is left of the buckets with several components is searched completely, tile by tile. No
+   bucket is capped, and pairs exist only inside a task.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcast.core.tables import materialize
@@ -35,6 +38,8 @@ from foldcast.llm.support.tasks import (
 from foldcast.llm.support.tiles import map_tiles, sides
 from foldcast.operators.lookup import StoredLookup
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 # A block of a bucket holds about this many texts, and fewer if they have this many bytes in all.
 BLOCK_TEXTS = 2048
 BLOCK_BYTES = 4 << 20
@@ -67,7 +72,7 @@ class Resemblance:
         """The most bits in which the sketches of near duplicates differ."""
         return distance_limit(self.threshold, self.miss_rate)
 
-    def holds(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+    def holds(self, shared: Counts, both_sizes: Counts) -> Counts:
         """Judge pairs by the size of their intersection and the sum of their sizes."""
         least = Fraction(self.threshold).limit_denominator(10**6)
         return shared * least.denominator >= (both_sizes - shared) * least.numerator
@@ -97,7 +102,7 @@ def near_duplicates(
     firsts = StoredLookup.of(repeated.where("n > 1").drop("n"), ["digest"])
     linkable = firsts.join(linkable)
     copies = linkable.where("id != first").select("id", "first")
-    representatives = linkable.where("first IS NULL OR id = first").select("id", "bands")
+    representatives = linkable.where("first IS NULL OR id = first")
 
     links = _links(representatives, texts, resemblance)
     components = connected_components(links.union(copies))
@@ -145,13 +150,17 @@ def _signatures(texts: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 def _links(banded: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Return confirmed links that connect everything that any link in a bucket would connect."""
-    members = banded.select("id", F.explode("bands").alias("bucket"))
-    # One random order serves all bands, so a text meets few leaders, and mostly typical ones.
+    members = banded.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    # One random order serves all bands, so a text meets few leaders, and mostly typical ones. In a
+    # crowded bucket the shortest text leads too, as it comes closest to what they all share.
     buckets = members.groupBy("bucket").agg(
-        F.min_by("id", F.xxhash64("id")).alias("leader"), F.count("*").alias("n")
+        F.expr("min_by(id, xxhash64(id)) AS leader"),
+        F.expr(f"if(count(*) > {BLOCK_TEXTS}, min_by(id, n_shingles), NULL) AS shortest"),
+        F.count("*").alias("n"),
     )
     leaders = StoredLookup.of(buckets.where("n > 1").drop("n"), ["bucket"])
-    members = materialize(leaders.join(members).where("leader IS NOT NULL"), "bucket-members")
+    members = leaders.join(members.drop("n_shingles")).where("leader IS NOT NULL")
+    members = materialize(members, "bucket-members")
 
     def sketch(batch: pa.RecordBatch) -> Columns:
         sketches = Shingles(batch["text"], resemblance.shingle_words).odd_sketches()
@@ -163,7 +172,8 @@ def _links(banded: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Dat
     suspects = materialize(suspects, "suspects")
 
     to_leaders = materialize(_links_to_leaders(members, suspects, resemblance), "leader-links")
-    members = with_component(members.drop("leader"), connected_components(to_leaders), skewed=False)
+    components = connected_components(to_leaders)
+    members = with_component(members.select("id", "bucket"), components, skewed=False)
     return to_leaders.union(_links_between_components(members, suspects, resemblance))
 
 
@@ -176,8 +186,8 @@ def _links_to_leaders(
     leaders = suspects.selectExpr("id AS leader", "sketch AS leader_sketch", "text AS leader_text")
     # Both sides are shuffled for the join on the leader, so Spark can split a popular one's rows.
     pairs = (
-        members.where("id != leader")
-        .select("id", "leader")
+        members.selectExpr("id", "explode(array(leader, shortest)) AS leader")
+        .where("id != leader")
         .distinct()
         .join(suspects.select("id", "sketch"), "id")
         .join(leaders, "leader")
@@ -204,15 +214,20 @@ def _links_between_components(
         members.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.expr("max_by(component, count) AS largest"), F.count("*").alias("n"))
+        .agg(
+            F.expr("max_by(component, count) AS largest"),
+            F.expr(f"sum(count) - max(count) > {BLOCK_TEXTS} AS crowded"),
+            F.count("*").alias("n"),
+        )
         .where("n > 1")
     )
-    searched = (
-        StoredLookup.of(divided.drop("n"), ["bucket"])
-        .join(members)
-        .where("largest IS NOT NULL")
-        .join(suspects.drop("text"), "id")
-    )
+    divided = StoredLookup.of(divided.drop("n"), ["bucket"])
+    searched = divided.join(members).where("largest IS NOT NULL")
+    if not divided.table.where("crowded").isEmpty():
+        loners = _loners(searched.where("crowded"), suspects, resemblance)
+        searched = loners.join(searched, skewed=False).where("NOT crowded OR loner IS NULL")
+
+    searched = searched["bucket", "id", "component", "largest"].join(suspects.drop("text"), "id")
     in_doubt = map_tiles(
         materialize(searched, "divided-buckets"),
         ["bucket"],
@@ -226,6 +241,29 @@ def _links_between_components(
     return map_groups(with_texts, ["tile"], confirm, "one long, other long")
 
 
+def _loners(members: DataFrame, suspects: DataFrame, resemblance: Resemblance) -> StoredLookup:
+    """Mark the members that share too few shingles with all other components together to link."""
+
+    def list_shingles(batch: pa.RecordBatch) -> Columns:
+        sets = Shingles(batch["text"], resemblance.shingle_words).hash_sets()
+        owners = batch.select(["id", "component"]).take(sets.owners())
+        return *owners.columns, np.repeat(sets.lengths, sets.lengths), sets.values
+
+    texts = members.select("id", "component").distinct().join(suspects.select("id", "text"), "id")
+    shingles = map_slices(texts, list_shingles, "id long, component long, size long, shingle long")
+    shingles = materialize(shingles, "crowded-shingles")
+    spans = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
+    # At best, a text's partner has all those shingles and no others.
+    shared, size = F.count("shared"), F.min("size")
+    judged = (
+        StoredLookup.of(spans.where("shared"), ["shingle"])
+        .join(shingles)
+        .groupBy("id")
+        .agg((~resemblance.holds(shared, size + shared)).alias("loner"))
+    )
+    return StoredLookup.of(judged.where("loner"), ["id"])
+
+
 def _candidates(
     tile: pa.RecordBatch, resemblance: Resemblance
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -51,10 +51,18 @@ class Shingles:
             keys = keys * base + digits.take(places, mode="clip") * (places < self._ends)
         return keys
 
+    def hash_sets(self) -> Ragged:
+        """Return each text's distinct shingles as 64-bit hashes, which agree between batches."""
+        hashes, numbers = np.unique(self._hashes().view(np.int64), return_inverse=True)
+        sets = Ragged(numbers, self._starts.bounds).distinct(len(hashes))
+        return Ragged(hashes[sets.values], sets.bounds)
+
+    def _hashes(self) -> np.ndarray:
+        return RunningHash(self._words.hashes().values).of(self._starts.values, self._ends)
+
     def min_hashes(self, n_samples: int) -> np.ndarray:
         """Return a row of MinHash samples for each text; zeros for one without words."""
-        hashes = RunningHash(self._words.hashes().values).of(self._starts.values, self._ends)
-        hashes = (hashes >> 32).astype(np.uint32)
+        hashes = (self._hashes() >> 32).astype(np.uint32)
         filled = np.flatnonzero(self._starts.lengths)
         firsts, permuted = self._starts.bounds[filled], np.empty_like(hashes)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pytest
 
 from foldcast.llm.minhash_dedup import Resemblance, drop_near_duplicates, near_duplicates
 from foldcast.llm.shingles import Shingles, bands_needed, estimated_similarity, sketch_distances
+from foldcast.llm.support.tiles import map_tiles
 from tests.helpers import assert_rows
 from tests.llm.corpus import documents, lowest_connected, odd_documents, prose
 
@@ -78,6 +80,17 @@ def test_components_equal_brute_force_with_chains_hot_groups_and_near_misses(spa
     assert_rows(near_duplicates(docs, Resemblance(3, 0.85)), expected)
 
 
+def test_texts_that_share_only_boilerplate_do_not_crowd_the_tiles(spark, monkeypatch):
+    monkeypatch.setattr("foldcast.llm.minhash_dedup.BLOCK_TEXTS", 16)
+    texts = [f"{prose(1, 100)} {prose(seed, 2 if seed % 2 else 30)}" for seed in range(100, 700)]
+    docs = documents(spark, enumerate(texts), "doc_id long, text string")
+    with patch("foldcast.llm.minhash_dedup.map_tiles", wraps=map_tiles) as tiled:
+        found = near_duplicates(docs, Resemblance(3, 0.85))
+    assert_rows(found["doc_id", "component_id"], [(i, 1 if i % 2 else i) for i in range(600)])
+    outsiders = tiled.call_args.args[0].where("component != largest")
+    assert outsiders.groupBy("bucket").count().where("count > 16").isEmpty()
+
+
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark):
     numbered = [(20 + n, " ".join(f"W{i}" for i in range(n)), None, None) for n in (12, 14, 17)]
     short = [(40, "Two words", None, None), (41, "two\nWORDS", None, None)]
