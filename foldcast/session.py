@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Jobs run the same plans for many folds and stages, more than Spark's default of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning a wide table does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
