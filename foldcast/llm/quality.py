@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from foldcast.llm.support.arrays import Ragged, bounds_of, run_starts
 from foldcast.llm.support.sampling import binary_sample

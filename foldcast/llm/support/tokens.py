@@ -30,7 +30,7 @@ ENCODE_BYTES = 6 << 20
 _SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # A code point that Unicode reserves for use inside programs. Texts that hold it still encode right.
-_SEPARATOR = "﷐"
+_SEPARATOR = "\ufdd0"
 
 # The fast encoder's pattern engine overflows its stack on very long runs of one kind of character.
 _MAX_FAST_PIECE_BYTES = 10_000

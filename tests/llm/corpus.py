@@ -41,7 +41,7 @@ def odd_documents() -> list[tuple]:
         repeated,
         (6, prose(5, 40), None, "web"),
         (None, prose(5, 40), "xx", "web"),
-        (7, "🔥 İstanbul\x00 ﷐ <|endoftext|> 日本語", "yy", "books"),
+        (7, "🔥 İstanbul\x00 \ufdd0 <|endoftext|> 日本語", "yy", "books"),
         (8, "x" * 50_000, "yy", "web"),
         (-9, "12 34 !!", "yy", ""),
     ]

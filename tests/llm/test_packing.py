@@ -16,6 +16,7 @@ from foldcast.llm.mixture_packing import Schedule, assemble_windows, pack_mixtur
 from foldcast.llm.token_shards import TokenShard, read_token_shards, write_token_shards
 from tests.helpers import assert_rows, rows_of, to_pandas
 from tests.llm.corpus import documents, odd_documents, prose, token_ids
+from tests.test_lost_executors import while_losing_executors
 
 
 def assert_lossless(pieces, rows, sequence):
@@ -91,7 +92,8 @@ def test_windows_are_full_and_mirror_the_corpus_on_any_partitioning(spark, encod
     shares = tokens.sum() / tokens.to_numpy().sum()
     assert (tokens[:-1] - 256 * shares).abs().to_numpy().max() < 3
     reordered = documents(spark, mixed_rows[::-1]).repartition(3)
-    assert_rows(pack_mixture(reordered, encoder, window=256), pieces)
+    again = while_losing_executors(spark, lambda: rows_of(pack_mixture(reordered, encoder, 256)))
+    assert_rows(pieces, again)
 
 
 def test_chosen_weights_hold_until_a_source_runs_dry(spark, encoder, mixed_rows):
