@@ -41,7 +41,7 @@ from foldcast.operators.lookup import StoredLookup
 Counts = TypeVar("Counts", np.ndarray, Column)
 
 # A block of a bucket holds about this many texts, and fewer if they have this many bytes in all.
-BLOCK_TEXTS = 2048
+BLOCK_TEXTS = 512
 BLOCK_BYTES = 4 << 20
 
 # The sketches that are compared with a block at once.
