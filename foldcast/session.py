@@ -17,6 +17,8 @@ SETTINGS = {
     ),
     # Jobs run the same plans for many folds and stages, more than Spark's default of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds classes to its session, and a class loader for them slows all code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a wide table does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
