@@ -11,6 +11,10 @@ from foldcast.operators.lookup import StoredLookup
 
 MAX_CLASSES = 2_000
 
+# About a thousand bins of a hash of the id, each 4% wider than the one before. A class of any size
+# can thus be cut within about 4% of its bound.
+_BIN = "floor(16 * log2(1D + shiftrightunsigned(xxhash64(id), 1)))"
+
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, per_class: int
@@ -26,16 +30,14 @@ def labelled_sample(
         .dropna()
         .groupBy("id")
         .agg(F.max("label").alias("label"))
-        .withColumn("draw", F.xxhash64("id") / 2.0**64 + 0.5)
-    )
-    counts = pin(known.groupBy("label").count(), MAX_CLASSES, "classes")
-
-    # Thinning each class to about twice its bound keeps the ranking below small.
-    thinned = known.join(F.broadcast(counts), "label").where(
-        F.col("draw") * F.col("count") <= 2 * per_class + 50
+        .withColumn("bin", F.expr(_BIN))
     )
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw", "id"))
-    chosen = thinned.withColumn("rank", rank).where(F.col("rank") <= per_class)
+    # Each class gives the bins that it can give whole. Its rows are only counted, never ranked.
+    up_to_bin = F.sum("count").over(Window.partitionBy("label").orderBy("bin"))
+    bins = known.groupBy("label", "bin").count().withColumn("taken", up_to_bin)
+    cuts = bins.where(f"taken <= {per_class}").groupBy("label").agg(F.max("bin").alias("last"))
+    cuts = F.broadcast(pin(cuts, MAX_CLASSES, "classes"))
+    chosen = known.join(cuts, "label").where("bin <= last")
 
     texts = ids_and_texts(docs, id_col, text_col)
     sample = StoredLookup.of(chosen.select("id", "label"), ["id"]).join(texts, skewed=False)
