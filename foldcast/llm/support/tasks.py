@@ -31,6 +31,10 @@ Columns = Sequence[pa.Array | np.ndarray | Sequence]
 # Working arrays are some ten times the size of the text, and should stay near the CPU's cache.
 SLICE_BYTES = 1 << 20
 
+# Spark holds several copies of an Arrow batch outside its heap, by default of up to 64 MB each.
+BATCH_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # What a row costs besides its text. This limits the rows of a slice of very short texts.
 ROW_BYTES = 512
 
@@ -60,7 +64,14 @@ def ids_and_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(column(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. A batch size that its user has chosen is left alone."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make this library importable in Python workers, once per application."""
     context, root = spark.sparkContext, Path(foldcast.__file__).parent
     # A library that is no folder came in an archive, which spark-submit has shipped already.
@@ -92,7 +103,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Run ``work`` on each partition. It yields lists of columns in the order of ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     wanted = to_arrow_schema(fields)
 
@@ -159,7 +170,7 @@ def map_values(
 
     Only the inputs travel to Python. The row's other columns wait in the JVM.
     """
-    ship_package(spark)
+    _prepare(spark)
 
     @F.arrow_udf(result_type)
     def in_slices(*values: pa.Array) -> pa.Array:
