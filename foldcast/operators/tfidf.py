@@ -66,10 +66,11 @@ def count_terms(documents: DataFrame, terms: Column) -> DataFrame:
 
 def term_occurrences(documents: DataFrame, terms: Column, keep: Sequence[str] = ()) -> DataFrame:
     """Return a row per occurrence of a ``term``, and one more ``per_document`` that holds it."""
+    # Were the pair of arrays a column, Spark would infer a filter on it that forms all terms again.
+    both = "posexplode(array(terms, array_distinct(terms))) AS (per_document, terms)"
     return (
         documents.select(*keep, terms.alias("terms"))
-        .selectExpr(*keep, "array(terms, array_distinct(terms)) AS lists")
-        .selectExpr(*keep, "posexplode(lists) AS (per_document, terms)")
+        .selectExpr(*keep, both)
         .selectExpr(*keep, "per_document", "explode(terms) AS term")
     )
 
