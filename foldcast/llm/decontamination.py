@@ -3,14 +3,18 @@
 Every run of a few words in the benchmark is a seed. Documents are joined with the seeds inside the
 tasks that read them, so the corpus is never shuffled. Where the seeds show that a document could
 cover enough of an item, greedy string tiling measures how much of it the document really covers.
+
+A benchmark that is too large for a worker is searched for in several passes, which store only what
+they find. Those findings are then joined to the documents.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +22,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcast.core.tables import materialize
 from foldcast.llm.string_tiling import Tile, greedy_tiles
 from foldcast.llm.support.arrays import Ragged, RunningHash, bounds_of, ranges, run_starts
 from foldcast.llm.support.tasks import ids_and_texts, map_values, spread_texts, text_of, with_fields
 from foldcast.llm.support.words import Words
+from foldcast.operators.lookup import StoredLookup
 
 # The text in one part of the seed index. A part takes some five times as much memory.
 PART_BYTES = 16 << 20
 
-# Workers hold all parts, so a larger benchmark has to be divided and checked in several runs.
-MAX_PARTS = 16
+# The parts that are broadcast, and held by a worker, during one pass over the corpus.
+PARTS_PER_PASS = 4
 
 # A table with this many bits of each seed turns most of a document's windows away before a search.
 _FILTER_BITS = 22
@@ -46,6 +52,7 @@ _MATCH = pa.struct(
     }
 )
 _NO_MATCH = (None, None, 0, [])
+_NO_MATCHES_JSON = '[{"n_items": 0, "tiles": []}]'
 
 
 @dataclass(frozen=True)
@@ -158,9 +165,11 @@ def _tiles_at_seeds(
 
 @dataclass(frozen=True)
 class Benchmark:
-    """Test items, indexed and sent to the executors."""
+    """Distinct test items, each with its ``id``, its ``text`` and the ``part`` that holds it."""
 
-    parts: list[Broadcast[SeedIndex]]
+    items: DataFrame
+    n_parts: int
+    overlap: Overlap
 
     @classmethod
     def index(
@@ -170,7 +179,7 @@ class Benchmark:
         id_col: str = "item_id",
         text_col: str = "text",
     ) -> Benchmark:
-        """Index the items, after checking that their size is within bounds.
+        """Measure the items, however many there are, and deal them into parts of bounded size.
 
         Words are runs of letters and digits, in lower case. Items with the same text count once,
         under the lowest id. Null items, and those shorter than ``min_match``, match nothing.
@@ -179,12 +188,10 @@ class Benchmark:
         distinct = texts.groupBy("text").agg(F.min("id").alias("id"))
         size = distinct.selectExpr("coalesce(sum(octet_length(text) + 8), 1)").first()[0]
         n_parts = math.ceil(size / PART_BYTES)
-        if n_parts > MAX_PARTS:
-            raise ValueError(f"the benchmark has {size} bytes; divide it and check each share")
-        part = F.pmod(F.xxhash64("text"), F.lit(n_parts))
-        tables = (distinct.where(part == number).toArrow() for number in range(n_parts))
-        context = items.sparkSession.sparkContext
-        return cls([context.broadcast(SeedIndex.of(table, overlap)) for table in tables])
+        dealt = distinct.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(n_parts)))
+        if n_parts > 1:
+            dealt = materialize(dealt, "benchmark-parts", partition_by=["part"])
+        return cls(dealt, n_parts, overlap)
 
     def find_in(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add to each row what its whole text contains of the benchmark.
@@ -194,18 +201,59 @@ class Benchmark:
         word positions. For clean, null and empty texts, item and coverage are null and there are
         no tiles. Every row is returned, repeats too, and columns with these names are replaced.
         """
-        return with_fields(spread_texts(docs), self._findings(docs, text_col))
+        name = _unused_name()
+        return with_fields(self._with_findings(docs, text_col, name), F.col(name)).drop(name)
 
     def drop_from(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Return the rows that contain no item, with their columns as they are."""
-        return spread_texts(docs).where(~self._findings(docs, text_col)["contaminated"])
-
-    def _findings(self, docs: DataFrame, text_col: str) -> Column:
-        matches = [
-            map_values(docs.sparkSession, partial(_match, part), _MATCH_SQL, text_of(text_col))
-            for part in self.parts
-        ]
-        return F.transform(F.array(F.array(*matches)), _merge_parts)[0]
+        name = _unused_name()
+        return self._with_findings(docs, text_col, name).where(f"{name}.n_items = 0").drop(name)
+
+    def _with_findings(self, docs: DataFrame, text_col: str, name: str) -> DataFrame:
+        docs, text, digest = spread_texts(docs), text_of(text_col), _unused_name()
+        if self.n_parts <= PARTS_PER_PASS:
+            matches = self._matches(self._broadcast_from(0), text)
+        else:
+            found = self._search_in_passes(docs, text).toDF(digest, name)
+            docs = StoredLookup.of(found, [digest]).join(docs.withColumn(digest, F.sha2(text, 256)))
+            stored = F.coalesce(name, F.lit(_NO_MATCHES_JSON))
+            matches = F.from_json(stored, f"array<struct<{_MATCH_SQL}>>")
+        return docs.withColumn(name, F.transform(F.array(matches), _merge_parts)[0]).drop(digest)
+
+    def _search_in_passes(self, docs: DataFrame, text: Column) -> DataFrame:
+        """Return the digest of each contaminated text, and its best match in each part as JSON.
+
+        Copies of a text give one row, and as a string its size counts towards the broadcast limit.
+        """
+        passes = []
+        for first in range(0, self.n_parts, PARTS_PER_PASS):
+            parts = self._broadcast_from(first)
+            found = (
+                docs.select(F.sha2(text, 256), self._matches(parts, text))
+                .toDF("digest", "matches")
+                .selectExpr("digest", "posexplode(matches) AS (part, match)")
+                .where("match.n_items > 0")
+            )
+            passes.append(materialize(found.distinct(), "benchmark-matches"))
+            for part in parts:
+                part.destroy()
+        by_text = reduce(lambda upper, lower: upper.union(lower), passes).groupBy("digest")
+        return by_text.agg(F.to_json(F.collect_list("match")))
+
+    def _broadcast_from(self, first: int) -> list[Broadcast[SeedIndex]]:
+        """Index the parts of one pass and send them to the executors."""
+        numbers = range(first, min(first + PARTS_PER_PASS, self.n_parts))
+        tables = (self.items.where(f"part = {number}").toArrow() for number in numbers)
+        context = self.items.sparkSession.sparkContext
+        return [context.broadcast(SeedIndex.of(table, self.overlap)) for table in tables]
+
+    def _matches(self, parts: list[Broadcast[SeedIndex]], text: Column) -> Column:
+        spark = self.items.sparkSession
+        return F.array(*(map_values(spark, partial(_match, p), _MATCH_SQL, text) for p in parts))
+
+
+def _unused_name() -> str:
+    return f"findings_{uuid.uuid4().hex}"
 
 
 def _match(part: Broadcast[SeedIndex], texts: pa.Array) -> pa.Array:

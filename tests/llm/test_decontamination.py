@@ -43,9 +43,18 @@ def test_tiles_equal_those_of_the_plain_algorithm(item, text, min_match):
     assert found == plain_tiling(item, text, min_match)
 
 
-@pytest.mark.parametrize("part_bytes", [200, 10**6], ids=["several parts", "one part"])
-def test_disguised_items_are_found_and_fragments_are_not(spark, monkeypatch, part_bytes):
+@pytest.fixture(
+    params=[(10**6, 1), (200, 100), (100, 2)], ids=["one part", "several parts", "several passes"]
+)
+def any_division(request, monkeypatch):
+    """Treat a small benchmark as one of each size in turn."""
+    part_bytes, parts_per_pass = request.param
     monkeypatch.setattr("foldcast.llm.decontamination.PART_BYTES", part_bytes)
+    monkeypatch.setattr("foldcast.llm.decontamination.PARTS_PER_PASS", parts_per_pass)
+
+
+@pytest.mark.usefixtures("any_division")
+def test_disguised_items_are_found_and_fragments_are_not(spark):
     first, second = ([f"{letter}{i}" for i in range(20)] for letter in "éq")
     passages = [" ".join(first[i : i + 5]) for i in (15, 0, 10, 5)]
     cases = [
@@ -75,6 +84,22 @@ def test_disguised_items_are_found_and_fragments_are_not(spark, monkeypatch, par
         assert (*result, [tuple(tile.values()) for tile in tiles]) == expected
 
 
+@pytest.mark.usefixtures("cluster_sized_plans")
+def test_findings_too_many_to_broadcast_reach_every_copy_of_a_text(spark, monkeypatch):
+    items = [(i, prose(i, 20)) for i in range(30)]
+    texts = [f"{text} and {items[i - 1][1]}" for i, text in items] + [items[0][1], "clean"] * 50
+    docs = documents(spark, enumerate(texts), "doc_id long, text string")
+    items = local_table(spark, items, ITEMS)
+    in_one_pass = rows_of(Benchmark.index(items).find_in(docs).orderBy("doc_id"))
+
+    monkeypatch.setattr("foldcast.llm.decontamination.PART_BYTES", 1000)
+    monkeypatch.setattr("foldcast.llm.decontamination.PARTS_PER_PASS", 2)
+    benchmark = Benchmark.index(items)
+    assert benchmark.n_parts > 2
+    assert rows_of(benchmark.find_in(docs).orderBy("doc_id")) == in_one_pass
+
+
+@pytest.mark.usefixtures("any_division")
 def test_odd_rows_and_empty_tables(spark, odd_docs, no_docs):
     benchmark = Benchmark.index(local_table(spark, [(None, prose(5, 40))], ITEMS))
     assert_rows(benchmark.drop_from(odd_docs), odd_docs.where("doc_id NOT IN (5, 6)"))
