@@ -103,7 +103,8 @@ def write_result(
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset. It then gets a temporary folder.
+    Only a local session may leave it unset. It then gets a temporary folder, which is removed
+    when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -111,6 +112,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master != "local" and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="foldcast-")
+        file_system, location = _locate(spark, folder)
+        file_system.deleteOnExit(location)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
