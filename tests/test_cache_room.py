@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import time
-from unittest.mock import patch
+from unittest.mock import MagicMock, patch
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import GBTRegressor
 
 from foldcast.core import cache_room
 from foldcast.core.execution import concurrently
 from foldcast.operators.boosting import BoostSettings, Budget, Target, TrainingSet
+from foldcast.operators.text_classifier import TextClassifier
+from foldcast.plans.posts.features import WORDS
 
 
 @pytest.mark.parametrize(("share", "most_at_once"), [(0.0, 1), (cache_room.CACHE_SHARE, 3)])
@@ -35,3 +38,16 @@ def test_a_failed_fit_gives_its_room_back(spark):
     with pytest.raises(ZeroDivisionError), cache_room.cache_room(spark, 10**15):
         raise ZeroDivisionError
     assert not cache_room._reserved
+
+
+def test_a_text_fit_reserves_room_for_every_kept_term(spark):
+    documents = spark.range(10).selectExpr("concat('w', id % 2) AS document", "id % 2 AS target")
+    reserved = []
+
+    def fit(vectors):
+        reserved.extend(cache_room._reserved)
+        return MagicMock()
+
+    with patch.object(LogisticRegression, "fit", side_effect=fit):
+        TextClassifier.fit(documents, "target", [WORDS])
+    assert reserved == [10 * 12]
