@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcast.core.execution import TooManyRowsError, training_partitions
-from foldcast.core.tables import InputError, materialize
+from foldcast.core.execution import TooManyRowsError, collect_bounded, training_partitions
+from foldcast.core.tables import InputError, local_table, materialize
 from foldcast.functions.expressions import array_literal, quoted
 from foldcast.operators.categories import CategoryValues, category_cells, number_in_order
 from foldcast.operators.cells import string_columns, to_cells
@@ -19,6 +24,15 @@ from foldcast.operators.mllib import sparse_vector
 # MLlib's optimiser keeps some twenty vectors of this length in the application's own memory.
 MAX_COEFFICIENTS = 20_000_000
 
+# Up to this many coefficients outside the widest categorical column are solved for directly.
+MAX_DIRECT_COEFFICIENTS = 2048
+
+# Tasks turn this many rows at a time into a dense matrix.
+_DENSE_ROWS = 2048
+
+_SUMS_SCHEMA = "slot bigint, sums array<double>"
+_EFFECTS_SCHEMA = "slot bigint, coefficient double"
+
 
 @dataclass(frozen=True)
 class OneHotFeatures:
@@ -50,49 +64,183 @@ class OneHotFeatures:
         slots = materialize(slots, "category-slots")
         return cls(spreads, categorical, CategoryValues.of(slots), len(spreads) + slots.count())
 
+    def numbers(self) -> Column:
+        """Return the array of the numbers that vary, each over its spread."""
+        scaled = ", ".join(f"{quoted(name)} / {spread!r}D" for name, spread in self.spreads.items())
+        return F.expr(f"array({scaled})").cast("array<double>")
+
+    def widest(self) -> tuple[int, range]:
+        """Return the position and the slots of the column with the most categories, if any."""
+        columns = self.slots.table.groupBy("column_name").agg(F.count("*"), F.min("values")[0])
+        found = ((n, self.categorical.index(name), int(low)) for name, n, low in columns.collect())
+        size, position, start = max(found, default=(0, 0, self.size))
+        return position, range(start, start + size)
+
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add ``features`` to rows without gaps in their numbers. Unseen categories add nothing."""
-        scaled = ", ".join(f"{quoted(name)} / {spread!r}D" for name, spread in self.spreads.items())
         slots = F.array_compact("category_values").cast("array<int>")
         vector = sparse_vector(
             max(self.size, 1),
             F.concat(array_literal(range(len(self.spreads)), "int"), slots),
-            F.concat(F.expr(f"array({scaled})"), F.array_repeat(F.lit(1.0), F.size(slots))),
+            F.concat(self.numbers(), F.array_repeat(F.lit(1.0), F.size(slots))),
         )
         coded = self.slots.attach(rows, self.categorical, F.lit(0))
         return coded.withColumn("features", vector).drop("category_values")
 
 
+class _Solution(NamedTuple):
+    """The intercept, a slope per number, and a table with a ``coefficient`` per ``slot``."""
+
+    intercept: float
+    slopes: Sequence[float]
+    effects: DataFrame
+
+
 @dataclass(frozen=True)
 class RidgeModel:
     """Minimises the squared errors plus a penalty times the squared coefficients."""
 
     features: OneHotFeatures
-    model: LinearRegressionModel
+    intercept: float
+    slopes: Sequence[float]
+    effects: CategoryValues
 
     @classmethod
     def fit(
         cls, train: DataFrame, label: str, columns: Sequence[str], penalty: float = 1.0
     ) -> RidgeModel:
         """Fit on rows without gaps. The intercept is not penalised."""
-        n_rows, label_spread = train.agg(F.count("*"), F.stddev_pop(label)).first()
-        if n_rows == 0:
+        if train.isEmpty():
             raise InputError("a linear model needs at least one training row")
         features = OneHotFeatures.fit(train, columns)
-        if features.size > MAX_COEFFICIENTS:
-            raise TooManyRowsError(f"expected at most {MAX_COEFFICIENTS} coefficients")
-        vectors = materialize(features.assemble(train).select(label, "features"), "ridge-vectors")
-        # MLlib averages the errors, and divides its penalty by the label's standard deviation.
-        model = LinearRegression(
-            labelCol=label,
-            regParam=penalty * label_spread / n_rows,
-            standardization=False,
-            maxIter=2000,
-            tol=1e-10,
-        ).fit(vectors.coalesce(training_partitions(n_rows)))
-        return cls(features, model)
+        position, wide = features.widest()
+        if features.size - len(wide) <= MAX_DIRECT_COEFFICIENTS:
+            solution = _solve_directly(train, label, features, penalty, position, wide)
+        else:
+            solution = _solve_iteratively(train, label, features, penalty)
+        slots = features.slots.table.withColumn("slot", F.expr("bigint(values[0])"))
+        effects = slots.join(solution.effects, "slot").select(
+            "column_name", "category", F.array("coefficient").alias("values")
+        )
+        stored = CategoryValues.of(materialize(effects, "category-effects"))
+        return cls(features, solution.intercept, solution.slopes, stored)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction as column ``name``."""
-        predicted = self.model.transform(self.features.assemble(rows))
-        return predicted.withColumnRenamed("prediction", name).drop("features")
+        start = _dot(self.features.numbers(), self.slopes) + self.intercept
+        total = F.aggregate(F.array_compact("category_values"), start, lambda a, b: a + b)
+        found = self.effects.attach(rows, self.features.categorical, F.lit(0))
+        return found.withColumn(name, total).drop("category_values")
+
+
+def _dot(values: Column, coefficients: Sequence[float]) -> Column:
+    products = F.zip_with(values, array_literal(coefficients, "double"), lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+    return parts.groupBy("slot").agg(total.alias("sums"))
+
+
+def _solve_directly(
+    train: DataFrame,
+    label: str,
+    features: OneHotFeatures,
+    penalty: float,
+    position: int,
+    wide: range,
+) -> _Solution:
+    """Solve the normal equations, with the categories in the slots ``wide`` eliminated.
+
+    No row has two of them, so each one's coefficient is its rows' remaining error over their
+    number plus the penalty. Putting that in leaves a small system for all other coefficients. Only
+    that system leaves the cluster, and its size depends neither on the rows nor on ``wide``.
+
+    A row enters as its centred numbers, its other categories, a 1 and its centred label.
+    """
+    n_numbers, n_narrow = len(features.spreads), features.size - len(wide)
+    width = n_narrow + 2
+    means = train.agg(*(F.avg(quoted(name)) for name in (*features.spreads, label))).first()
+    centres = np.array(means, float) / [*features.spreads.values(), 1]
+
+    def keyed(slots: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        lists = pa.FixedSizeListArray.from_arrays(sums.ravel(), width).cast(pa.list_(pa.float64()))
+        return pa.record_batch({"slot": slots, "sums": lists})
+
+    def matrix(lists: pa.Array) -> np.ndarray:
+        return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+    def dense(batch: pa.RecordBatch) -> np.ndarray:
+        inputs = np.zeros((batch.num_rows, width))
+        inputs[:, [*range(n_numbers), -1]] = matrix(batch["numbers"]) - centres
+        inputs[:, n_narrow] = 1
+        slots = matrix(batch["category_values"])
+        narrow = (slots < wide.start) | (slots >= wide.stop)
+        places = np.where(slots < wide.start, slots, slots - len(wide))[narrow]
+        inputs[np.nonzero(narrow)[0], places.astype(int)] = 1
+        return inputs
+
+    # The rows of the system share a table with the categories' sums, under negative slots.
+    def sum_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            for start in range(0, batch.num_rows, _DENSE_ROWS):
+                part = batch.slice(start, _DENSE_ROWS)
+                inputs = dense(part)
+                products += inputs.T @ inputs
+                slots, firsts = np.unique(part["slot"].fill_null(-1).to_numpy(), return_index=True)
+                yield keyed(slots[slots >= 0], np.add.reduceat(inputs, firsts)[slots >= 0])
+        yield keyed(np.arange(-width, 0), products)
+
+    def eliminate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in filter(len, batches):
+            sums = matrix(batch["sums"])
+            products -= sums.T @ (sums / (sums[:, [n_narrow]] + penalty))
+        yield keyed(np.arange(-width, 0), products)
+
+    coded = features.slots.attach(train, features.categorical, F.lit(0)).select(
+        F.get("category_values", position).cast("bigint").alias("slot"),
+        F.concat(features.numbers(), F.array(F.col(quoted(label)).cast("double"))).alias("numbers"),
+        "category_values",
+    )
+    parts = coded.sortWithinPartitions("slot").mapInArrow(sum_rows, _SUMS_SCHEMA)
+    totals = materialize(_added_up(parts), "ridge-sums")
+    categories = totals.where("slot >= 0")
+    reduced = totals.where("slot < 0").union(categories.mapInArrow(eliminate, _SUMS_SCHEMA))
+    equations = sorted(collect_bounded(_added_up(reduced), width, "equations"))
+    system = np.array([row.sums for row in equations])[:-1]
+    if not np.isfinite(system).all():
+        raise InputError("a linear model needs finite numbers and labels in every row")
+
+    penalties = np.diag([penalty] * n_narrow + [0])
+    *narrow, offset = np.linalg.lstsq(system[:, :-1] + penalties, system[:, -1])[0].tolist()
+    slopes = narrow[:n_numbers]
+    remaining = -_dot(F.col("sums"), [*narrow, offset, -1.0])
+    of_wide = categories.select("slot", remaining / (F.col("sums")[n_narrow] + penalty))
+    narrow_slots = [*range(wide.start), *range(wide.stop, features.size)]
+    of_narrow = local_table(train.sparkSession, zip(narrow_slots, narrow), _EFFECTS_SCHEMA)
+    intercept = float(offset + centres[-1] - centres[:-1] @ slopes)
+    return _Solution(intercept, slopes, of_narrow.union(of_wide))
+
+
+def _solve_iteratively(
+    train: DataFrame, label: str, features: OneHotFeatures, penalty: float
+) -> _Solution:
+    """Leave the fit to MLlib, which copes with several columns of very many categories."""
+    if features.size > MAX_COEFFICIENTS:
+        raise TooManyRowsError(f"expected at most {MAX_COEFFICIENTS} coefficients")
+    n_rows, label_spread = train.agg(F.count("*"), F.stddev_pop(label)).first()
+    vectors = materialize(features.assemble(train).select(label, "features"), "ridge-vectors")
+    # MLlib averages the errors, and divides its penalty by the label's standard deviation.
+    model = LinearRegression(
+        labelCol=label,
+        regParam=penalty * label_spread / n_rows,
+        standardization=False,
+        maxIter=2000,
+        tol=1e-10,
+    ).fit(vectors.coalesce(training_partitions(n_rows)))
+    coefficients = model.coefficients.toArray().tolist()
+    effects = local_table(train.sparkSession, enumerate(coefficients), _EFFECTS_SCHEMA)
+    return _Solution(model.intercept, coefficients[: len(features.spreads)], effects)
