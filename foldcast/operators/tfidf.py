@@ -275,7 +275,8 @@ class Vectorizer:
         size = len(self.features)
         vector = f"struct(0Y AS type, {size} AS size, indices, weights AS values) AS features"
         vectors = self.transform(documents).selectExpr(*keep, vector)
-        write_result(vectors, folder)
+        # Weights hardly ever repeat, so building a dictionary of them only costs time.
+        write_result(vectors, folder, **{"parquet.enable.dictionary": False})
         features = StructField("features", VectorUDT(), metadata={"ml_attr": {"num_attrs": size}})
         schema = StructType([*vectors.schema.fields[:-1], features])
         return documents.sparkSession.read.schema(schema).parquet(folder)

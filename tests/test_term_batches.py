@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,3 +38,11 @@ def test_vectors_need_no_search_per_character_and_equal_those_of_the_analyzer(sp
         found = vectors([WORDS, CHARACTERS])
     assert not any("(?=" in plan for plan in plans)
     assert found == vectors([replace(rules, batch_analyzer=None) for rules in (WORDS, CHARACTERS)])
+
+
+def test_stored_vectors_spend_no_time_on_dictionaries(spark, tmp_path):
+    documents = spark.range(0, 200, 1, 1).selectExpr("concat('w', id % 2) AS document")
+    stored = Vectorizer.fit(documents, [WORDS]).write_vectors(documents, [], str(tmp_path))
+    (group,) = (pq.read_metadata(path).row_group(0) for path in tmp_path.glob("part-*"))
+    assert not any(group.column(i).has_dictionary_page for i in range(group.num_columns))
+    assert stored.count() == 200
