@@ -164,4 +164,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     action()
     _settle(spark)
     stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    # A long session forgets its skipped stages first, however recent. Those have read nothing.
+    known = filter(None, map(spark.sparkContext.statusTracker().getStageInfo, stages))
+    ran = [stage.stageId for stage in known if stage.numCompletedTasks]
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in ran)
