@@ -82,6 +82,15 @@ def cluster_sized_plans(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("foldcast.operators.early_stopping.BLOCK_BITS", 4)
 
 
+@pytest.fixture
+def binned_fits(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Fit small tables as huge ones are: binned, in several partitions, and never by MLlib."""
+    monkeypatch.setattr("foldcast.operators.boosting.MAX_MLLIB_ROWS", 0)
+    monkeypatch.setattr("foldcast.operators.binned_rows.MIN_PARTITION_ROWS", 1000)
+    monkeypatch.setattr("foldcast.operators.histogram_trees.PARTITIONS_PER_GROUP", 2)
+    monkeypatch.delattr("foldcast.operators.boosting.GBTRegressor")
+
+
 @pytest.fixture
 def no_automatic_tuning(spark: SparkSession) -> Iterator[None]:
     """Stop Spark from broadcasting or merging small partitions, which it cannot do at scale."""
