@@ -88,6 +88,7 @@ def binned_fits(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr("foldcast.operators.boosting.MAX_MLLIB_ROWS", 0)
     monkeypatch.setattr("foldcast.operators.binned_rows.MIN_PARTITION_ROWS", 1000)
     monkeypatch.setattr("foldcast.operators.histogram_trees.PARTITIONS_PER_GROUP", 2)
+    monkeypatch.setattr("foldcast.operators.histogram_trees.MAX_FETCHED_CELLS", 0)
     monkeypatch.delattr("foldcast.operators.boosting.GBTRegressor")
 
 
