@@ -7,6 +7,7 @@ from functools import partial
 
 import pytest
 
+from foldcast.operators.tree_features import TreeFeatures
 from foldcast.plans.flats import features
 from foldcast.plans.flats import queries as flats
 from foldcast.plans.flats.ensemble import Trainer
@@ -89,6 +90,13 @@ def test_preparation_reads_its_source_at_most_four_times(
     assert 3 <= scans_of(table, executed) <= 4
 
 
+def test_a_category_cell_is_added_to_one_sum_and_one_count(spark):
+    rows = spark.range(100).selectExpr("id", "string(id % 5) AS side", "sin(id) AS y")
+    with executed_plans(spark) as executed:
+        TreeFeatures.fit(rows, ["side"], ["side"], "y")
+    assert re.search(r"Functions \[(\d+)\]: \[partial_", executed[0])[1] == "2"
+
+
 def test_csv_input_is_parsed_once(spark, small_dir, tmp_path):
     path = str(tmp_path / "sales.csv")
     read_table(spark, small_dir, "houses_train").write.csv(path, header=True)
